@@ -22,13 +22,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def read_stream(spark: SparkSession, root: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming scan of one landed table (new files become micro-batches)."""
+    """Streaming scan of one landed table (new files become micro-batches).
+
+    A table stored as a folder of Parquet files is watched as that folder;
+    a table stored as one file is watched through its parent folder with a
+    file-name filter.
+    """
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    if _is_file(spark, path):
+        return (reader.option("pathGlobFilter", f"{name}.parquet")
+                .parquet(root.rstrip("/")))
+    return reader.parquet(path)
 
 
 class Fleet:

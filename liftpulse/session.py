@@ -8,7 +8,10 @@ streaming jobs, lineage cuts) live below the folder that the cluster names in
 
 from __future__ import annotations
 
+import io
+import os
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +66,35 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         tail = f"{tail}-{uuid.uuid4().hex[:12]}"
     return f"{root}/liftpulse/{tail}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``liftpulse`` importable in Python workers that run grouped tasks.
+
+    Clusters normally install the package on every node; when a worker
+    cannot import it (for example a local session started from another
+    folder), the package is zipped once per SparkContext into the shared
+    checkpoint folder and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_liftpulse_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = work_path(spark, "pyfiles", unique=True)
+    if "://" in target and not target.startswith("file:"):
+        sc._liftpulse_shipped = True
+        return
+    local = target[len("file:"):] if target.startswith("file:") else target
+    os.makedirs(local, exist_ok=True)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    path = os.path.join(local, "liftpulse.zip")
+    with open(path, "wb") as fh:
+        fh.write(buf.getvalue())
+    sc.addPyFile(path)
+    sc._liftpulse_shipped = True
