@@ -117,3 +117,56 @@ def alert_evaluations(spark: SparkSession, root: str, start=RANGE_START,
 def alert_states(spark: SparkSession, root: str, start=RANGE_START, end=RANGE_END) -> DataFrame:
     """Normal, pending and firing states of the four rules on 10-minute ticks."""
     return alerts.alert_states(alert_evaluations(spark, root, start, end))
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+_SCORED_DAYS = """
+WITH d AS (
+  SELECT e.elevator_id, l.name AS elevator_name, CAST(e.time AT TIME ZONE 'UTC' AS DATE) AS day,
+         count(*) AS trips
+  FROM lift_events e JOIN lifts l ON l.id = e.elevator_id GROUP BY 1, 2, 3),
+s AS (
+  SELECT *, count(*) OVER w AS n, sum(trips) OVER w AS s1,
+         sum(trips * trips) OVER w AS q
+  FROM d WINDOW w AS (PARTITION BY elevator_id, dayofweek(day))),
+z AS (
+  SELECT *, n * q - s1 * s1 AS spread,
+         CASE WHEN n > 1 AND n * q - s1 * s1 > 0
+              THEN (trips - s1 / n) / sqrt((n * q - s1 * s1) / (n * (n - 1))) ELSE 0 END AS zz,
+         (n * trips - s1)::HUGEINT * (n * trips - s1) * (n - 1) AS lhs,
+         n::HUGEINT * (n * q - s1 * s1) AS rhs
+  FROM s)
+SELECT day, elevator_name, trips,
+       ((20 * s1 + n) // (2 * n)) / 10.0 AS expected_trips,
+       round(zz, 2) AS z_score,
+       CASE WHEN spread > 0 AND lhs > 4 * rhs THEN 'Ausreißer'
+            WHEN spread > 0 AND 4 * lhs > 9 * rhs THEN 'Auffällig'
+            ELSE 'Normal' END AS anomaly_status
+FROM z
+"""
+
+TRIP_ANOMALIES_SQL = _SCORED_DAYS + " WHERE n >= 3 AND spread > 0"
+TRIP_ANOMALIES_LENIENT_SQL = _SCORED_DAYS
+
+ALERT_NO_DATA_SQL = """
+SELECT count(*) AS value, count(*) < 1 AS breach
+FROM lift_events
+WHERE time AT TIME ZONE 'UTC' BETWEEN TIMESTAMP '2026-04-30 06:00:00'
+                                  AND TIMESTAMP '2026-04-30 12:00:00'
+"""
+
+ALERT_TRIP_DEVIATION_SQL = """
+WITH t AS (
+  SELECT count(*) AS today FROM lift_events
+  WHERE time >= TIMESTAMPTZ '2026-04-29 22:00:00+00' AND time <= TIMESTAMPTZ '2026-04-30 12:00:00+00'),
+b AS (
+  SELECT greatest(coalesce(avg(n), 1.0), 1.0) AS base FROM (
+    SELECT CAST(time AT TIME ZONE 'UTC' AS DATE) AS d, count(*) AS n FROM lift_events
+    WHERE time >= TIMESTAMPTZ '2026-04-02 12:00:00+00' AND time <= TIMESTAMPTZ '2026-04-30 12:00:00+00'
+      AND dayofweek(time AT TIME ZONE 'UTC') = dayofweek(DATE '2026-04-30')
+    GROUP BY 1))
+SELECT today, base, abs(today - base) / base * 100 AS value,
+       abs(today - base) / base * 100 > 50 AS breach
+FROM t, b
+"""

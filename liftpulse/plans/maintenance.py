@@ -257,3 +257,103 @@ def chunk_retention(spark: SparkSession, root: str,
     def keep(t: dt.datetime) -> dt.datetime:
         return t.replace(year=t.year - years)
     return tables.apply_retention(read_table(spark, root, "lift_events"), now, keep)
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+CSV_SENSOR_BACKFILL_SQL = """
+WITH s AS (SELECT elevator_id, min(id) AS sid FROM lift_sensors WHERE type = 'csv_import'
+           GROUP BY 1)
+SELECT e.time AT TIME ZONE 'UTC' AS time, e.elevator_id, e.floor, e.source,
+       CASE WHEN e.source = 'csv' AND e.sensor_id IS NULL THEN s.sid ELSE e.sensor_id END
+         AS sensor_id,
+       e.attributes, e.quality_flag
+FROM lift_events e LEFT JOIN s ON s.elevator_id = e.elevator_id
+"""
+
+FLOOR_CORRECTIONS_APPLY_SQL = """
+WITH c AS (
+  SELECT original_time, elevator_id, new_floor,
+         row_number() OVER (PARTITION BY original_time, elevator_id
+                            ORDER BY corrected_at DESC, id DESC) AS rk
+  FROM floor_corrections)
+SELECT e.time AT TIME ZONE 'UTC' AS time, e.elevator_id,
+       coalesce(c.new_floor, e.floor) AS floor, e.source, e.sensor_id, e.attributes,
+       CASE WHEN c.new_floor IS NOT NULL THEN 1 ELSE e.quality_flag END AS quality_flag
+FROM lift_events e
+LEFT JOIN c ON c.rk = 1 AND c.original_time = e.time AND c.elevator_id = e.elevator_id
+"""
+
+CONSTRAINT_CHECK_SQL = """
+WITH r AS (
+  SELECT e.time AT TIME ZONE 'UTC' AS time, e.elevator_id,
+         [CASE WHEN e.time IS NULL OR e.elevator_id IS NULL OR e.floor IS NULL
+                 OR e.source IS NULL OR e.attributes IS NULL OR e.quality_flag IS NULL
+               THEN 'required' END,
+          CASE WHEN e.floor < 0 OR e.floor > 100 THEN 'floor_range' END,
+          CASE WHEN e.quality_flag < 0 OR e.quality_flag > 3 THEN 'flag_range' END,
+          CASE WHEN e.source NOT IN ('csv', 'api', 'manual', 'correction')
+               THEN 'source_value' END,
+          CASE WHEN e.elevator_id IS NOT NULL AND l.id IS NULL THEN 'lift_ref' END,
+          CASE WHEN e.sensor_id IS NOT NULL AND s.id IS NULL THEN 'sensor_ref' END] AS rules
+  FROM lift_events e
+  LEFT JOIN lifts l ON l.id = e.elevator_id
+  LEFT JOIN lift_sensors s ON s.id = e.sensor_id)
+SELECT time, elevator_id, rule FROM (SELECT time, elevator_id, unnest(rules) AS rule FROM r)
+WHERE rule IS NOT NULL
+"""
+
+SUSPECT_CSV_EVENTS_SQL = """
+SELECT e.time AT TIME ZONE 'UTC' AS time, e.elevator_id, e.floor, e.sensor_id
+FROM lift_events e
+WHERE e.quality_flag = 2
+  AND e.sensor_id IN (SELECT id FROM lift_sensors WHERE type = 'csv_import')
+ORDER BY e.time DESC, e.elevator_id ASC
+LIMIT 100
+"""
+
+POLL_METRICS_SQL = """
+SELECT source, job_type,
+       count(*) FILTER (WHERE error_type IS NULL OR error_type <> 'circuit_open') AS polls,
+       count(*) FILTER (WHERE error_type = 'circuit_open') AS circuit_open,
+       count(*) FILTER (WHERE error_type = 'permanent_http') AS permanent_http,
+       count(*) FILTER (WHERE error_type = 'retry_exhausted') AS retry_exhausted,
+       count(*) FILTER (WHERE error_type = 'http_error') AS http_error,
+       count(*) FILTER (WHERE error_type = 'unexpected') AS unexpected,
+       max(time AT TIME ZONE 'UTC') FILTER (WHERE error_type IS NULL) AS last_success,
+       count(*) FILTER (WHERE duration_s <= 0.1) AS le_0_1,
+       count(*) FILTER (WHERE duration_s <= 0.5) AS le_0_5,
+       count(*) FILTER (WHERE duration_s <= 1) AS le_1,
+       count(*) FILTER (WHERE duration_s <= 2.5) AS le_2_5,
+       count(*) FILTER (WHERE duration_s <= 5) AS le_5,
+       count(*) FILTER (WHERE duration_s <= 10) AS le_10,
+       count(*) FILTER (WHERE duration_s <= 30) AS le_30
+FROM poll_log GROUP BY 1, 2
+"""
+
+CHUNK_RETENTION_SQL = """
+SELECT time AT TIME ZONE 'UTC' AS time, elevator_id, floor, source, sensor_id, attributes,
+       quality_flag
+FROM lift_events
+WHERE to_timestamp((floor(epoch(time) / 604800) + 1) * 604800)
+      > TIMESTAMPTZ '2026-01-15 00:00:00+00'
+"""
+
+LIFTS_IN_BBOX_SQL = """
+SELECT name, json_extract_string(meta, '$.building') AS building,
+       TRY_CAST(json_extract_string(meta, '$.lat') AS DOUBLE) AS lat,
+       TRY_CAST(json_extract_string(meta, '$.lon') AS DOUBLE) AS lon
+FROM lifts
+WHERE TRY_CAST(json_extract_string(meta, '$.lat') AS DOUBLE) BETWEEN 50.0 AND 52.0
+  AND TRY_CAST(json_extract_string(meta, '$.lon') AS DOUBLE) BETWEEN 8.0 AND 10.0
+"""
+
+EVENTS_WITH_ATTRIBUTES_SQL = """
+SELECT time AT TIME ZONE 'UTC' AS time, elevator_id, floor,
+       json_extract_string(attributes, '$.direction') AS direction
+FROM lift_events
+WHERE time AT TIME ZONE 'UTC' > TIMESTAMP '2026-04-30 11:00:00'
+  AND time AT TIME ZONE 'UTC' <= TIMESTAMP '2026-04-30 12:00:00'
+  AND json_type(attributes, '$.direction') = 'VARCHAR'
+  AND json_extract_string(attributes, '$.direction') = 'up'
+"""

@@ -97,3 +97,114 @@ def recent_events(spark: SparkSession, root: str, elevator_id: int = 1, now=NOW,
                          & (F.col("time") > lo) & (F.col("time") <= ts(now))
                          & F.col("quality_flag").isin(1, 2))
             .select("time", "floor", "source", "quality_flag"))
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------------------
+# Times are compared as naive UTC timestamps (``time AT TIME ZONE 'UTC'``).
+
+CURRENT_FLOOR_SQL = """
+SELECT l.name AS elevator_name, l.location, e.floor AS current_floor,
+       e.time AT TIME ZONE 'UTC' AS last_seen
+FROM lift_events e JOIN lifts l ON l.id = e.elevator_id
+WHERE (e.elevator_id, e.time) IN (SELECT elevator_id, max(time) FROM lift_events GROUP BY 1)
+"""
+
+TRIPS_PER_HOUR_SQL = """
+SELECT e.elevator_id, l.name AS elevator_name,
+       date_trunc('hour', e.time AT TIME ZONE 'UTC') AS hour, count(*) AS trip_count
+FROM lift_events e JOIN lifts l ON l.id = e.elevator_id
+GROUP BY 1, 2, 3
+"""
+
+FLOOR_FREQUENCY_SQL = """
+SELECT l.name AS elevator_name, e.floor, count(*) AS visits
+FROM lift_events e JOIN lifts l ON l.id = e.elevator_id
+GROUP BY 1, 2
+"""
+
+HOURLY_PATTERN_SQL = """
+WITH d AS (
+  SELECT elevator_id, hour(time AT TIME ZONE 'UTC') AS hour_of_day,
+         count(*) AS total_events,
+         count(DISTINCT CAST(time AT TIME ZONE 'UTC' AS DATE)) AS days
+  FROM lift_events GROUP BY 1, 2)
+SELECT l.name AS elevator_name, d.hour_of_day, d.total_events,
+       ((200 * d.total_events + d.days) // (2 * d.days)) / 100.0 AS avg_trips_per_hour
+FROM d JOIN lifts l ON l.id = d.elevator_id
+"""
+
+WEEKDAY_PATTERN_SQL = """
+WITH d AS (
+  SELECT elevator_id, dayofweek(time AT TIME ZONE 'UTC') AS day_of_week,
+         count(*) AS total_events,
+         count(DISTINCT CAST(time AT TIME ZONE 'UTC' AS DATE)) AS days
+  FROM lift_events GROUP BY 1, 2)
+SELECT l.name AS elevator_name, d.day_of_week, d.total_events,
+       ((200 * d.total_events + d.days) // (2 * d.days)) / 100.0 AS avg_trips_per_day
+FROM d JOIN lifts l ON l.id = d.elevator_id
+"""
+
+FLOOR_BY_HOUR_SQL = """
+SELECT l.name AS elevator_name, hour(e.time AT TIME ZONE 'UTC') AS hour_of_day, e.floor,
+       count(*) AS occurrences
+FROM lift_events e JOIN lifts l ON l.id = e.elevator_id
+GROUP BY 1, 2, 3
+"""
+
+PREDICTED_FLOOR_SQL = """
+WITH c AS (
+  SELECT elevator_id, hour(time AT TIME ZONE 'UTC') AS hour_of_day, floor, count(*) AS n
+  FROM lift_events GROUP BY 1, 2, 3),
+r AS (
+  SELECT *, sum(n) OVER (PARTITION BY elevator_id, hour_of_day) AS tot,
+         row_number() OVER (PARTITION BY elevator_id, hour_of_day
+                            ORDER BY n DESC, floor ASC) AS rk
+  FROM c)
+SELECT l.name AS elevator_name, r.hour_of_day, r.floor AS recommended_floor,
+       r.n AS occurrences, ((2000 * r.n + r.tot) // (2 * r.tot)) / 10.0 AS confidence_pct
+FROM r JOIN lifts l ON l.id = r.elevator_id
+WHERE r.rk = 1
+"""
+
+DAILY_TRIPS_SQL = """
+SELECT e.elevator_id, l.name AS elevator_name, CAST(e.time AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*) AS trip_count
+FROM lift_events e JOIN lifts l ON l.id = e.elevator_id
+GROUP BY 1, 2, 3
+"""
+
+EVENTS_BY_SOURCE_SQL = """
+SELECT l.name AS elevator_name, e.source, count(*) AS events
+FROM lift_events e JOIN lifts l ON l.id = e.elevator_id
+GROUP BY 1, 2
+"""
+
+API_EVENTS_SQL = """
+SELECT e.time AT TIME ZONE 'UTC' AS time, e.elevator_id, l.name AS elevator_name, l.location,
+       e.floor, e.quality_flag
+FROM lift_events e JOIN lifts l ON l.id = e.elevator_id
+WHERE e.source = 'api'
+"""
+
+RECENT_EVENTS_SQL = """
+SELECT time AT TIME ZONE 'UTC' AS time, floor, source, quality_flag
+FROM lift_events
+WHERE elevator_id = 1 AND quality_flag IN (1, 2)
+  AND time AT TIME ZONE 'UTC' > TIMESTAMP '2026-04-29 12:00:00'
+  AND time AT TIME ZONE 'UTC' <= TIMESTAMP '2026-04-30 12:00:00'
+"""
+
+_ROLLUP_SQL = """
+SELECT date_trunc('{unit}', time AT TIME ZONE 'UTC') AS bucket, elevator_id,
+       avg(floor)::DOUBLE AS avg_floor, min(floor) AS min_floor, max(floor) AS max_floor,
+       count(*) AS trip_count
+FROM lift_events {where}
+GROUP BY 1, 2
+"""
+
+HOURLY_ROLLUP_SQL = _ROLLUP_SQL.format(unit="hour", where="")
+DAILY_ROLLUP_SQL = _ROLLUP_SQL.format(unit="day", where="")
+HOURLY_ROLLUP_RANGE_SQL = _ROLLUP_SQL.format(
+    unit="hour",
+    where="WHERE elevator_id = 1 AND time AT TIME ZONE 'UTC' >= TIMESTAMP '2026-04-01 00:00:00' "
+          "AND time AT TIME ZONE 'UTC' < TIMESTAMP '2026-04-08 00:00:00'")
