@@ -232,3 +232,12 @@ def alert_states(evaluations: DataFrame, holds: dict[str, dt.timedelta] | None =
              .when(lasted >= hold_s[F.col("rule")], F.lit("firing"))
              .otherwise(F.lit("pending")))
     return runs.select("rule", "tick", state.alias("state"))
+
+
+def state_changes(states: DataFrame) -> DataFrame:
+    """Rows where a rule's state differs from its previous tick (the first tick counts)."""
+    w = Window.partitionBy("rule").orderBy("tick")
+    prev = F.lag("state").over(w)
+    return (states.withColumn("previous_state", prev)
+            .where(F.col("previous_state").isNull() | (F.col("previous_state") != F.col("state")))
+            .select("rule", "tick", "previous_state", "state"))

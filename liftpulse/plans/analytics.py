@@ -119,6 +119,12 @@ def alert_states(spark: SparkSession, root: str, start=RANGE_START, end=RANGE_EN
     return alerts.alert_states(alert_evaluations(spark, root, start, end))
 
 
+def alert_notifications(spark: SparkSession, root: str, start=RANGE_START,
+                        end=RANGE_END) -> DataFrame:
+    """State changes of each rule (the rows a notifier sends), first tick included."""
+    return alerts.state_changes(alert_states(spark, root, start, end))
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) ------------------
 
 _SCORED_DAYS = """

@@ -175,12 +175,3 @@ def alert_stream(spark: SparkSession, root: str, base: str | None = None, start=
     _, er, av = alerts.grid_inputs(errors.limit(0), errors, avail, lo, end)
     evaluations = alerts.evaluate_grid(spark, ev, er, av, start, end, days=days)
     return alerts.alert_states(evaluations)
-
-
-def alert_notifications(states: DataFrame) -> DataFrame:
-    """State changes of each rule, the rows a notifier sends."""
-    from pyspark.sql import Window
-    w = Window.partitionBy("rule").orderBy("tick")
-    prev = F.lag("state").over(w)
-    return (states.withColumn("previous", prev)
-            .where(F.col("previous").isNull() | (F.col("previous") != F.col("state"))))
