@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftpulse.functions import join_dimension
@@ -72,10 +72,17 @@ def split_valid(events: DataFrame, lifts: DataFrame, sensors: DataFrame
 
 def dead_letters(unknown: DataFrame, message_prefix: str = "Unbekannter Aufzug: ",
                  max_len: int = 500) -> DataFrame:
-    """Dead-letter rows for accepted elements naming no known lift."""
+    """Dead-letter rows for accepted elements naming no known lift.
+
+    Re-delivered polls repeat whole rows and every copy is kept, so the id
+    hashes the element together with its copy number among identical copies.
+    """
     payload = F.to_json(F.struct(F.col("elevator_name").alias("elevator_name"),
                                  F.col("floor").alias("floor")))
-    key = F.xxhash64("source", "received_at", "pos", "elevator_name", "floor")
+    element = ["source", "received_at", "pos", "elevator_name", "floor"]
+    copies = Window.partitionBy(*element).orderBy("received_at")
+    unknown = unknown.withColumn("_copy", F.row_number().over(copies))
+    key = F.xxhash64(*element, "_copy")
     return unknown.select(
         key.alias("id"),
         F.col("received_at").alias("attempted_at"),

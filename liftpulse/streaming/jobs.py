@@ -40,9 +40,12 @@ def read_slices(spark: SparkSession, base: str, name: str, schema) -> DataFrame:
     """All batch slices of one output (empty with ``schema`` when none exist)."""
     path = f"{base}/{name}"
     try:
-        return spark.read.schema(schema).parquet(path)
+        df = spark.read.schema(schema).parquet(path)
     except Exception:
         return spark.createDataFrame([], schema)
+    names = schema.fieldNames() if hasattr(schema, "fieldNames") else [
+        f.strip().split(" ")[0] for f in schema.split(",")]
+    return df.select(*names)
 
 
 # --- live floor polls ----------------------------------------------------------------------
