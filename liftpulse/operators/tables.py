@@ -36,33 +36,45 @@ def dedup_first_wins(batch: DataFrame, keys: Sequence[str], order: Sequence[Colu
     """De-duplicate a batch by key, first write winning.
 
     Rows with a NULL in any of ``nullable_keys`` never conflict and are all
-    kept, as a unique index would keep them.
+    kept, as a unique index would keep them: such a row gets a per-row token
+    in its window key, so one scan and one ranked window serve both kinds.
     """
     if not nullable_keys:
         return first_per_key(batch, keys, order)
     has_null = F.lit(False)
     for k in nullable_keys:
         has_null = has_null | F.col(k).isNull()
-    keyed = first_per_key(batch.where(~has_null), keys, order)
-    return keyed.unionByName(batch.where(has_null))
+    tagged = batch.withColumn("_solo", F.when(has_null, F.monotonically_increasing_id()))
+    return first_per_key(tagged, [*keys, "_solo"], order).drop("_solo")
 
 
 def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str],
-                     order: Sequence[Column], nullable_keys: Sequence[str] = ()) -> DataFrame:
+                     order: Sequence[Column], nullable_keys: Sequence[str] = (),
+                     time_col: str | None = None) -> DataFrame:
     """The rows of ``batch`` that a first-write-wins insert adds to ``target``.
 
     The batch is de-duplicated first; then keys already stored are removed
-    with an anti join (``=`` never matches NULL, so NULL-key rows pass).
+    with an anti join (``=`` never matches NULL, so NULL-key rows pass).  With
+    ``time_col`` the stored keys are first limited to the batch's time span
+    (one scalar read), so the scan of a long history is pruned to the chunks
+    the batch can collide with.
     """
     fresh = dedup_first_wins(batch, keys, order, nullable_keys)
     stored_keys = target.select(*keys)
+    if time_col is not None:
+        span = fresh.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi")).first()
+        if span["lo"] is None:
+            return fresh
+        stored_keys = stored_keys.where(F.col(time_col).between(F.lit(span["lo"]),
+                                                                F.lit(span["hi"])))
     return fresh.join(stored_keys, list(keys), "left_anti")
 
 
 def insert_into(target: DataFrame, batch: DataFrame, keys: Sequence[str],
-                order: Sequence[Column], nullable_keys: Sequence[str] = ()) -> DataFrame:
+                order: Sequence[Column], nullable_keys: Sequence[str] = (),
+                time_col: str | None = None) -> DataFrame:
     """The stored table after a first-write-wins insert of ``batch``."""
-    added = insert_if_absent(target, batch, keys, order, nullable_keys)
+    added = insert_if_absent(target, batch, keys, order, nullable_keys, time_col)
     return target.unionByName(added.select(*target.columns))
 
 
@@ -74,7 +86,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     ``update_cols`` of a matched target row, NULLs included; the target's
     other columns are kept.  Unmatched batch rows are inserted as they are.
     """
-    latest = first_per_key(batch, keys, [o.desc() if hasattr(o, "desc") else o for o in order])
+    latest = first_per_key(batch, keys, [o.desc() for o in order])
     latest = latest.select(*target.columns)
     t = target.alias("t")
     b = latest.alias("b")

@@ -55,7 +55,7 @@ def import_floor_csv(events: DataFrame, lines: DataFrame, lifts: DataFrame,
     quarantined = cand.where(F.col("quarantine"))
     batch = cand.where(~F.col("quarantine"))
     stored = tables.insert_into(events.select(*EVENT_COLUMNS), batch, EVENT_KEYS,
-                                [F.col("file_path"), F.col("line_no")])
+                                [F.col("file_path"), F.col("line_no")], time_col="time")
     return stored, quarantined
 
 
@@ -129,7 +129,8 @@ def ingest_polls(events: DataFrame, polls: DataFrame, sources: DataFrame,
     rows = poll_rows(known)
     in_range = (F.col("floor_value") >= 0) & (F.col("floor_value") <= 100)
     stored = tables.insert_into(events.select(*EVENT_COLUMNS), rows.where(in_range), EVENT_KEYS,
-                                [F.col("received_at"), F.col("poll_source"), F.col("pos")])
+                                [F.col("received_at"), F.col("poll_source"), F.col("pos")],
+                                time_col="time")
     return stored, quality.dead_letters(unknown), rows.where(~in_range)
 
 

@@ -84,7 +84,8 @@ def floor_poll_ingest(spark: SparkSession, root: str, base: str | None = None) -
     cand = read_slices(spark, base, "candidates", cand_schema)
     return tables.insert_into(events.select(*maintenance.EVENT_COLUMNS), cand,
                               maintenance.EVENT_KEYS,
-                              [F.col("received_at"), F.col("poll_source"), F.col("pos")])
+                              [F.col("received_at"), F.col("poll_source"), F.col("pos")],
+                                time_col="time")
 
 
 # --- last known floor --------------------------------------------------------------------------
