@@ -176,3 +176,33 @@ SELECT today, base, abs(today - base) / base * 100 AS value,
        abs(today - base) / base * 100 > 50 AS breach
 FROM t, b
 """
+
+ALERT_ERROR_RATE_SQL = "WITH " + ingest.ERRORS_CTE + """
+SELECT count(*) AS value, count(*) > 5 AS breach FROM errors
+WHERE event_type = 'ERROR'
+  AND time BETWEEN TIMESTAMP '2026-04-30 11:00:00' AND TIMESTAMP '2026-04-30 12:00:00'"""
+
+ALERT_AVAILABILITY_SQL = "WITH " + ingest.AVAILABILITY_CTE + """
+SELECT coalesce(avg(availability_pct), 100.0) AS value,
+       coalesce(avg(availability_pct), 100.0) < 95 AS breach
+FROM avail
+WHERE time BETWEEN TIMESTAMP '2026-04-30 11:00:00' AND TIMESTAMP '2026-04-30 12:00:00'"""
+
+FLEET_DAILY_HEALTH_SQL = "WITH " + ingest.ERRORS_CTE + "," + ingest.DOORS_CTE + "," + \
+    ingest.AVAILABILITY_CTE + """,
+t AS (SELECT elevator_id, CAST(time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS trips
+      FROM lift_events GROUP BY 1, 2),
+er AS (SELECT elevator_id, CAST(time AS DATE) AS day,
+              count(*) FILTER (WHERE event_type = 'ERROR') AS errors FROM errors GROUP BY 1, 2),
+dr AS (SELECT elevator_id, CAST(time AS DATE) AS day, sum(reversing_count) AS reversals
+       FROM doors GROUP BY 1, 2),
+av AS (SELECT elevator_id, CAST(time AS DATE) AS day,
+              round(avg(availability_pct), 1) AS avg_availability FROM avail GROUP BY 1, 2),
+k AS (SELECT elevator_id, day FROM t UNION SELECT elevator_id, day FROM er
+      UNION SELECT elevator_id, day FROM dr UNION SELECT elevator_id, day FROM av)
+SELECT l.name AS elevator_name, k.day, coalesce(t.trips, 0) AS trips,
+       coalesce(er.errors, 0) AS errors, coalesce(dr.reversals, 0) AS reversals,
+       av.avg_availability
+FROM k JOIN lifts l ON l.id = k.elevator_id
+LEFT JOIN t USING (elevator_id, day) LEFT JOIN er USING (elevator_id, day)
+LEFT JOIN dr USING (elevator_id, day) LEFT JOIN av USING (elevator_id, day)"""

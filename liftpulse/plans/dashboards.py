@@ -261,3 +261,122 @@ def dashboard_kpi_bands(spark: SparkSession, root: str, now=NOW, start=RANGE_STA
                          band(F.col("value"), AVAILABILITY_STEPS, ("red", "yellow", "green"))
                          .alias("band"))
     return banded.unionByName(avail)
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+_RANGE = "BETWEEN TIMESTAMP '2026-04-23 12:00:00' AND TIMESTAMP '2026-04-30 12:00:00'"
+_BERLIN = "((time AT TIME ZONE 'UTC') AT TIME ZONE 'Europe/Berlin')"
+
+
+def _with(cte: str, body: str) -> str:
+    return f"WITH {cte}\n{body}"
+
+
+ERROR_COUNT_SQL = _with(ingest.ERRORS_CTE, f"""
+SELECT count(*) FILTER (WHERE event_type = 'ERROR' AND time BETWEEN
+         TIMESTAMP '2026-04-29 12:00:00' AND TIMESTAMP '2026-04-30 12:00:00') AS errors_24h,
+       count(*) FILTER (WHERE event_type = 'ERROR' AND time {_RANGE}) AS errors_range
+FROM errors""")
+
+TOP_ERROR_CATEGORY_SQL = _with(ingest.ERRORS_CTE, f"""
+SELECT category, count(*) AS error_count FROM errors
+WHERE event_type = 'ERROR' AND time {_RANGE}
+GROUP BY category ORDER BY error_count DESC, category ASC NULLS LAST LIMIT 1""")
+
+SAFETY_CIRCUIT_COUNT_SQL = _with(ingest.ERRORS_CTE, f"""
+SELECT count(*) FILTER (WHERE category = 'SAFETY_CIRCUIT' AND time {_RANGE}) AS safety_events
+FROM errors""")
+
+ERRORS_PER_HOUR_SQL = _with(ingest.ERRORS_CTE, f"""
+SELECT date_trunc('hour', time) AS hour,
+       CASE WHEN category IN ('DOOR', 'DRIVE', 'SAFETY_CIRCUIT') THEN category
+            ELSE 'SONSTIGE' END AS error_class,
+       count(*) AS error_count
+FROM errors WHERE category IS NOT NULL AND time {_RANGE}
+GROUP BY 1, 2""")
+
+ERRORS_BY_CATEGORY_SQL = _with(ingest.ERRORS_CTE, f"""
+SELECT category, count(*) AS error_count FROM errors WHERE time {_RANGE} GROUP BY 1""")
+
+ERROR_LOG_SQL = _with(ingest.ERRORS_CTE, f"""
+SELECT e.time, strftime({_BERLIN.replace('time', 'e.time')}, '%d.%m. %H:%M:%S') AS local_time,
+       l.name AS elevator_name, e.event_type, e.category, e.floor, e.e4_id
+FROM errors e JOIN lifts l ON l.id = e.elevator_id
+WHERE e.time {_RANGE}
+ORDER BY e.time DESC, l.name ASC, e.api_event_id ASC NULLS LAST, e.e4_id ASC NULLS LAST
+LIMIT 200""")
+
+ERRORS_BY_TIME_OF_DAY_SQL = _with(ingest.ERRORS_CTE, f"""
+SELECT lpad(CAST(hour({_BERLIN}) AS VARCHAR), 2, '0') || ':00' AS hour_label,
+       count(*) FILTER (WHERE category = 'DOOR') AS door,
+       count(*) FILTER (WHERE category = 'DRIVE') AS drive,
+       count(*) FILTER (WHERE category = 'SAFETY_CIRCUIT') AS safety_circuit,
+       count(*) FILTER (WHERE category IS NOT NULL
+                        AND category NOT IN ('DOOR', 'DRIVE', 'SAFETY_CIRCUIT')) AS other
+FROM errors WHERE time {_RANGE} GROUP BY 1""")
+
+ERRORS_BY_FLOOR_SQL = _with(ingest.ERRORS_CTE, f"""
+SELECT coalesce(CAST(floor AS VARCHAR), '?') AS floor_label,
+       count(*) FILTER (WHERE category = 'DOOR') AS door,
+       count(*) FILTER (WHERE category = 'DRIVE') AS drive,
+       count(*) FILTER (WHERE category IS NOT NULL AND category NOT IN ('DOOR', 'DRIVE'))
+         AS other
+FROM errors WHERE time {_RANGE} GROUP BY 1""")
+
+DOOR_TOTALS_TODAY_SQL = _with(ingest.DOORS_CTE, """
+SELECT coalesce(sum(reversing_count), 0) AS reversals,
+       coalesce(sum(photocell_activations), 0) AS photocell_activations
+FROM doors
+WHERE time BETWEEN TIMESTAMP '2026-04-29 22:00:00' AND TIMESTAMP '2026-04-30 12:00:00'""")
+
+DOOR_AVG_TIMES_SQL = _with(ingest.DOORS_CTE, f"""
+SELECT round(avg(avg_opening_ms), 0) AS avg_opening_ms,
+       round(avg(avg_closing_ms), 0) AS avg_closing_ms
+FROM doors WHERE time {_RANGE}""")
+
+DOOR_TIME_SERIES_SQL = _with(ingest.DOORS_CTE, f"""
+SELECT d.time, l.name AS elevator_name, avg(d.avg_opening_ms) AS avg_opening_ms,
+       avg(d.avg_closing_ms) AS avg_closing_ms
+FROM doors d JOIN lifts l ON l.id = d.elevator_id
+WHERE d.time {_RANGE} GROUP BY 1, 2""")
+
+DOOR_ACTIVITY_PER_HOUR_SQL = _with(ingest.DOORS_CTE, f"""
+SELECT date_trunc('hour', d.time) AS hour, l.name AS elevator_name,
+       sum(d.reversing_count) AS reversals, sum(d.cycles_count) AS cycles
+FROM doors d JOIN lifts l ON l.id = d.elevator_id
+WHERE d.time {_RANGE} GROUP BY 1, 2""")
+
+REVERSALS_BY_FLOOR_SQL = _with(ingest.DOORS_CTE, f"""
+SELECT coalesce(CAST(d.floor AS VARCHAR), '?') AS floor_label, l.name AS elevator_name,
+       sum(d.reversing_count) AS reversals
+FROM doors d JOIN lifts l ON l.id = d.elevator_id
+WHERE d.time {_RANGE} GROUP BY 1, 2""")
+
+AVG_AVAILABILITY_SQL = _with(ingest.AVAILABILITY_CTE, f"""
+SELECT l.name AS elevator_name, round(avg(a.availability_pct), 1) AS avg_availability
+FROM avail a JOIN lifts l ON l.id = a.elevator_id
+WHERE a.time {_RANGE} GROUP BY 1""")
+
+AVAILABILITY_SERIES_SQL = _with(ingest.AVAILABILITY_CTE, f"""
+SELECT a.time, l.name AS elevator_name, a.availability_pct
+FROM avail a JOIN lifts l ON l.id = a.elevator_id WHERE a.time {_RANGE}""")
+
+
+def _series(cte: str, table: str, cols: str) -> str:
+    return _with(cte, f"""
+SELECT s.time, l.name AS elevator_name, {cols}
+FROM {table} s JOIN lifts l ON l.id = s.elevator_id WHERE s.time {_RANGE}""")
+
+
+MOTOR_START_SERIES_SQL = _series(ingest.COUNTS_CTE, "counts",
+                                 "s.motor_start_up, s.motor_start_down")
+CALL_SERIES_SQL = _series(ingest.COUNTS_CTE, "counts", "s.car_calls, s.landing_calls")
+DISTANCE_SERIES_SQL = _series(ingest.COUNTS_CTE, "counts",
+                              "s.total_distance_mm / 1000.0 AS distance_m")
+TIME_SPLIT_SERIES_SQL = _series(ingest.TIMES_CTE, "times", "s.drive_ms, s.idle_ms, s.loading_ms")
+
+DISTANCE_TOTALS_SQL = _with(ingest.COUNTS_CTE, f"""
+SELECT l.name AS elevator_name, sum(s.total_distance_mm / 1000.0) AS total_m,
+       avg(s.total_distance_mm / 1000.0) AS mean_m, min(s.total_distance_mm / 1000.0) AS min_m
+FROM counts s JOIN lifts l ON l.id = s.elevator_id WHERE s.time {_RANGE} GROUP BY 1""")

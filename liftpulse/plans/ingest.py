@@ -63,3 +63,149 @@ def climate_archive_import(spark: SparkSession, root: str,
 def daily_weather(spark: SparkSession, root: str, station_id: str = STATION_ID) -> DataFrame:
     """The daily weather table used by the weather joins and forecasts."""
     return climate_archive_import(spark, root, station_id)
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------------------
+# Each ``*_CTE`` defines the stored table of one controller feed as a named
+# subquery, so the dashboard panels can build on it.
+
+_ITEMS = """
+{name}_p AS (
+  SELECT c.received_at, l.id AS elevator_id, c.body
+  FROM controller_payloads c JOIN lifts l ON l.name = c.elevator_name
+  WHERE c.feed = '{feed}'),
+{name}_i AS (
+  SELECT received_at, elevator_id, unnest(json_extract(body, '$[*]')) AS item,
+         generate_subscripts(json_extract(body, '$[*]'), 1) AS pos
+  FROM {name}_p)"""
+
+
+def _iso(expr: str) -> str:
+    return (f"TRY_CAST(CASE WHEN trim({expr}) = '' THEN NULL ELSE trim({expr}) END "
+            f"AS TIMESTAMPTZ) AT TIME ZONE 'UTC'")
+
+
+ERRORS_CTE = _ITEMS.format(name="ev", feed="events") + f""",
+ev_e AS (
+  SELECT {_iso("json_extract_string(item, '$.date')")} AS time, elevator_id,
+         json_extract_string(item, '$.id') AS api_event_id,
+         CASE WHEN coalesce(CASE json_type(item, '$.fstId')
+                WHEN 'VARCHAR' THEN json_extract_string(item, '$.fstId') <> ''
+                WHEN 'BOOLEAN' THEN json_extract_string(item, '$.fstId') = 'true'
+                WHEN 'NULL' THEN false
+                WHEN 'OBJECT' THEN json_extract(item, '$.fstId')::VARCHAR <> '{{}}'
+                WHEN 'ARRAY' THEN json_extract(item, '$.fstId')::VARCHAR <> '[]'
+                ELSE TRY_CAST(json_extract_string(item, '$.fstId') AS DOUBLE) <> 0 END, false)
+              THEN 'ERROR' ELSE 'EVENT' END AS event_type,
+         json_extract_string(item, '$.category') AS category,
+         TRY_CAST(json_extract_string(item, '$.floor') AS SMALLINT) AS floor,
+         TRY_CAST(json_extract_string(item, '$.posMM') AS INTEGER) AS pos_mm,
+         json_extract_string(item, '$.e4Id') AS e4_id,
+         json_extract_string(item, '$.fstId') AS fst_id,
+         CASE WHEN coalesce(json_type(item, '$.details'), 'NULL') = 'NULL' THEN '{{}}'
+              ELSE json_extract(item, '$.details')::VARCHAR END AS details,
+         received_at, pos
+  FROM ev_i),
+errors AS (
+  SELECT time, elevator_id, api_event_id, event_type, category, floor, pos_mm, e4_id, fst_id,
+         details
+  FROM (SELECT *, row_number() OVER (PARTITION BY time, elevator_id, api_event_id
+                                     ORDER BY received_at, pos) AS rk
+        FROM ev_e WHERE time IS NOT NULL)
+  WHERE api_event_id IS NULL OR rk = 1)"""
+
+DOORS_CTE = _ITEMS.format(name="dr", feed="doors") + f""",
+dr_r AS (
+  SELECT received_at, pos, elevator_id,
+         {_iso("json_extract_string(item, '$.timestamp')")} AS time,
+         TRY_CAST(json_extract_string(item, '$.floor') AS SMALLINT) AS floor,
+         json_extract(item, '$.doorsPeriods') AS periods,
+         unnest(json_keys(item, '$.doorsPeriods')) AS door_key
+  FROM dr_i),
+dr_e AS (
+  SELECT time, elevator_id, floor,
+         coalesce(json_extract_string(periods, '$."' || door_key || '".door'), door_key) AS door,
+         TRY_CAST(json_extract_string(periods, '$."' || door_key || '".avg.openingTime')
+                  AS INTEGER) AS avg_opening_ms,
+         TRY_CAST(json_extract_string(periods, '$."' || door_key || '".avg.closingTime')
+                  AS INTEGER) AS avg_closing_ms,
+         TRY_CAST(json_extract_string(periods, '$."' || door_key || '".count.reversing')
+                  AS INTEGER) AS reversing_count,
+         TRY_CAST(json_extract_string(periods, '$."' || door_key || '".count.cycles')
+                  AS INTEGER) AS cycles_count,
+         TRY_CAST(json_extract_string(periods, '$."' || door_key || '".photocell.activations')
+                  AS INTEGER) AS photocell_activations,
+         TRY_CAST(json_extract_string(periods, '$."' || door_key || '".photocell.timeSpent')
+                  AS INTEGER) AS photocell_time_ms,
+         received_at, pos
+  FROM dr_r WHERE time IS NOT NULL),
+doors AS (
+  SELECT time, elevator_id, floor, door, avg_opening_ms, avg_closing_ms, reversing_count,
+         cycles_count, photocell_activations, photocell_time_ms
+  FROM (SELECT *, row_number() OVER (PARTITION BY time, elevator_id, door
+                                     ORDER BY received_at, pos) AS rk FROM dr_e)
+  WHERE rk = 1)"""
+
+
+def _num(path: str, kind: str) -> str:
+    return f"TRY_CAST(json_extract_string(item, '{path}') AS {kind})"
+
+
+COUNTS_CTE = _ITEMS.format(name="ct", feed="counts") + f""",
+ct_e AS (
+  SELECT {_iso("json_extract_string(item, '$.timestamp')")} AS time, elevator_id,
+         {_num('$.count.carCalls', 'INTEGER')} AS car_calls,
+         {_num('$.count.landingCalls', 'INTEGER')} AS landing_calls,
+         {_num('$.count.standardDrives', 'INTEGER')} AS standard_drives,
+         {_num('$.count.parkDrives', 'INTEGER')} AS park_drives,
+         {_num('$.count.motorStartUpwards', 'INTEGER')} AS motor_start_up,
+         {_num('$.count.motorStartDownwards', 'INTEGER')} AS motor_start_down,
+         {_num('$.totalDistanceDriven', 'BIGINT')} AS total_distance_mm,
+         {_num('$.avg.carCallsLeavingMain', 'DOUBLE')} AS avg_car_calls_main,
+         {_num('$.avg.carLoading', 'DOUBLE')} AS avg_car_loading,
+         received_at, pos
+  FROM ct_i),
+counts AS (
+  SELECT * EXCLUDE (received_at, pos, rk)
+  FROM (SELECT *, row_number() OVER (PARTITION BY time, elevator_id
+                                     ORDER BY received_at, pos) AS rk
+        FROM ct_e WHERE time IS NOT NULL)
+  WHERE rk = 1)"""
+
+TIMES_CTE = _ITEMS.format(name="tm", feed="times") + f""",
+tm_e AS (
+  SELECT {_iso("json_extract_string(item, '$.timestamp')")} AS time, elevator_id,
+         {_num('$.time.drive', 'BIGINT')} AS drive_ms,
+         {_num('$.time.idle', 'BIGINT')} AS idle_ms,
+         {_num('$.time.driveUp', 'BIGINT')} AS drive_up_ms,
+         {_num('$.time.driveDown', 'BIGINT')} AS drive_down_ms,
+         {_num('$.time.loading', 'BIGINT')} AS loading_ms,
+         {_num('$.time.lightOff', 'BIGINT')} AS light_off_ms,
+         {_num('$.time.esmSleep', 'BIGINT')} AS esm_sleep_ms,
+         received_at, pos
+  FROM tm_i),
+times AS (
+  SELECT * EXCLUDE (received_at, pos, rk)
+  FROM (SELECT *, row_number() OVER (PARTITION BY time, elevator_id
+                                     ORDER BY received_at, pos) AS rk
+        FROM tm_e WHERE time IS NOT NULL)
+  WHERE rk = 1)"""
+
+AVAILABILITY_CTE = """
+avail AS (
+  SELECT c.received_at AT TIME ZONE 'UTC' AS time, l.id AS elevator_id,
+         TRY_CAST(json_extract_string(c.body, '$.availability.percentage') AS DOUBLE)
+           AS availability_pct,
+         json_extract_string(c.body, '$.availability.availabilityLevel') AS availability_level,
+         json_extract_string(c.body, '$.condition') AS condition,
+         json_extract_string(c.body, '$.running.operatingCategory') AS operating_category,
+         CASE json_extract_string(c.body, '$.connection.online')
+              WHEN 'true' THEN true WHEN 'false' THEN false END AS online
+  FROM controller_payloads c JOIN lifts l ON l.name = c.elevator_name
+  WHERE c.feed = 'overview' AND json_type(c.body) = 'OBJECT')"""
+
+CONTROLLER_EVENT_INGEST_SQL = f"WITH {ERRORS_CTE} SELECT * FROM errors"
+DOOR_STATS_INGEST_SQL = f"WITH {DOORS_CTE} SELECT * FROM doors"
+COUNT_STATS_INGEST_SQL = f"WITH {COUNTS_CTE} SELECT * FROM counts"
+TIME_STATS_INGEST_SQL = f"WITH {TIMES_CTE} SELECT * FROM times"
+AVAILABILITY_INGEST_SQL = f"WITH {AVAILABILITY_CTE} SELECT * FROM avail"

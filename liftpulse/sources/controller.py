@@ -33,7 +33,7 @@ EVENT_SCHEMA = T.ArrayType(T.StructType([
     T.StructField("floor", T.ShortType()),
     T.StructField("posMM", T.IntegerType()),
     T.StructField("e4Id", T.StringType()),
-    T.StructField("fstId", T.StringType()),
+    T.StructField("fstId", T.VariantType()),
     T.StructField("details", T.StringType()),
 ]))
 
@@ -129,11 +129,21 @@ def flatten_availability(payloads: DataFrame, lifts: DataFrame) -> DataFrame:
 
 # --- events -> error/event table -----------------------------------------------
 
-def _truthy(text) -> F.Column:
-    """Python truthiness of a JSON scalar given as text: non-empty, non-zero."""
-    num = text.try_cast("double")
-    return (text.isNotNull() & (text != "")
-            & (num.isNull() | (num != 0)))
+def _truthy(value) -> F.Column:
+    """Python truthiness of a JSON value held as a variant.
+
+    Strings are true when non-empty, numbers when non-zero, booleans as they
+    are; null and absent values are false.
+    """
+    kind = F.schema_of_variant(value)
+    number = F.try_variant_get(value, "$", "double")
+    text = value.cast("string")
+    return (F.when(kind == "STRING", text != "")
+            .when(kind == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
+            .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"),
+                  ~text.isin("{}", "[]"))
+            .when(number.isNotNull(), number != 0)
+            .otherwise(F.lit(False)))
 
 
 def parse_errors(payloads: DataFrame, lifts: DataFrame) -> DataFrame:
@@ -148,7 +158,7 @@ def parse_errors(payloads: DataFrame, lifts: DataFrame) -> DataFrame:
         e["floor"].alias("floor"),
         e["posMM"].alias("pos_mm"),
         e["e4Id"].alias("e4_id"),
-        e["fstId"].alias("fst_id"),
+        e["fstId"].cast("string").alias("fst_id"),
         F.coalesce(e["details"], F.lit("{}")).alias("details"),
         "received_at", "pos")
     return out.where(F.col("time").isNotNull())
