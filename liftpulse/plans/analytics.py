@@ -206,3 +206,55 @@ SELECT l.name AS elevator_name, k.day, coalesce(t.trips, 0) AS trips,
 FROM k JOIN lifts l ON l.id = k.elevator_id
 LEFT JOIN t USING (elevator_id, day) LEFT JOIN er USING (elevator_id, day)
 LEFT JOIN dr USING (elevator_id, day) LEFT JOIN av USING (elevator_id, day)"""
+
+_TRIPS_WEATHER = "WITH " + ingest.DAILY_WEATHER_CTE + """,
+trips AS (
+  SELECT l.name AS elevator_name, CAST(e.time AT TIME ZONE 'UTC' AS DATE) AS day,
+         count(*) AS trip_count
+  FROM lift_events e JOIN lifts l ON l.id = e.elevator_id GROUP BY 1, 2),
+dw AS (SELECT CAST(time AS DATE) AS day, * EXCLUDE (time) FROM daily_weather)
+"""
+
+TRIPS_WEATHER_DAILY_SQL = _TRIPS_WEATHER + """
+SELECT t.elevator_name, t.day, t.trip_count, dw.temperature_min, dw.temperature_max,
+       dw.temperature_avg, dw.precipitation, dw.wind_speed, dw.sunshine_min
+FROM trips t LEFT JOIN dw USING (day)"""
+
+
+def _corr(x: str) -> str:
+    return (f"round(CASE WHEN regr_sxx(y, {x}) * regr_syy(y, {x}) > 0 THEN regr_sxy(y, {x}) "
+            f"/ sqrt(regr_sxx(y, {x}) * regr_syy(y, {x})) END, 3)")
+
+
+WEATHER_CORRELATION_SQL = _TRIPS_WEATHER + f"""
+SELECT t.elevator_name, count(*) AS sample_days,
+       {_corr('dw.temperature_avg')} AS corr_temperature,
+       {_corr('dw.precipitation')} AS corr_precipitation
+FROM (SELECT *, CAST(trip_count AS DOUBLE) AS y FROM trips) t JOIN dw USING (day)
+GROUP BY 1 HAVING count(*) >= 10"""
+
+TRIPS_BY_TEMP_BAND_SQL = _TRIPS_WEATHER + """
+SELECT t.elevator_name,
+       CASE WHEN dw.temperature_avg < 0 THEN '1: unter 0 C'
+            WHEN dw.temperature_avg < 5 THEN '2: 0 bis 5 C'
+            WHEN dw.temperature_avg < 10 THEN '3: 5 bis 10 C'
+            WHEN dw.temperature_avg < 15 THEN '4: 10 bis 15 C'
+            WHEN dw.temperature_avg < 20 THEN '5: 15 bis 20 C'
+            WHEN dw.temperature_avg < 25 THEN '6: 20 bis 25 C'
+            ELSE '7: ueber 25 C' END AS temp_band,
+       ((20 * sum(t.trip_count) + count(*)) // (2 * count(*))) / 10.0 AS avg_daily_trips,
+       count(*) AS sample_days
+FROM trips t JOIN dw USING (day) WHERE dw.temperature_avg IS NOT NULL
+GROUP BY 1, 2"""
+
+TRIPS_BY_RAIN_BAND_SQL = _TRIPS_WEATHER + """
+SELECT t.elevator_name,
+       CASE WHEN dw.precipitation = 0 THEN '1: Kein Regen (0mm)'
+            WHEN dw.precipitation < 1 THEN '2: Sehr leicht (<1mm)'
+            WHEN dw.precipitation < 5 THEN '3: Leicht (1-5mm)'
+            WHEN dw.precipitation < 20 THEN '4: Massig (5-20mm)'
+            ELSE '5: Stark (>20mm)' END AS rain_band,
+       ((20 * sum(t.trip_count) + count(*)) // (2 * count(*))) / 10.0 AS avg_daily_trips,
+       count(*) AS sample_days
+FROM trips t JOIN dw USING (day) WHERE dw.precipitation IS NOT NULL
+GROUP BY 1, 2"""

@@ -380,3 +380,52 @@ DISTANCE_TOTALS_SQL = _with(ingest.COUNTS_CTE, f"""
 SELECT l.name AS elevator_name, sum(s.total_distance_mm / 1000.0) AS total_m,
        avg(s.total_distance_mm / 1000.0) AS mean_m, min(s.total_distance_mm / 1000.0) AS min_m
 FROM counts s JOIN lifts l ON l.id = s.elevator_id WHERE s.time {_RANGE} GROUP BY 1""")
+
+_WEATHER = ingest.DAILY_WEATHER_CTE + f""",
+ws AS (SELECT CAST(time AS DATE) AS day, temperature_avg, precipitation FROM daily_weather
+       WHERE time {_RANGE})"""
+
+WEATHER_SERIES_SQL = _with(ingest.DAILY_WEATHER_CTE, f"""
+SELECT time, temperature_avg, precipitation FROM daily_weather WHERE time {_RANGE}""")
+
+WEATHER_COVERAGE_SQL = _with(ingest.DAILY_WEATHER_CTE, """
+SELECT min(time) AS first_time, max(time) AS last_time, count(*) AS row_count
+FROM daily_weather""")
+
+DAILY_ERRORS_VS_WEATHER_SQL = _with(ingest.ERRORS_CTE + "," + _WEATHER, f"""
+SELECT day, e.error_count, ws.temperature_avg, ws.precipitation
+FROM (SELECT CAST(time AS DATE) AS day, count(*) AS error_count FROM errors
+      WHERE event_type = 'ERROR' AND time {_RANGE} GROUP BY 1) e
+FULL OUTER JOIN ws USING (day)""")
+
+DAILY_DOORS_VS_WEATHER_SQL = _with(ingest.DOORS_CTE + "," + _WEATHER, f"""
+SELECT day, d.reversals, d.avg_opening_ms, ws.temperature_avg, ws.precipitation
+FROM (SELECT CAST(time AS DATE) AS day, sum(reversing_count) AS reversals,
+             avg(avg_opening_ms) AS avg_opening_ms
+      FROM doors WHERE time {_RANGE} GROUP BY 1) d
+FULL OUTER JOIN ws USING (day)""")
+
+DAILY_MOTOR_STARTS_VS_WEATHER_SQL = _with(ingest.COUNTS_CTE + "," + _WEATHER, f"""
+SELECT day, c.motor_starts, ws.temperature_avg
+FROM (SELECT CAST(time AS DATE) AS day, sum(motor_start_up + motor_start_down) AS motor_starts
+      FROM counts WHERE time {_RANGE} GROUP BY 1) c
+FULL OUTER JOIN ws USING (day)""")
+
+DAILY_IDLE_VS_WEATHER_SQL = _with(ingest.TIMES_CTE + "," + _WEATHER, f"""
+SELECT day, t.avg_idle_ms, ws.precipitation
+FROM (SELECT CAST(time AS DATE) AS day, avg(idle_ms) AS avg_idle_ms
+      FROM times WHERE time {_RANGE} GROUP BY 1) t
+FULL OUTER JOIN ws USING (day)""")
+
+REVERSALS_BY_TEMP_BAND_SQL = _with(ingest.DOORS_CTE + "," + ingest.DAILY_WEATHER_CTE + """,
+j AS (
+  SELECT d.reversing_count, w.temperature_avg AS t
+  FROM doors d LEFT JOIN daily_weather w
+    ON CAST(w.time AS DATE) = CAST((d.time AT TIME ZONE 'UTC') AT TIME ZONE 'Europe/Berlin' AS DATE))
+SELECT CASE WHEN t < 0 THEN '< 0°C' WHEN t < 10 THEN '0–10°C' WHEN t < 20 THEN '10–20°C'
+            WHEN t < 30 THEN '20–30°C' ELSE '> 30°C' END AS temp_band,
+       CASE WHEN count(reversing_count) > 0
+            THEN ((200 * sum(reversing_count) + count(reversing_count))
+                  // (2 * count(reversing_count))) / 100.0 END AS avg_reversals,
+       count(*) AS row_count
+FROM j GROUP BY 1""", "")

@@ -194,3 +194,68 @@ def fc_latest(table: DataFrame) -> DataFrame:
                          F.greatest(zero, F.coalesce("yhat", zero)).alias("forecast_trips"),
                          F.greatest(zero, F.coalesce("yhat_lower", zero)).alias("ci_lower"),
                          F.greatest(zero, F.coalesce("yhat_upper", zero)).alias("ci_upper"))
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------------------
+# The forecast window and history use now = 2026-04-30 12:00 UTC.
+
+_FEATURES_CTE = ingest.DAILY_WEATHER_CTE + "," + ingest.WEATHER_HOURLY_CTE + """,
+wf_o AS (SELECT CAST(time AS DATE) AS ds, avg(temperature_avg) AS t, sum(precipitation) AS p
+         FROM daily_weather GROUP BY 1),
+wf_h AS (SELECT CAST(time AS DATE) AS ds, avg(temperature) AS t, sum(precipitation) AS p
+         FROM weather_hourly GROUP BY 1),
+features AS (
+  SELECT coalesce(h.ds, o.ds) AS ds,
+         CASE WHEN h.ds IS NOT NULL THEN h.t ELSE o.t END AS temperature_avg,
+         CASE WHEN h.ds IS NOT NULL THEN h.p ELSE o.p END AS precipitation
+  FROM wf_o o FULL OUTER JOIN wf_h h ON h.ds = o.ds
+  WHERE coalesce(h.ds, o.ds) BETWEEN DATE '2025-04-30' AND DATE '2026-05-13'),
+cal AS (
+  SELECT l.name AS elevator_name, CAST(e.time AT TIME ZONE 'UTC' AS DATE) AS ds, count(*) AS y
+  FROM lift_events e JOIN lifts l ON l.id = e.elevator_id
+  WHERE e.time >= TIMESTAMPTZ '2025-04-30 12:00:00+00'
+  GROUP BY 1, 2),
+calf AS (
+  SELECT elevator_name, ds, y, isodow(ds) - 1 AS day_of_week,
+         CASE WHEN isodow(ds) >= 6 THEN 1 ELSE 0 END AS is_weekend, month(ds) AS month,
+         weekofyear(ds) AS week_of_year, dayofyear(ds) AS day_of_year
+  FROM cal),
+lags AS (
+  SELECT elevator_name, ds, y,
+         CAST(lag(y, 7) OVER w AS DOUBLE) AS lag_7, CAST(lag(y, 14) OVER w AS DOUBLE) AS lag_14,
+         CASE WHEN count(y) OVER p >= 3 THEN avg(y) OVER p END AS rolling_7_mean,
+         CASE WHEN count(y) OVER p >= 3 THEN stddev_samp(y) OVER p ELSE 1.0 END
+           AS rolling_7_std
+  FROM cal
+  WINDOW w AS (PARTITION BY elevator_name ORDER BY ds),
+         p AS (PARTITION BY elevator_name ORDER BY ds ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)),
+imputed AS (
+  SELECT c.elevator_name, c.ds,
+         coalesce(f.temperature_avg,
+                  avg(f.temperature_avg) OVER (PARTITION BY c.elevator_name ORDER BY c.ds
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                  10.0) AS temperature_avg,
+         coalesce(f.precipitation, 0.0) AS precipitation
+  FROM cal c LEFT JOIN features f USING (ds))"""
+
+WEATHER_CLIMATOLOGY_SQL = "WITH " + ingest.DAILY_WEATHER_CTE + """
+SELECT dayofyear(time) AS day_of_year, avg(temperature_avg) AS temperature_avg,
+       avg(precipitation) AS precipitation
+FROM daily_weather GROUP BY 1"""
+
+DAILY_WEATHER_FEATURES_SQL = f"WITH {_FEATURES_CTE} SELECT * FROM features"
+
+FORECAST_CALENDAR_FEATURES_SQL = f"WITH {_FEATURES_CTE} SELECT * FROM calf"
+
+FORECAST_LAG_FEATURES_SQL = f"WITH {_FEATURES_CTE} SELECT * FROM lags"
+
+FORECAST_WEATHER_IMPUTATION_SQL = f"WITH {_FEATURES_CTE} SELECT * FROM imputed"
+
+FORECAST_TRAINING_SET_SQL = f"""WITH {_FEATURES_CTE},
+joined AS (
+  SELECT c.*, g.lag_7, g.lag_14, g.rolling_7_mean, g.rolling_7_std, i.temperature_avg,
+         i.precipitation, count(*) OVER (PARTITION BY c.elevator_name) AS n
+  FROM calf c JOIN lags g USING (elevator_name, ds) JOIN imputed i USING (elevator_name, ds))
+SELECT * EXCLUDE (n) FROM joined
+WHERE n >= 21 AND lag_7 IS NOT NULL AND lag_14 IS NOT NULL AND rolling_7_mean IS NOT NULL
+  AND rolling_7_std IS NOT NULL AND temperature_avg IS NOT NULL AND precipitation IS NOT NULL"""

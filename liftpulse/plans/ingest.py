@@ -209,3 +209,111 @@ DOOR_STATS_INGEST_SQL = f"WITH {DOORS_CTE} SELECT * FROM doors"
 COUNT_STATS_INGEST_SQL = f"WITH {COUNTS_CTE} SELECT * FROM counts"
 TIME_STATS_INGEST_SQL = f"WITH {TIMES_CTE} SELECT * FROM times"
 AVAILABILITY_INGEST_SQL = f"WITH {AVAILABILITY_CTE} SELECT * FROM avail"
+
+WEATHER_DAILY_CTE = """
+wd_i AS (
+  SELECT received_at, unnest(json_extract(body, '$.P0917.days[*]')) AS d,
+         generate_subscripts(json_extract(body, '$.P0917.days[*]'), 1) AS pos
+  FROM weather_payloads),
+wd_e AS (
+  SELECT CASE WHEN regexp_matches(json_extract_string(d, '$.dayDate'),
+                                  '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+              THEN try_strptime(json_extract_string(d, '$.dayDate'), '%Y-%m-%d') END
+           + INTERVAL 12 HOUR AS time,
+         'P0917' AS station_id,
+         TRY_CAST(json_extract_string(d, '$.temperatureMin') AS DOUBLE) / 10 AS temperature_min,
+         TRY_CAST(json_extract_string(d, '$.temperatureMax') AS DOUBLE) / 10 AS temperature_max,
+         CAST(round(CAST(TRY_CAST(json_extract_string(d, '$.temperatureMin') AS DOUBLE)
+                         + TRY_CAST(json_extract_string(d, '$.temperatureMax') AS DOUBLE)
+                         AS DECIMAL(18, 3)) / 20, 1) AS DOUBLE) AS temperature_avg,
+         TRY_CAST(json_extract_string(d, '$.precipitation') AS DOUBLE) / 10 AS precipitation,
+         TRY_CAST(json_extract_string(d, '$.windSpeed') AS DOUBLE) AS wind_speed,
+         TRY_CAST(json_extract_string(d, '$.sunshine') AS INTEGER) AS sunshine_min,
+         TRY_CAST(json_extract_string(d, '$.icon') AS INTEGER) AS icon,
+         'dwd_daily' AS source, received_at, pos
+  FROM wd_i),
+weather_daily AS (
+  SELECT * EXCLUDE (received_at, pos, rk)
+  FROM (SELECT *, row_number() OVER (PARTITION BY time, station_id
+                                     ORDER BY received_at DESC, pos DESC) AS rk
+        FROM wd_e WHERE time IS NOT NULL)
+  WHERE rk = 1)"""
+
+WEATHER_HOURLY_CTE = """
+wh_f AS (
+  SELECT received_at,
+         TRY_CAST(json_extract_string(body, '$.P0917.forecast1.start') AS BIGINT) AS start_ms,
+         coalesce(TRY_CAST(json_extract_string(body, '$.P0917.forecast1.timeStep') AS BIGINT),
+                  3600000) AS step_ms,
+         json_extract(body, '$.P0917.forecast1.temperature[*]') AS temps,
+         json_extract(body, '$.P0917.forecast1.precipitationTotal[*]') AS rains
+  FROM weather_payloads),
+wh_e AS (
+  SELECT received_at, start_ms, step_ms, rains, unnest(temps) AS t,
+         generate_subscripts(temps, 1) AS k
+  FROM wh_f WHERE start_ms IS NOT NULL),
+weather_hourly AS (
+  SELECT time, station_id, temperature, precipitation FROM (
+    SELECT make_timestamp((start_ms + (k - 1) * step_ms) * 1000) AS time, 'P0917' AS station_id,
+           TRY_CAST(CAST(t AS VARCHAR) AS DOUBLE) / 10 AS temperature,
+           TRY_CAST(CAST(rains[k] AS VARCHAR) AS DOUBLE) / 10 AS precipitation,
+           row_number() OVER (PARTITION BY start_ms + (k - 1) * step_ms
+                              ORDER BY received_at DESC, k DESC) AS rk
+    FROM wh_e)
+  WHERE rk = 1)"""
+
+_CLIMATE_VALUE = """CASE WHEN TRY_CAST(cells[list_position(header, '{col}')] AS DECIMAL(18, 4))
+                 IN (-999, -9999) THEN NULL
+            ELSE TRY_CAST(cells[list_position(header, '{col}')] AS DECIMAL(18, 4)) END"""
+
+DAILY_WEATHER_CTE = WEATHER_DAILY_CTE + """,
+cl_m AS (
+  SELECT archive, min(member) AS member FROM climate_lines
+  WHERE starts_with(member, 'produkt_klima_tag') GROUP BY 1),
+cl_c AS (
+  SELECT c.archive, c.member, c.line_no,
+         list_transform(string_split(CAST(c.content AS VARCHAR), ';'), lambda x: trim(x)) AS cells
+  FROM climate_lines c JOIN cl_m USING (archive, member)),
+cl_h AS (SELECT archive, member, cells AS header FROM cl_c WHERE line_no = 1),
+cl_v AS (
+  SELECT d.archive, h.header, d.cells FROM cl_c d JOIN cl_h h USING (archive, member)
+  WHERE d.line_no > 1),
+cl_r AS (
+  SELECT archive,
+         try_strptime(cells[list_position(header, 'MESS_DATUM')], '%Y%m%d')
+           + INTERVAL 12 HOUR AS time,
+         CAST(""" + _CLIMATE_VALUE.format(col="TNK") + """ AS DOUBLE) AS temperature_min,
+         CAST(""" + _CLIMATE_VALUE.format(col="TXK") + """ AS DOUBLE) AS temperature_max,
+         CAST(""" + _CLIMATE_VALUE.format(col="TMK") + """ AS DOUBLE) AS temperature_avg,
+         CAST(""" + _CLIMATE_VALUE.format(col="RSK") + """ AS DOUBLE) AS precipitation,
+         CAST(round(""" + _CLIMATE_VALUE.format(col="FM") + """ * 3.6, 1) AS DOUBLE)
+           AS wind_speed,
+         CAST(round_even(""" + _CLIMATE_VALUE.format(col="SDK") + """ * 60, 0) AS INTEGER)
+           AS sunshine_min,
+         CASE WHEN contains(archive, '_akt') THEN 1 ELSE 0 END AS archive_rank
+  FROM cl_v),
+cl_best AS (
+  SELECT * EXCLUDE (rk) FROM (
+    SELECT *, row_number() OVER (PARTITION BY time ORDER BY archive_rank DESC, archive DESC)
+      AS rk FROM cl_r WHERE time IS NOT NULL)
+  WHERE rk = 1),
+daily_weather AS (
+  SELECT coalesce(w.time, a.time) AS time, 'P0917' AS station_id,
+         CASE WHEN a.time IS NOT NULL THEN a.temperature_min ELSE w.temperature_min END
+           AS temperature_min,
+         CASE WHEN a.time IS NOT NULL THEN a.temperature_max ELSE w.temperature_max END
+           AS temperature_max,
+         CASE WHEN a.time IS NOT NULL THEN a.temperature_avg ELSE w.temperature_avg END
+           AS temperature_avg,
+         CASE WHEN a.time IS NOT NULL THEN a.precipitation ELSE w.precipitation END
+           AS precipitation,
+         CASE WHEN a.time IS NOT NULL THEN a.wind_speed ELSE w.wind_speed END AS wind_speed,
+         CASE WHEN a.time IS NOT NULL THEN a.sunshine_min ELSE w.sunshine_min END
+           AS sunshine_min,
+         CASE WHEN w.time IS NOT NULL THEN w.icon END AS icon,
+         CASE WHEN w.time IS NOT NULL THEN w.source ELSE 'dwd_opendata' END AS source
+  FROM weather_daily w FULL OUTER JOIN cl_best a ON a.time = w.time)"""
+
+WEATHER_DAILY_INGEST_SQL = f"WITH {WEATHER_DAILY_CTE} SELECT * FROM weather_daily"
+WEATHER_HOURLY_INGEST_SQL = f"WITH {WEATHER_HOURLY_CTE} SELECT * FROM weather_hourly"
+CLIMATE_ARCHIVE_IMPORT_SQL = f"WITH {DAILY_WEATHER_CTE} SELECT * FROM daily_weather"

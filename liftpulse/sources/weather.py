@@ -40,6 +40,7 @@ DAILY_COLUMNS = ["time", "station_id", "temperature_min", "temperature_max", "te
                  "precipitation", "wind_speed", "sunshine_min", "icon", "source"]
 HOURLY_COLUMNS = ["time", "station_id", "temperature", "precipitation"]
 DEFAULT_STEP_MS = 3_600_000
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def _station(payloads: DataFrame, station_id: str) -> DataFrame:
@@ -52,7 +53,8 @@ def parse_daily(payloads: DataFrame, station_id: str) -> DataFrame:
     days = _station(payloads, station_id).select(
         "received_at", F.posexplode(F.col("st")["days"]).alias("pos", "d"))
     d = F.col("d")
-    day = F.try_to_timestamp(d["dayDate"], F.lit("yyyy-MM-dd"))
+    day = F.when(d["dayDate"].rlike(DATE_TEXT),
+                 F.try_to_timestamp(d["dayDate"], F.lit("yyyy-MM-dd")))
     tmin, tmax = d["temperatureMin"], d["temperatureMax"]
     return days.select(
         (day + F.expr("INTERVAL 12 HOURS")).alias("time"),
