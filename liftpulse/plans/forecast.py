@@ -57,7 +57,14 @@ def forecast_lag_features(spark: SparkSession, root: str, now=NOW) -> DataFrame:
 
 
 def _weather_inputs(spark, root, now):
-    feats = daily_weather_features(spark, root, now)
+    """The window's daily weather features, materialised once, and whether any exist.
+
+    The features are one row per day of a fixed window (about 380 rows), but
+    they come from the whole weather and archive history; a reliable
+    checkpoint keeps every later use from re-reading that history.
+    """
+    checkpoint_root(spark)
+    feats = daily_weather_features(spark, root, now).checkpoint()
     present = feats.limit(1).count() > 0
     return feats, present
 
@@ -131,16 +138,17 @@ def stamp(forecasts: DataFrame, issue: dt.date, model: str = fc.MODEL_NAME) -> D
 
 def forecast_run(spark: SparkSession, root: str, now=NOW):
     """(forecast rows, per-lift status, holdout metrics) of one nightly run."""
-    cal = forecast_calendar_features(spark, root, now)
+    checkpoint_root(spark)
+    cal = forecast_calendar_features(spark, root, now).checkpoint()
     feats, present = _weather_inputs(spark, root, now)
     train = fc.training_set(cal, fc.lag_features(cal), fc.impute_weather(cal, feats, present),
-                            use_weather=present)
+                            use_weather=present).checkpoint()
     # The fitted models feed both the forecast and the status output; a
     # reliable checkpoint in the shared folder keeps them from being refitted.
     checkpoint_root(spark)
     models = fc.fit_models(train).checkpoint()
-    line = _timeline(cal, fc.fill_future_weather(feats, weather_climatology(spark, root),
-                                                 _today(now)),
+    climate = weather_climatology(spark, root).checkpoint()
+    line = _timeline(cal, fc.fill_future_weather(feats, climate, _today(now)),
                      models.select("elevator_name"))
     rows = stamp(fc.forecast(models, line), _today(now))
     bad = F.col("status") != "ok"
