@@ -55,13 +55,15 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str],
 
     The batch is de-duplicated first; then keys already stored are removed
     with an anti join (``=`` never matches NULL, so NULL-key rows pass).  With
-    ``time_col`` the stored keys are first limited to the batch's time span
-    (one scalar read), so the scan of a long history is pruned to the chunks
-    the batch can collide with.
+    ``time_col`` the de-duplicated batch is checkpointed once and the stored
+    keys are limited to its time span (one scalar read), so the scan of a long
+    history is pruned to the chunks the batch can collide with.
     """
     fresh = dedup_first_wins(batch, keys, order, nullable_keys)
     stored_keys = target.select(*keys)
     if time_col is not None:
+        from liftpulse.session import materialize
+        fresh = materialize(fresh)
         span = fresh.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi")).first()
         if span["lo"] is None:
             return fresh

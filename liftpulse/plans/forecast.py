@@ -14,7 +14,7 @@ from liftpulse.operators import usage
 from liftpulse.operators.tables import upsert
 from liftpulse.plans import ingest
 from liftpulse.plans.defaults import NOW
-from liftpulse.session import checkpoint_root
+from liftpulse.session import checkpoint_root, materialize
 
 HISTORY_DAYS = 365
 
@@ -64,7 +64,7 @@ def _weather_inputs(spark, root, now):
     checkpoint keeps every later use from re-reading that history.
     """
     checkpoint_root(spark)
-    feats = daily_weather_features(spark, root, now).checkpoint()
+    feats = materialize(daily_weather_features(spark, root, now))
     present = feats.limit(1).count() > 0
     return feats, present
 
@@ -108,7 +108,7 @@ def recursive_forecast(spark: SparkSession, root: str, now=NOW) -> DataFrame:
     """14 daily forecasts per lift, each median feeding later lags."""
     cal = forecast_calendar_features(spark, root, now)
     checkpoint_root(spark)
-    models = quantile_model_fit(spark, root, now).checkpoint()
+    models = materialize(quantile_model_fit(spark, root, now))
     line = _timeline(cal, future_weather_fill(spark, root, now), models.select("elevator_name"))
     return fc.forecast(models, line)
 
@@ -139,15 +139,16 @@ def stamp(forecasts: DataFrame, issue: dt.date, model: str = fc.MODEL_NAME) -> D
 def forecast_run(spark: SparkSession, root: str, now=NOW):
     """(forecast rows, per-lift status, holdout metrics) of one nightly run."""
     checkpoint_root(spark)
-    cal = forecast_calendar_features(spark, root, now).checkpoint()
+    cal = materialize(forecast_calendar_features(spark, root, now))
     feats, present = _weather_inputs(spark, root, now)
-    train = fc.training_set(cal, fc.lag_features(cal), fc.impute_weather(cal, feats, present),
-                            use_weather=present).checkpoint()
+    train = materialize(fc.training_set(cal, fc.lag_features(cal),
+                                        fc.impute_weather(cal, feats, present),
+                                        use_weather=present))
     # The fitted models feed both the forecast and the status output; a
     # reliable checkpoint in the shared folder keeps them from being refitted.
     checkpoint_root(spark)
-    models = fc.fit_models(train).checkpoint()
-    climate = weather_climatology(spark, root).checkpoint()
+    models = materialize(fc.fit_models(train))
+    climate = materialize(weather_climatology(spark, root))
     line = _timeline(cal, fc.fill_future_weather(feats, climate, _today(now)),
                      models.select("elevator_name"))
     rows = stamp(fc.forecast(models, line), _today(now))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from liftpulse.functions import ts, utc
 from liftpulse.operators import quality, rollups, tables
 from liftpulse.operators.anomalies import append_alerts
-from liftpulse.session import checkpoint_root
+from liftpulse.session import checkpoint_root, materialize
 
 CHUNK = "chunk"
 
@@ -46,13 +46,13 @@ def rewrite_chunks(spark: SparkSession, stored: DataFrame, changed: DataFrame, p
     that ``changed`` touches are rewritten.  Returns the rewritten chunks.
     """
     checkpoint_root(spark)
-    changed = tables.with_chunk(changed, time_col, days).checkpoint()
+    changed = materialize(tables.with_chunk(changed, time_col, days))
     touched = [r[CHUNK] for r in changed.select(CHUNK).distinct().collect()]
     if not touched:
         return []
     kept = (stored.where(F.col(CHUNK).isin(touched))
             .join(changed.select(*keys), list(keys), "left_anti"))
-    merged = kept.unionByName(changed.select(*kept.columns)).checkpoint()
+    merged = materialize(kept.unionByName(changed.select(*kept.columns)))
     (merged.repartition(CHUNK).sortWithinPartitions(time_col)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(CHUNK).parquet(path))
@@ -90,7 +90,7 @@ def refresh_stored_rollup(spark: SparkSession, path: str, events: DataFrame, now
     checkpoint_root(spark)
     base = (stored.join(window_chunks, CHUNK, "left_semi").where(~in_window)
             .drop(CHUNK))
-    merged = tables.with_chunk(base.unionByName(fresh), "bucket").checkpoint()
+    merged = materialize(tables.with_chunk(base.unionByName(fresh), "bucket"))
     touched = [r[CHUNK] for r in window_chunks.collect()]
     (merged.repartition(CHUNK).sortWithinPartitions("bucket")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -139,7 +139,7 @@ def append_alert_log(spark: SparkSession, alerts: DataFrame, path: str) -> DataF
     added = append_alerts(existing.limit(0), alerts).join(
         existing.select("elevator", "check_day"), ["elevator", "check_day"], "left_anti")
     checkpoint_root(spark)
-    added = added.checkpoint()
+    added = materialize(added)
     added.write.mode("append").parquet(path)
     return added
 

@@ -98,3 +98,18 @@ def ship_package(spark: SparkSession) -> None:
         fh.write(buf.getvalue())
     sc.addPyFile(path)
     sc._liftpulse_shipped = True
+
+
+def materialize(df):
+    """Cut ``df``'s lineage with a reliable checkpoint in the shared folder.
+
+    The rows are persisted while the checkpoint is written, so the plan runs
+    once (a bare checkpoint computes it twice: once for the action and once
+    for the write), then the cache is released.
+    """
+    from pyspark import StorageLevel
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

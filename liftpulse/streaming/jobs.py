@@ -12,7 +12,8 @@ from liftpulse.operators import alerts, quality, tables
 from liftpulse.plans import maintenance
 from liftpulse.plans.defaults import RANGE_END, RANGE_START
 from liftpulse.session import work_path
-from liftpulse.sources import controller
+from liftpulse.functions import join_dimension
+from liftpulse.sources import controller, floor_polls
 
 
 def _slice_writer(base: str, build):
@@ -50,23 +51,40 @@ def read_slices(spark: SparkSession, base: str, name: str, schema) -> DataFrame:
 
 # --- live floor polls ----------------------------------------------------------------------
 
+ELEMENT_SCHEMA = ("source string, received_at timestamp, pos int, elevator_name string, "
+                  "floor bigint, elevator_id bigint")
+
+
 def floor_poll_stream(spark: SparkSession, root: str, base: str,
                       max_files_per_trigger: int | None = None) -> None:
-    """Map each micro-batch of polls to candidate rows, dead letters and quarantine."""
+    """Parse each micro-batch of polls once into accepted elements.
+
+    Each element keeps its lift id (NULL for a lift the fleet does not know);
+    candidate rows, quarantine and dead letters are all derived from this one
+    slice, so a body is parsed a single time.
+    """
     sources = read_table(spark, root, "poll_sources")
     lifts = read_table(spark, root, "lifts")
+    names = lifts.select(F.col("name").alias("elevator_name"), F.col("id").alias("elevator_id"))
 
     def build(batch: DataFrame) -> dict[str, DataFrame]:
-        known, unknown = maintenance.map_polls(batch, sources, lifts)
-        rows = maintenance.poll_rows(known)
-        ok = (F.col("floor_value") >= 0) & (F.col("floor_value") <= 100)
-        return {"candidates": rows.where(ok).drop("floor_value"),
-                "dead_letters": quality.dead_letters(unknown),
-                "quarantine": rows.where(~ok).drop("floor")}
+        elems = floor_polls.poll_elements(batch, sources)
+        return {"elements": join_dimension(elems, names, "elevator_name", "left")}
 
     run_to_end(read_stream(spark, root, "floor_polls", max_files_per_trigger), base, build)
 
 
+def poll_outputs(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """Candidates, quarantined rows and dead letters of all processed polls."""
+    elems = read_slices(spark, base, "elements", ELEMENT_SCHEMA)
+    known = elems.where(F.col("elevator_id").isNotNull())
+    rows = maintenance.poll_rows(known)
+    ok = (F.col("floor_value") >= 0) & (F.col("floor_value") <= 100)
+    return {"candidates": rows.where(ok).drop("floor_value"),
+            "quarantine": rows.where(~ok),
+            "dead_letters": quality.dead_letters(elems.where(F.col("elevator_id").isNull()))}
+
+
 def floor_poll_ingest(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """The stored floor history after streaming the live polls (restartable).
 
@@ -77,15 +95,11 @@ def floor_poll_ingest(spark: SparkSession, root: str, base: str | None = None) -
     base = base or work_path(spark, "floor_poll_ingest", unique=True)
     floor_poll_stream(spark, root, base)
     events = read_table(spark, root, "lift_events")
-    cand_schema = maintenance.poll_rows(
-        maintenance.map_polls(read_table(spark, root, "floor_polls").limit(0),
-                              read_table(spark, root, "poll_sources"),
-                              read_table(spark, root, "lifts"))[0]).drop("floor_value").schema
-    cand = read_slices(spark, base, "candidates", cand_schema)
+    cand = poll_outputs(spark, base)["candidates"]
     return tables.insert_into(events.select(*maintenance.EVENT_COLUMNS), cand,
                               maintenance.EVENT_KEYS,
                               [F.col("received_at"), F.col("poll_source"), F.col("pos")],
-                                time_col="time")
+                              time_col="time")
 
 
 # --- last known floor --------------------------------------------------------------------------

@@ -66,6 +66,9 @@ def test_poll_stream_restart_equals_batch(spark, landing):
     cols, got = spark_rows(streamed)
     _, want = spark_rows(batch.select(*cols))
     assert_same_rows(got, want, "floor_poll_ingest")
+    cols, got = spark_rows(jobs.poll_outputs(spark, base)["dead_letters"])
+    _, want = spark_rows(maintenance.unknown_lift_dead_letters(spark, root).select(*cols))
+    assert_same_rows(got, want, "dead letters")
 
     lk_base = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "last")
     last = jobs.last_known_floor(spark, root, base=lk_base)
