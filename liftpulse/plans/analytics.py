@@ -258,3 +258,14 @@ SELECT t.elevator_name,
        count(*) AS sample_days
 FROM trips t JOIN dw USING (day) WHERE dw.precipitation IS NOT NULL
 GROUP BY 1, 2"""
+
+ANOMALY_ALERT_RUN_SQL = "WITH scored AS (" + TRIP_ANOMALIES_SQL + """)
+SELECT TIMESTAMP '2026-04-30 12:00:00' AS triggered_at, elevator_name AS elevator,
+       day AS check_day, CASE WHEN abs(z_score) >= 2.0 THEN 'KRITISCH' ELSE 'WARNUNG' END
+         AS severity,
+       z_score, trips, expected_trips AS expected,
+       'Anomalie erkannt | Aufzug: ' || elevator_name || ' | Tag: ' || strftime(day, '%Y-%m-%d')
+       || ' | Fahrten: ' || trips || ' (erwartet: ' || printf('%.1f', expected_trips)
+       || ') | Z-Score: ' || printf('%+.2f', z_score) || ' | Status: ' || anomaly_status
+         AS message
+FROM scored WHERE day >= DATE '2026-04-29' AND anomaly_status <> 'Normal'"""

@@ -358,3 +358,74 @@ WHERE time AT TIME ZONE 'UTC' > TIMESTAMP '2026-04-30 11:00:00'
   AND json_type(attributes, '$.direction') = 'VARCHAR'
   AND json_extract_string(attributes, '$.direction') = 'up'
 """
+
+LIFT_META_BACKFILL_SQL = """
+SELECT id, name, location, max_floor,
+       CASE WHEN json_type(meta) = 'OBJECT' AND json_array_length(json_keys(meta)) = 0
+            THEN CASE WHEN contains(name, 'Campus') THEN '{"building":"Campus","source":"template"}'
+                      WHEN contains(name, 'Halle') THEN '{"building":"Halle","source":"template"}'
+                      ELSE meta END
+            ELSE meta END AS meta
+FROM lifts
+"""
+
+_CSV_LINES = """
+parsed AS (
+  SELECT file_path, line_no,
+         regexp_replace(regexp_extract(file_path, '([^/]*)$', 1), '\\.csv$', '') AS lift_name,
+         CASE WHEN strpos(line, ';') > 0
+              THEN try_strptime(trim(substr(line, 1, strpos(line, ';') - 1)),
+                                '%Y-%m-%d %H:%M:%S') END AS time,
+         CASE WHEN strpos(line, ';') > 0
+                   AND regexp_matches(trim(substr(line, strpos(line, ';') + 1)), '^[+-]?[0-9]+$')
+              THEN TRY_CAST(trim(substr(line, strpos(line, ';') + 1)) AS DECIMAL(38, 0))
+              END AS floor_value
+  FROM floor_csv_lines WHERE line_no <> 1),
+ok AS (SELECT * FROM parsed
+       WHERE time IS NOT NULL AND floor_value IS NOT NULL AND floor_value >= 0),
+kept AS (
+  SELECT file_path, lift_name, time, floor_value, min(line_no) AS line_no, count(*) AS copies
+  FROM ok GROUP BY 1, 2, 3, 4)"""
+
+IMPORT_REPORT_SQL = "WITH " + _CSV_LINES + """,
+per_line AS (
+  SELECT file_path, lift_name, count(*) AS data_lines,
+         count(*) FILTER (WHERE time IS NULL OR floor_value IS NULL OR floor_value < 0)
+           AS discarded
+  FROM parsed GROUP BY 1, 2),
+per_kept AS (
+  SELECT k.file_path, sum(k.copies - 1) AS duplicates,
+         count(*) FILTER (WHERE k.floor_value > 100) AS quarantined,
+         count(*) FILTER (WHERE k.floor_value <= 100 AND k.floor_value > l.max_floor) AS suspect_n,
+         min(k.time) FILTER (WHERE k.floor_value <= 100) AS first_time,
+         max(k.time) FILTER (WHERE k.floor_value <= 100) AS last_time
+  FROM kept k LEFT JOIN lifts l ON l.name = k.lift_name GROUP BY 1)
+SELECT p.file_path, l.name IS NOT NULL AS lift_known, p.data_lines, p.discarded,
+       coalesce(k.duplicates, 0) AS duplicates, coalesce(k.quarantined, 0) AS quarantined,
+       p.data_lines - p.discarded - coalesce(k.duplicates, 0) - coalesce(k.quarantined, 0)
+         AS offered,
+       CASE WHEN l.name IS NOT NULL THEN coalesce(k.suspect_n, 0) END AS suspect,
+       k.first_time, k.last_time
+FROM per_line p LEFT JOIN per_kept k USING (file_path) LEFT JOIN lifts l ON l.name = p.lift_name
+"""
+
+FLOOR_CSV_IMPORT_SQL = "WITH " + _CSV_LINES + """,
+sens AS (SELECT elevator_id, min(id) AS sid FROM lift_sensors WHERE type = 'csv_import'
+         GROUP BY 1),
+cand AS (
+  SELECT k.time, l.id AS elevator_id, CAST(k.floor_value AS SMALLINT) AS floor, 'csv' AS source,
+         s.sid AS sensor_id, '{}' AS attributes,
+         CASE WHEN k.floor_value <= l.max_floor THEN 1 ELSE 2 END AS quality_flag,
+         row_number() OVER (PARTITION BY k.time, l.id ORDER BY k.file_path, k.line_no) AS rk
+  FROM kept k JOIN lifts l ON l.name = k.lift_name LEFT JOIN sens s ON s.elevator_id = l.id
+  WHERE k.floor_value <= 100),
+stored AS (
+  SELECT time AT TIME ZONE 'UTC' AS time, elevator_id, floor, source, sensor_id, attributes,
+         quality_flag FROM lift_events)
+SELECT * FROM stored
+UNION ALL
+SELECT c.time, c.elevator_id, c.floor, c.source, c.sensor_id, c.attributes, c.quality_flag
+FROM cand c
+WHERE c.rk = 1 AND NOT EXISTS (SELECT 1 FROM stored s
+                               WHERE s.time = c.time AND s.elevator_id = c.elevator_id)
+"""
