@@ -11,7 +11,7 @@ from liftpulse.catalog import read_stream, read_table
 from liftpulse.operators import alerts, quality, tables
 from liftpulse.plans import maintenance
 from liftpulse.plans.defaults import RANGE_END, RANGE_START
-from liftpulse.session import work_path
+from liftpulse.session import materialize, work_path
 from liftpulse.functions import join_dimension
 from liftpulse.sources import controller, floor_polls
 
@@ -170,6 +170,75 @@ def controller_stream(spark: SparkSession, root: str, feed: str, base: str | Non
 
 # --- alerts ---------------------------------------------------------------------------------------
 
+STATE_OUTPUT = ("rule string, tick timestamp, state string, previous_state string, "
+                "breach_since timestamp")
+STATE_SCHEMA = "run_start long, last_tick long, last_state string"
+
+
+def _rule_state_machine(holds: dict[str, int]):
+    """The per-rule state function of :func:`alert_state_stream`.
+
+    State per rule: the start of the current breaching run, the last tick
+    seen and the last state.  Ticks arrive in order; each yields its state
+    and the previous one, so notifications are the rows where they differ.
+    Silence on the telemetry feeds needs no timer here: every tick is
+    evaluated from the grid, so a silent feed arrives as a breaching tick.
+    """
+    import pandas as pd
+
+    def step(key, batches, state):
+        rule = key[0]
+        run_start, last_tick, last_state = (state.get if state.exists else (None, None, None))
+        out = []
+        for pdf in batches:
+            for r in pdf.sort_values("tick").itertuples(index=False):
+                t = int(pd.Timestamp(r.tick).value // 1000)
+                if last_tick is not None and t <= last_tick:
+                    continue
+                if r.breach:
+                    run_start = t if run_start is None else run_start
+                    lasted = (t - run_start) // 1_000_000
+                    cur = "firing" if lasted >= holds[rule] else "pending"
+                else:
+                    run_start, cur = None, "normal"
+                out.append((rule, r.tick, cur, last_state,
+                            None if run_start is None else pd.Timestamp(run_start * 1000)))
+                last_tick, last_state = t, cur
+        state.update((run_start, last_tick, last_state))
+        if out:
+            yield pd.DataFrame(out, columns=["rule", "tick", "state", "previous_state",
+                                             "breach_since"])
+
+    return step
+
+
+def _state_stream(spark: SparkSession, evaluations_path: str,
+                  holds: dict[str, dt.timedelta] | None, timeout: str) -> DataFrame:
+    from liftpulse.session import ship_package
+    holds = holds or {r: h for r, (h, _) in alerts.RULES.items()}
+    hold_s = {r: int(h.total_seconds()) for r, h in holds.items()}
+    ship_package(spark)
+    evals = (spark.readStream.schema("rule string, tick timestamp, value double, breach boolean")
+             .option("maxFilesPerTrigger", 1).parquet(evaluations_path))
+    return evals.groupBy("rule").applyInPandasWithState(
+        _rule_state_machine(hold_s), STATE_OUTPUT,
+        STATE_SCHEMA, "append", timeout)
+
+
+def alert_state_stream(spark: SparkSession, evaluations_path: str, base: str,
+                       holds: dict[str, dt.timedelta] | None = None) -> DataFrame:
+    """Rule states from the evaluations available now, with state kept per rule.
+
+    ``evaluations_path`` receives files of ``rule, tick, value, breach`` in
+    tick order; an ``applyInPandasWithState`` operator keyed by rule keeps
+    each rule's breaching run across micro-batches (checkpointed, so a
+    restart resumes it) and emits the state of every tick.
+    """
+    states = _state_stream(spark, evaluations_path, holds, "NoTimeout")
+    run_to_end(states, base, lambda b: {"states": b})
+    return read_slices(spark, base, "states", STATE_OUTPUT)
+
+
 def alert_stream(spark: SparkSession, root: str, base: str | None = None, start=RANGE_START,
                  end=RANGE_END, days: int = 28) -> DataFrame:
     """The four alert rules evaluated on 10-minute ticks over the live feeds.
@@ -177,7 +246,9 @@ def alert_stream(spark: SparkSession, root: str, base: str | None = None, start=
     The floor-event stream is reduced per micro-batch to 10-minute grid
     counts; controller events and availability come from their feed streams.
     Every tick of the range is evaluated from the summed grid, including
-    ticks where a feed was silent, so ``no_data`` fires on silence.
+    ticks where a feed was silent, so ``no_data`` fires on silence.  The
+    evaluations are fed day by day to the stateful rule stream
+    (:func:`alert_state_stream`), whose output carries the state changes.
     """
     base = base or work_path(spark, "alert_stream", unique=True)
     lo = start - dt.timedelta(days=days + 1)
@@ -191,5 +262,22 @@ def alert_stream(spark: SparkSession, root: str, base: str | None = None, start=
     errors = controller_stream(spark, root, "events", f"{base}/errors")
     avail = controller_stream(spark, root, "overview", f"{base}/overview")
     _, er, av = alerts.grid_inputs(errors.limit(0), errors, avail, lo, end)
-    evaluations = alerts.evaluate_grid(spark, ev, er, av, start, end, days=days)
-    return alerts.alert_states(evaluations)
+    evaluations = materialize(alerts.evaluate_grid(spark, ev, er, av, start, end, days=days))
+    day = start
+    while day <= end:
+        upto = min(day + dt.timedelta(days=1), end + dt.timedelta(seconds=1))
+        (evaluations.where((F.col("tick") >= F.lit(day)) & (F.col("tick") < F.lit(upto)))
+         .coalesce(1).write.mode("append").parquet(f"{base}/evaluations"))
+        day = upto
+    states = alert_state_stream(spark, f"{base}/evaluations", f"{base}/states")
+    return states.select("rule", "tick", "state")
+
+
+def alert_stream_notifications(spark: SparkSession, root: str, base: str | None = None
+                               ) -> DataFrame:
+    """State changes of the streamed rules (the rows a notifier sends)."""
+    base = base or work_path(spark, "alert_stream", unique=True)
+    alert_stream(spark, root, base)
+    states = read_slices(spark, f"{base}/states", "states", STATE_OUTPUT)
+    return states.where(F.col("previous_state").isNull()
+                        | (F.col("previous_state") != F.col("state")))
