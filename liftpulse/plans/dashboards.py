@@ -429,3 +429,43 @@ SELECT CASE WHEN t < 0 THEN '< 0°C' WHEN t < 10 THEN '0–10°C' WHEN t < 20 TH
                   // (2 * count(reversing_count))) / 100.0 END AS avg_reversals,
        count(*) AS row_count
 FROM j GROUP BY 1""", "")
+
+CURRENT_STATUS_SQL = _with(ingest.AVAILABILITY_CTE, """
+SELECT l.name AS elevator_name, round(a.availability_pct, 1) AS availability_pct,
+       a.operating_category, CASE WHEN a.online THEN 'Online' ELSE 'Offline' END AS status,
+       strftime((a.time AT TIME ZONE 'UTC') AT TIME ZONE 'Europe/Berlin', '%d.%m. %H:%M')
+         AS local_time,
+       a.time
+FROM avail a JOIN lifts l ON l.id = a.elevator_id
+WHERE (a.elevator_id, a.time) IN (SELECT elevator_id, max(time) FROM avail GROUP BY 1)""")
+
+DASHBOARD_KPI_BANDS_SQL = _with(
+    ingest.ERRORS_CTE + "," + ingest.DOORS_CTE + "," + ingest.AVAILABILITY_CTE + ",", f"""
+tiles AS (
+  SELECT 'errors_24h' AS kpi, CAST(count(*) FILTER (WHERE event_type = 'ERROR' AND time BETWEEN
+           TIMESTAMP '2026-04-29 12:00:00' AND TIMESTAMP '2026-04-30 12:00:00') AS DOUBLE) AS value,
+         5.0 AS s1, 20.0 AS s2 FROM errors
+  UNION ALL SELECT 'errors_range', CAST(count(*) FILTER (WHERE event_type = 'ERROR'
+           AND time {_RANGE}) AS DOUBLE), 20.0, 80.0 FROM errors
+  UNION ALL SELECT 'safety_events', CAST(count(*) FILTER (WHERE category = 'SAFETY_CIRCUIT'
+           AND time {_RANGE}) AS DOUBLE), 1.0, 5.0 FROM errors
+  UNION ALL SELECT 'reversals_today', CAST(coalesce(sum(reversing_count), 0) AS DOUBLE), 10.0,
+           30.0 FROM doors
+           WHERE time BETWEEN TIMESTAMP '2026-04-29 22:00:00' AND TIMESTAMP '2026-04-30 12:00:00'
+  UNION ALL SELECT 'photocell_today', CAST(coalesce(sum(photocell_activations), 0) AS DOUBLE),
+           50.0, 200.0 FROM doors
+           WHERE time BETWEEN TIMESTAMP '2026-04-29 22:00:00' AND TIMESTAMP '2026-04-30 12:00:00'
+  UNION ALL SELECT 'avg_opening_ms', round(avg(avg_opening_ms), 0), 3000.0, 5000.0 FROM doors
+           WHERE time {_RANGE}
+  UNION ALL SELECT 'avg_closing_ms', round(avg(avg_closing_ms), 0), 3000.0, 5000.0 FROM doors
+           WHERE time {_RANGE}),
+avail_tiles AS (
+  SELECT 'availability:' || l.name AS kpi, round(avg(a.availability_pct), 1) AS value
+  FROM avail a JOIN lifts l ON l.id = a.elevator_id WHERE a.time {_RANGE} GROUP BY l.name)
+SELECT kpi, value, CASE WHEN value IS NULL THEN NULL WHEN value < s1 THEN 'green'
+                        WHEN value < s2 THEN 'yellow' ELSE 'red' END AS band
+FROM tiles
+UNION ALL
+SELECT kpi, value, CASE WHEN value IS NULL THEN NULL WHEN value < 90 THEN 'red'
+                        WHEN value < 98 THEN 'yellow' ELSE 'green' END
+FROM avail_tiles""")

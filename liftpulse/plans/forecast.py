@@ -268,3 +268,17 @@ joined AS (
 SELECT * EXCLUDE (n) FROM joined
 WHERE n >= 21 AND lag_7 IS NOT NULL AND lag_14 IS NOT NULL AND rolling_7_mean IS NOT NULL
   AND rolling_7_std IS NOT NULL AND temperature_avg IS NOT NULL AND precipitation IS NOT NULL"""
+
+FUTURE_WEATHER_FILL_SQL = f"""WITH {_FEATURES_CTE},
+clim AS (SELECT dayofyear(time) AS day_of_year, avg(temperature_avg) AS temperature_avg,
+                avg(precipitation) AS precipitation FROM daily_weather GROUP BY 1),
+horizon AS (SELECT CAST(d AS DATE) AS ds
+            FROM range(DATE '2026-04-30', DATE '2026-05-14', INTERVAL 1 DAY) t(d)),
+missing AS (SELECT ds FROM horizon WHERE ds NOT IN (SELECT ds FROM features)
+            AND EXISTS (SELECT 1 FROM features) AND EXISTS (SELECT 1 FROM clim))
+SELECT ds, temperature_avg, precipitation, false AS filled FROM features
+UNION ALL
+SELECT m.ds, c.temperature_avg, c.precipitation, true AS filled
+FROM missing m JOIN clim c
+  ON c.day_of_year = CASE WHEN dayofyear(m.ds) IN (SELECT day_of_year FROM clim)
+                          THEN dayofyear(m.ds) ELSE (SELECT min(day_of_year) FROM clim) END"""
