@@ -58,30 +58,43 @@ def anomaly_alert_run(spark: SparkSession, root: str, now=NOW, days_back: int =
 
 
 def fleet_daily_health(spark: SparkSession, root: str) -> DataFrame:
-    """One row per lift and UTC day: trips, ERROR events, door reversals, availability."""
+    """One row per lift and UTC day: trips, ERROR events, door reversals, availability.
+
+    The four sources are reduced per (lift, day) into one union of partial
+    rows and combined by a single aggregation, so the day table costs one
+    shuffle instead of a chain of outer joins.
+    """
     from liftpulse.functions import join_dimension
     from liftpulse.operators.usage import lift_names
-    trips = usage.daily_counts(read_table(spark, root, "lift_events")).select(
-        "elevator_id", "day", F.col("trip_count").alias("trips"))
-    errs = (ingest.controller_event_ingest(spark, root)
-            .groupBy("elevator_id", F.to_date("time").alias("day"))
-            .agg(F.count_if(F.col("event_type") == "ERROR").alias("errors")))
-    doors = (ingest.door_stats_ingest(spark, root)
-             .groupBy("elevator_id", F.to_date("time").alias("day"))
-             .agg(F.sum("reversing_count").alias("reversals")))
-    avail = (ingest.availability_ingest(spark, root)
-             .groupBy("elevator_id", F.to_date("time").alias("day"))
-             .agg(F.round(F.avg("availability_pct"), 1).alias("avg_availability")))
-    keys = ["elevator_id", "day"]
-    joined = (trips.join(errs, keys, "full_outer").join(doors, keys, "full_outer")
-              .join(avail, keys, "full_outer"))
-    named = join_dimension(joined, lift_names(read_table(spark, root, "lifts")), "elevator_id")
-    return named.select(
-        "elevator_name", "day",
-        F.coalesce("trips", F.lit(0)).cast("long").alias("trips"),
-        F.coalesce("errors", F.lit(0)).cast("long").alias("errors"),
-        F.coalesce("reversals", F.lit(0)).cast("long").alias("reversals"),
-        "avg_availability")
+    day = F.to_date("time").alias("day")
+    zero = F.lit(0).cast("long")
+    none_d = F.lit(None).cast("double")
+    none_l = F.lit(None).cast("long")
+    parts = [
+        read_table(spark, root, "lift_events").select(
+            "elevator_id", day, F.lit(1).cast("long").alias("trips"), zero.alias("errors"),
+            none_l.alias("reversals"), none_d.alias("pct")),
+        ingest.controller_event_ingest(spark, root).select(
+            "elevator_id", day, zero.alias("trips"),
+            F.when(F.col("event_type") == "ERROR", 1).otherwise(0).cast("long").alias("errors"),
+            none_l.alias("reversals"), none_d.alias("pct")),
+        ingest.door_stats_ingest(spark, root).select(
+            "elevator_id", day, zero.alias("trips"), zero.alias("errors"),
+            F.col("reversing_count").cast("long").alias("reversals"), none_d.alias("pct")),
+        ingest.availability_ingest(spark, root).select(
+            "elevator_id", day, zero.alias("trips"), zero.alias("errors"),
+            none_l.alias("reversals"), F.col("availability_pct").alias("pct")),
+    ]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    per_day = rows.groupBy("elevator_id", "day").agg(
+        F.sum("trips").alias("trips"), F.sum("errors").alias("errors"),
+        F.coalesce(F.sum("reversals"), zero).alias("reversals"),
+        F.round(F.avg("pct"), 1).alias("avg_availability"))
+    named = join_dimension(per_day, lift_names(read_table(spark, root, "lifts")), "elevator_id")
+    return named.select("elevator_name", "day", "trips", "errors", "reversals",
+                        "avg_availability")
 
 
 # --- alert rules ---------------------------------------------------------------------------
