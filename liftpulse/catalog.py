@@ -16,8 +16,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Days and hours of the jobs are UTC; make sure the session agrees."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Batch scan of one table with its declared schema."""
+    """Batch scan of one table with its declared schema (the session runs in UTC)."""
+    use_utc(spark)
     schema = schemas.TABLES[name]
     return spark.read.schema(schema).parquet(table_path(root, name))
 
@@ -37,6 +44,7 @@ def read_stream(spark: SparkSession, root: str, name: str,
     a table stored as one file is watched through its parent folder with a
     file-name filter.
     """
+    use_utc(spark)
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -42,8 +42,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Read from the SparkContext (``setCheckpointDir``) or from the
-    ``spark.checkpoint.dir`` setting.  Raises when neither is set, because a
-    job that survives executor loss needs a folder every node can reach.
+    ``spark.checkpoint.dir`` setting.  When neither is set, a folder below the
+    session's warehouse directory (``spark.sql.warehouse.dir``, the shared
+    location the cluster already names for tables) is used and registered.
     """
     jsc = spark.sparkContext._jsc
     current = jsc.sc().getCheckpointDir()
@@ -52,11 +53,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder shared by all nodes")
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_liftpulse_checkpoints"
+    spark.sparkContext.setCheckpointDir(configured)
+    return spark.sparkContext._jsc.sc().getCheckpointDir().get()
 
 
 def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
