@@ -3,7 +3,9 @@
 Every job runs in a UTC session: days and hours are UTC unless an operator
 takes an explicit time zone.  Working tables (stream checkpoints, sinks of the
 streaming jobs, lineage cuts) live below the folder that the cluster names in
-``spark.checkpoint.dir``; the library never invents a machine-local folder.
+``spark.checkpoint.dir`` (or, when the cluster names none, below the
+session's warehouse directory); the library never picks a machine-local
+temporary folder.
 """
 
 from __future__ import annotations
