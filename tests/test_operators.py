@@ -260,3 +260,15 @@ def test_booster_beats_constant_and_round_trips():
         again = QuantileBooster.from_bytes(m.to_bytes()).predict(X[150:])
         assert np.allclose(again, p)
         assert np.allclose(QuantileBooster(q).fit(X[:150], y[:150]).predict(X[150:]), p)
+
+
+def test_notifications_are_the_state_changes(spark, sf_small):
+    from liftpulse.plans import analytics
+    states = analytics.alert_states(spark, sf_small).toPandas().sort_values(["rule", "tick"])
+    notes = analytics.alert_notifications(spark, sf_small).toPandas()
+    want = 0
+    for _, grp in states.groupby("rule"):
+        s = list(grp["state"])
+        want += 1 + sum(1 for a, b in zip(s, s[1:]) if a != b)
+    assert len(notes) == want
+    assert (notes["previous_state"].fillna("") != notes["state"]).all()
