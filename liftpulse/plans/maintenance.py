@@ -429,3 +429,37 @@ FROM cand c
 WHERE c.rk = 1 AND NOT EXISTS (SELECT 1 FROM stored s
                                WHERE s.time = c.time AND s.elevator_id = c.elevator_id)
 """
+
+POLL_ELEMENTS_CTE = """
+src AS (SELECT source, coalesce(name_path, 'name') AS np,
+               coalesce(floor_path, 'currentFloor') AS fp, fixed_name FROM poll_sources),
+pb AS (
+  SELECT source, received_at,
+         CASE WHEN json_type(body) = 'OBJECT' THEN '[' || body || ']' ELSE body END AS items
+  FROM floor_polls),
+pe AS (
+  SELECT source, received_at, unnest(json_extract(items, '$[*]')) AS item,
+         generate_subscripts(json_extract(items, '$[*]'), 1) AS pos
+  FROM pb),
+pf AS (
+  SELECT pe.source, pe.received_at, pe.pos,
+         coalesce(s.fixed_name, json_extract_string(pe.item, '$.' || coalesce(s.np, 'name')))
+           AS elevator_name,
+         json_type(pe.item, '$.' || coalesce(s.fp, 'currentFloor')) AS ft,
+         json_extract_string(pe.item, '$.' || coalesce(s.fp, 'currentFloor')) AS fv
+  FROM pe LEFT JOIN src s USING (source)
+  WHERE json_type(pe.item) = 'OBJECT'),
+accepted AS (
+  SELECT source, received_at AT TIME ZONE 'UTC' AS received_at, pos, elevator_name, floor
+  FROM (SELECT *, CASE
+          WHEN ft IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(fv AS BIGINT)
+          WHEN ft = 'DOUBLE' THEN CAST(trunc(TRY_CAST(fv AS DOUBLE)) AS BIGINT)
+          WHEN ft = 'BOOLEAN' THEN CASE WHEN fv = 'true' THEN 1 ELSE 0 END
+          WHEN ft = 'VARCHAR' AND regexp_matches(fv, '^\\s*[+-]?[0-9]+\\s*$')
+            THEN TRY_CAST(trim(fv) AS BIGINT) END AS floor
+        FROM pf)
+  WHERE elevator_name IS NOT NULL AND floor IS NOT NULL)"""
+
+DEAD_LETTER_BACKLOG_SQL = "WITH " + POLL_ELEMENTS_CTE + """
+SELECT count(*) AS open_entries FROM accepted
+WHERE elevator_name NOT IN (SELECT name FROM lifts)"""

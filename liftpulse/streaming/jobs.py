@@ -281,3 +281,32 @@ def alert_stream_notifications(spark: SparkSession, root: str, base: str | None
     states = read_slices(spark, f"{base}/states", "states", STATE_OUTPUT)
     return states.where(F.col("previous_state").isNull()
                         | (F.col("previous_state") != F.col("state")))
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------------------
+
+FLOOR_POLL_INGEST_SQL = "WITH " + maintenance.POLL_ELEMENTS_CTE + """,
+cand AS (
+  SELECT a.received_at AS time, l.id AS elevator_id, CAST(a.floor AS SMALLINT) AS floor,
+         'api' AS source, CAST(NULL AS BIGINT) AS sensor_id, '{}' AS attributes,
+         CAST(0 AS SMALLINT) AS quality_flag,
+         row_number() OVER (PARTITION BY a.received_at, l.id
+                            ORDER BY a.received_at, a.source, a.pos) AS rk
+  FROM accepted a JOIN lifts l ON l.name = a.elevator_name
+  WHERE a.floor BETWEEN 0 AND 100),
+stored AS (
+  SELECT time AT TIME ZONE 'UTC' AS time, elevator_id, floor, source, sensor_id, attributes,
+         quality_flag FROM lift_events)
+SELECT * FROM stored
+UNION ALL
+SELECT time, elevator_id, floor, source, sensor_id, attributes, quality_flag FROM cand c
+WHERE rk = 1 AND NOT EXISTS (SELECT 1 FROM stored s
+                             WHERE s.time = c.time AND s.elevator_id = c.elevator_id)"""
+
+LAST_KNOWN_FLOOR_SQL = "WITH " + maintenance.POLL_ELEMENTS_CTE + """
+SELECT source, elevator_name, CAST(floor AS SMALLINT) AS floor, received_at AS as_of
+FROM (SELECT a.*, row_number() OVER (PARTITION BY a.source, a.elevator_name
+                                     ORDER BY a.received_at DESC, a.pos DESC) AS rk
+      FROM accepted a WHERE a.elevator_name IN (SELECT name FROM lifts)
+        AND a.floor BETWEEN 0 AND 100)
+WHERE rk = 1"""

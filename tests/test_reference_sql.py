@@ -14,12 +14,14 @@ import pytest
 
 from tests.compare import assert_same_rows, duck_connection, duck_rows, spark_rows
 
-PLAN_MODULES = ["usage", "analytics", "maintenance", "dashboards", "ingest", "forecast"]
+PLAN_MODULES = ["liftpulse.plans." + m for m in
+                ("usage", "analytics", "maintenance", "dashboards", "ingest", "forecast")]
+PLAN_MODULES.append("liftpulse.streaming.jobs")
 
 
 def _cases():
     for mod_name in PLAN_MODULES:
-        mod = importlib.import_module(f"liftpulse.plans.{mod_name}")
+        mod = importlib.import_module(mod_name)
         for attr in sorted(dir(mod)):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 job = attr[:-4].lower()
@@ -38,7 +40,7 @@ def test_every_constant_names_a_job():
 @pytest.mark.parametrize("mod_name,job,sql", CASES)
 def test_job_matches_reference_sql(spark, mod_name, job, sql, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    fn = getattr(importlib.import_module(f"liftpulse.plans.{mod_name}"), job)
+    fn = getattr(importlib.import_module(mod_name), job)
     cols, got = spark_rows(fn(spark, root), digits=6)
     want = duck_rows(duck_connection(root), sql, cols, digits=6)
     assert_same_rows(got, want, f"{job}@{folder}")
