@@ -42,7 +42,7 @@ IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
 @lru_cache(maxsize=2)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(1 << bits, _BASE, dtype=U64), np.full(1 << bits, _BASE_INVERSE, dtype=U64)
     up[0] = down[0] = 1
     return np.cumprod(up), np.cumprod(down)
@@ -72,7 +72,7 @@ class Words:
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of byte ranges; equal ranges hash alike wherever they stand."""
-        up, down = _powers(max(21, len(self.data).bit_length()))
+        up, down = powers(max(21, len(self.data).bit_length()))
         sums = np.zeros(len(self.data) + 1, dtype=U64)
         np.cumsum(BYTE_CODES[self.data] * up[:len(self.data)], out=sums[1:])
         return mix((sums[ends] - sums[starts]) * down[starts])
