@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -63,14 +64,15 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "payload_digest": pa.array(digests, pa.string())})
 
 
-def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> None:
+def write_archives(pages: DataFrame, path: str, date: str | None = None) -> None:
     """Write ``pages (page_id, url, html)`` as gzip-compressed WARC files below ``path``.
 
     Of pages with equal payloads of ``LEAST_REVISIT_BYTES`` or more, the one
     with the largest ``page_id`` is stored; the others become ``revisit``
     records that refer to it.  ``page_id`` must be unique; an empty table
-    writes no record.
+    writes no record.  ``date`` (ISO 8601, UTC) defaults to now.
     """
+    date = date or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     sums = saved(chunk_digests(payload_chunks(pages)), "payload-digests")
     kept = (sums.where(F.col("payload_bytes") >= LEAST_REVISIT_BYTES).groupBy("payload_digest", "payload_bytes")
             .agg(F.max("page_id").alias("first")))
