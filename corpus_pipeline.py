@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from liftpulse.llm import decontamination, mixing, near_duplicates, quality, sharding
 from liftpulse.llm.queries import LANGUAGE_TARGETS, SHARDS, languages_of_labelled, table
-from liftpulse.llm.store import saved
+from liftpulse.llm.store import saved, split_by_ids
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    gone = saved(ids.select("doc_id").distinct(), "dropped-ids")
+    doubtful, kept = split_by_ids(docs, gone)
+    return kept.unionByName(doubtful.join(gone, "doc_id", "left_anti").select(*docs.columns))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -39,8 +41,10 @@ def mix_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     labelled = languages_of_labelled(docs, table(spark, root, "labels"))
     copies = (mixing.mix_to_targets(docs, labelled, LANGUAGE_TARGETS).where("copies > 1")
               .groupBy("doc_id").agg(F.max("copies").alias("_copies")))
+    copies = saved(copies, "copies")
+    doubtful, single = split_by_ids(docs, copies)
     again = F.explode(F.sequence(F.lit(1), F.coalesce("_copies", F.lit(1))))
-    return docs.join(copies, "doc_id", "left").withColumn("_copy", again).select(*docs.columns)
+    return single.unionByName(doubtful.join(copies, "doc_id", "left").withColumn("_copy", again).select(*docs.columns))
 
 
 def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

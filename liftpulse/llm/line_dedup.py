@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, Window as W
 
-from liftpulse.llm.store import saved, texts_of, with_workers
+from liftpulse.llm.store import saved, split_by_ids, texts_of, with_workers
 from liftpulse.llm.words import U64, Words, mix, powers, word_slices
 
 LINE_FEED = 10
@@ -48,9 +48,11 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFram
             .withColumn("run", F.sum("new").over(order)).groupBy("doc_id", "run")
             .agg(F.min("first").alias("first"), F.max("last").alias("last"))
             .groupBy("doc_id").agg(F.collect_list(F.sequence("first", "last")).alias("runs")))
+    runs = saved(runs, "repeated-runs")
     lines = F.split("text", "\n", -1)
     gone = F.flatten("runs")
-    marked = texts.join(runs, "doc_id", "left")
+    doubtful, whole = split_by_ids(texts, runs)
+    marked = doubtful.join(runs, "doc_id", "left").unionByName(whole, allowMissingColumns=True)
     left = F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join(F.transform(F.array_except(
         F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i)), "\n"))
     return marked.select("doc_id", left.alias("text"), F.size(lines).alias("n_lines"),

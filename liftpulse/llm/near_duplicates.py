@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from liftpulse.llm.graphs import connected_components
-from liftpulse.llm.store import saved, texts_of, with_workers
+from liftpulse.llm.store import saved, split_by_ids, texts_of, with_workers
 from liftpulse.llm.words import U64, mix, shingles, word_slices
 
 CELL_SHINGLES = 1 << 20
@@ -53,7 +53,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     sets = saved(prints.where("n_shingles > 0").groupBy(key).agg(
         F.min("doc_id").alias("rep"), F.first("blocks").alias("blocks")), "shingle-sets")
     near = _block_neighbours(sets)
-    areas = connected_components(near).withColumnsRenamed({"node": "doc_id", "component": "area"})
+    areas = saved(connected_components(near).withColumnsRenamed({"node": "doc_id", "component": "area"}), "areas")
     links = saved(_verified_links(docs, areas, words, percent), "verified-links")
     groups = connected_components(links)
     named = (sets.drop("blocks").join(groups, F.col("rep") == F.col("node"), "left")
@@ -160,7 +160,7 @@ def _verified_links(docs: DataFrame, areas: DataFrame, words: int, percent: int)
     one is cut into parts of which every two meet in a cell of their own.
     """
     sets = saved(
-        texts_of(docs).join(areas, "doc_id").mapInArrow(
+        split_by_ids(texts_of(docs), areas.select("doc_id"))[0].join(areas, "doc_id").mapInArrow(
             lambda batches: _packed_sets(batches, words),
             "doc_id long, area long, n long, shingles binary"), "area-sets")
     sizes = sets.groupBy("area").agg(F.sum("n").alias("total"))
