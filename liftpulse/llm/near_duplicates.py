@@ -17,11 +17,11 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
-from math import exp, sqrt
+from math import exp, log, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from liftpulse.llm.graphs import connected_components
 from liftpulse.llm.store import saved, split_by_ids, texts_of, with_workers
@@ -30,6 +30,7 @@ from liftpulse.llm.words import U64, mix, shingles, word_slices
 CELL_SHINGLES = 1 << 20
 GROUPS = 64
 LEAF = 32
+BAND_RATIO = 1.4
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -156,23 +157,30 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _verified_links(docs: DataFrame, areas: DataFrame, words: int, percent: int) -> DataFrame:
     """``(a, b)``: links that join all documents that are linked within an area.
 
-    Areas are dealt to cells of bounded size: small ones share a cell, a large
+    Linked sets have similar sizes, so an area falls into overlapping size
+    bands, dealt to cells of bounded size: small bands share a cell, a large
     one is cut into parts of which every two meet in a cell of their own.
     """
-    sets = saved(
-        split_by_ids(texts_of(docs), areas.select("doc_id"))[0].join(areas, "doc_id").mapInArrow(
-            lambda batches: _packed_sets(batches, words),
-            "doc_id long, area long, n long, shingles binary"), "area-sets")
-    sizes = sets.groupBy("area").agg(F.sum("n").alias("total"))
-    shared = sets.agg(F.sum("n")).first()[0] or 0
-    parts = F.ceil(F.col("total") / CELL_SHINGLES).cast("int")
-    dealt = (sets.join(sizes.select("area", parts.alias("parts")), "area")
-             .withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .withColumn("cell", F.when(F.col("parts") == 1, F.pmod(
-                 F.xxhash64("area"), F.lit(1 + shared // CELL_SHINGLES)).cast("string")).otherwise(
-                 F.concat_ws("-", "area", F.least("part", "other"), F.greatest("part", "other")))))
-    return (dealt.select("cell", "doc_id", "area", "part", "shingles").groupBy("cell")
+    near, _ = split_by_ids(texts_of(docs), areas.select("doc_id"))
+    sets = saved(near.join(areas, "doc_id").mapInArrow(
+        lambda batches: _packed_sets(batches, words),
+        "doc_id long, area long, n long, shingles binary"), "area-sets")
+
+    def band(size: Column) -> Column:
+        return F.floor(F.log(size) / log(BAND_RATIO)).cast("int")
+
+    bands = F.explode(F.sequence(band(F.col("n")), band(F.col("n") * (100 / percent + 1e-9))))
+    large = saved(sets.select("area", "n", bands.alias("band")).groupBy("area", "band").agg(F.sum("n").alias("total"))
+                  .where(F.col("total") > CELL_SHINGLES)
+                  .select("area", "band", F.ceil(F.col("total") / CELL_SHINGLES).cast("int").alias("parts")), "large-areas")
+    held = sets.agg(F.sum("n")).first()[0] or 0
+    shared = F.pmod(F.xxhash64("area", "band"), F.lit(1 + 2 * held // CELL_SHINGLES)).cast("string")
+    dealt = (sets.withColumn("band", bands).join(large, ["area", "band"], "left")
+             .withColumn("part", F.coalesce(F.pmod(F.xxhash64("doc_id"), "parts"), F.lit(0)).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)))
+             .withColumn("cell", F.when(F.col("parts").isNull(), shared).otherwise(F.concat_ws(
+                 "-", "area", "band", F.least("part", "other"), F.greatest("part", "other")))))
+    return (dealt.select("cell", "doc_id", "area", "band", "part", "shingles").groupBy("cell")
             .applyInArrow(lambda table: _compare_cell(table, percent), "a long, b long"))
 
 
@@ -187,10 +195,11 @@ def _packed_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.R
 
 
 def _compare_cell(table: pa.Table, percent: int) -> pa.Table:
-    ids, areas, parts = (table.column(c).to_numpy() for c in ("doc_id", "area", "part"))
+    ids, areas, bands, parts = (table.column(c).to_numpy() for c in ("doc_id", "area", "band", "part"))
     sets = [np.frombuffer(x.as_buffer(), dtype=U64) for x in table.column("shingles")]
-    order = np.lexsort((ids, areas))
-    cuts = np.flatnonzero(np.diff(areas[order], prepend=areas[order[0]] - 1))
+    order = np.lexsort((ids, bands, areas))
+    new = (np.diff(areas[order]) != 0) | (np.diff(bands[order]) != 0)
+    cuts = np.append(0, np.flatnonzero(new) + 1)
     found: list[tuple[int, int]] = []
     for own in np.split(order, cuts[1:]):
         found += _linked(ids[own], parts[own], [sets[i] for i in own], percent)
