@@ -5,10 +5,12 @@
 2. Each set is cut into more hash blocks than a linked partner can differ in.
    Linked sets therefore agree in at least one whole block (pigeonhole), and
    one shuffle on block hashes brings them together without listing pairs.
-3. Inside a neighbourhood the shingles are hashed into groups and the group
-   counts are indexed as points under bounding boxes.  The sum of coordinate
-   minima bounds the overlap, of a point with a box and of two points; pairs
-   that survive are compared exactly, unless already joined through others.
+3. Shingles are hashed into groups, and the group counts are indexed as points
+   under bounding boxes.  The sum of coordinate minima bounds the overlap, of a
+   point with a box and of two points.  Neighbourhoods fall apart into areas
+   whose members are joined by pairs that pass this bound.
+4. Only within these areas are the sets themselves compared, pair by pair,
+   unless both are already joined through others.
 
 No link is lost: the result equals that of comparing all pairs.
 """
@@ -28,7 +30,8 @@ from liftpulse.llm.store import saved, split_by_ids, texts_of, with_workers
 from liftpulse.llm.words import U64, mix, shingles, word_slices
 
 CELL_SHINGLES = 1 << 20
-GROUPS = 64
+GROUPS = 256
+CELL_POINTS = 1 << 13
 LEAF = 32
 BAND_RATIO = 1.4
 
@@ -48,18 +51,23 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     prints = saved(
         texts_of(docs).where("doc_id is not null").mapInArrow(
             lambda batches: _fingerprints(batches, words, percent, schemes),
-            "doc_id long, n_shingles long, sum_a long, sum_b long, blocks array<long>"),
+            "doc_id long, n_shingles long, sum_a long, sum_b long, counts binary, blocks array<long>"),
         "shingle-blocks")
     key = ["n_shingles", "sum_a", "sum_b"]
     sets = saved(prints.where("n_shingles > 0").groupBy(key).agg(
-        F.min("doc_id").alias("rep"), F.first("blocks").alias("blocks")), "shingle-sets")
+        F.min("doc_id").alias("rep"), F.first("counts").alias("counts"), F.first("blocks").alias("blocks")), "shingle-sets")
     near = _block_neighbours(sets)
-    areas = saved(connected_components(near).withColumnsRenamed({"node": "doc_id", "component": "area"}), "areas")
-    links = saved(_verified_links(docs, areas, words, percent), "verified-links")
+    points = sets.select(F.col("rep").alias("doc_id"), F.col("n_shingles").alias("n"), F.col("counts").alias("data"))
+    bounded = _links(points.join(_areas(near), "doc_id"), F.lit(1), CELL_POINTS, percent, exact=False)
+    members = saved(_areas(bounded), "areas")
+    texts, _ = split_by_ids(texts_of(docs), members.select("doc_id"))
+    packed = saved(texts.join(members, "doc_id").mapInArrow(
+        lambda batches: _packed_sets(batches, words), "doc_id long, area long, n long, data binary"), "area-sets")
+    links = saved(_links(packed, F.col("n"), CELL_SHINGLES, percent, exact=True), "verified-links")
     groups = connected_components(links)
-    named = (sets.drop("blocks").join(groups, F.col("rep") == F.col("node"), "left")
+    named = (sets.drop("blocks", "counts").join(groups, F.col("rep") == F.col("node"), "left")
              .select(*key, F.coalesce("component", "rep").alias("component_id")))
-    return (prints.drop("blocks").join(named, key, "left")
+    return (prints.drop("blocks", "counts").join(named, key, "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
@@ -123,6 +131,7 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], words: int, percent: int,
                 "doc_id": ids.slice(first, last - first),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "sum_a": pa.array(sums[:, 0]), "sum_b": pa.array(sums[:, 1]),
+                "counts": pa.array([_group_counts(s).tobytes() for s in sets], pa.binary()),
                 "blocks": pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                                    pa.array(np.concatenate(blocks).view(np.int64))),
             })
@@ -154,34 +163,40 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
 
 
-def _verified_links(docs: DataFrame, areas: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(a, b)``: links that join all documents that are linked within an area.
+def _areas(edges: DataFrame) -> DataFrame:
+    return connected_components(edges).withColumnsRenamed({"node": "doc_id", "component": "area"})
 
-    Linked sets have similar sizes, so an area falls into overlapping size
-    bands, dealt to cells of bounded size: small bands share a cell, a large
-    one is cut into parts of which every two meet in a cell of their own.
-    """
-    near, _ = split_by_ids(texts_of(docs), areas.select("doc_id"))
-    sets = saved(near.join(areas, "doc_id").mapInArrow(
-        lambda batches: _packed_sets(batches, words),
-        "doc_id long, area long, n long, shingles binary"), "area-sets")
 
+def _links(members: DataFrame, weight: Column, capacity: int, percent: int, exact: bool) -> DataFrame:
+    """``(a, b)``: pairs that join all members of an area that (may) be linked.
+
+    ``members`` has ``(doc_id, area, n, data)``.  Linked sets have similar
+    sizes, so an area falls into overlapping size bands, dealt to cells of
+    bounded weight: small bands share a cell, a large one is cut into parts of
+    which every two meet in a cell of their own.
+    """
     def band(size: Column) -> Column:
         return F.floor(F.log(size) / log(BAND_RATIO)).cast("int")
 
     bands = F.explode(F.sequence(band(F.col("n")), band(F.col("n") * (100 / percent + 1e-9))))
-    large = saved(sets.select("area", "n", bands.alias("band")).groupBy("area", "band").agg(F.sum("n").alias("total"))
-                  .where(F.col("total") > CELL_SHINGLES)
-                  .select("area", "band", F.ceil(F.col("total") / CELL_SHINGLES).cast("int").alias("parts")), "large-areas")
-    held = sets.agg(F.sum("n")).first()[0] or 0
-    shared = F.pmod(F.xxhash64("area", "band"), F.lit(1 + 2 * held // CELL_SHINGLES)).cast("string")
-    dealt = (sets.withColumn("band", bands).join(large, ["area", "band"], "left")
+    weighed = members.withColumn("weight", weight.cast("long"))
+    totals = saved(weighed.select("area", "weight", bands.alias("band")).groupBy("area", "band")
+                   .agg(F.sum("weight").alias("total")), "band-weights")
+    held = totals.agg(F.sum("total")).first()[0] or 0
+    large = saved(totals.where(F.col("total") > capacity)
+                  .select("area", "band", F.ceil(F.col("total") / capacity).cast("int").alias("parts")), "large-bands")
+    shared = F.pmod(F.xxhash64("area", "band"), F.lit(1 + held // capacity)).cast("string")
+    dealt = (members.withColumn("band", bands).join(large, ["area", "band"], "left")
              .withColumn("part", F.coalesce(F.pmod(F.xxhash64("doc_id"), "parts"), F.lit(0)).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)))
              .withColumn("cell", F.when(F.col("parts").isNull(), shared).otherwise(F.concat_ws(
                  "-", "area", "band", F.least("part", "other"), F.greatest("part", "other")))))
-    return (dealt.select("cell", "doc_id", "area", "band", "part", "shingles").groupBy("cell")
-            .applyInArrow(lambda table: _compare_cell(table, percent), "a long, b long"))
+    return (dealt.select("cell", "doc_id", "area", "band", "part", "n", "data").groupBy("cell")
+            .applyInArrow(lambda table: _compare_cell(table, percent, exact), "a long, b long"))
+
+
+def _group_counts(own: np.ndarray) -> np.ndarray:
+    return np.bincount((own >> U64(56)).astype(np.int64), minlength=GROUPS).astype(np.uint16 if len(own) < 1 << 16 else np.uint32)
 
 
 def _packed_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -191,33 +206,38 @@ def _packed_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.R
             rows = batch.slice(first, last - first)
             yield pa.record_batch({"doc_id": rows.column("doc_id"), "area": rows.column("area"),
                                    "n": pa.array([len(s) for s in sets], pa.int64()),
-                                   "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
-
-
-def _compare_cell(table: pa.Table, percent: int) -> pa.Table:
-    ids, areas, bands, parts = (table.column(c).to_numpy() for c in ("doc_id", "area", "band", "part"))
-    sets = [np.frombuffer(x.as_buffer(), dtype=U64) for x in table.column("shingles")]
-    order = np.lexsort((ids, bands, areas))
+                                   "data": pa.array([s.tobytes() for s in sets], pa.binary())})
+
+
+def _compare_cell(table: pa.Table, percent: int, exact: bool) -> pa.Table:
+    ids, areas, bands, parts, sizes = (table.column(c).to_numpy() for c in ("doc_id", "area", "band", "part", "n"))
+    data = [x.as_buffer() for x in table.column("data")]
+    if exact:
+        sets = [np.frombuffer(x, dtype=U64) for x in data]
+        counts = [_group_counts(s) for s in sets]
+    else:
+        sets, counts = None, [np.frombuffer(x, dtype=f"u{x.size // GROUPS}") for x in data]
+    order = np.lexsort((ids, sizes, bands, areas))
     new = (np.diff(areas[order]) != 0) | (np.diff(bands[order]) != 0)
-    cuts = np.append(0, np.flatnonzero(new) + 1)
     found: list[tuple[int, int]] = []
-    for own in np.split(order, cuts[1:]):
-        found += _linked(ids[own], parts[own], [sets[i] for i in own], percent)
+    for own in np.split(order, np.flatnonzero(new) + 1):
+        if len(own) > 1:
+            found += _linked(ids[own], parts[own], sizes[own], np.stack([counts[i] for i in own]),
+                             sets and [sets[i] for i in own], percent)
     pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def _linked(ids: np.ndarray, parts: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that span the components among ``sets``; of two parts, links across them."""
+def _linked(ids: np.ndarray, parts: np.ndarray, sizes: np.ndarray, counts: np.ndarray,
+            sets: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
+    """Pairs that span the components among points sorted by size; of two parts, pairs across them.
+
+    Without ``sets`` every pair that passes the bound counts as linked.
+    """
     across = len(np.unique(parts)) > 1
-    sizes = np.array([len(s) for s in sets])
-    counts = np.stack([np.bincount((s >> U64(58)).astype(np.int64), minlength=GROUPS) for s in sets])
-    order = np.lexsort((*counts.T[:4], sizes))
-    ids, parts, sizes, sets = ids[order], parts[order], sizes[order], [sets[i] for i in order]
-    counts = counts[order].astype(np.int32)
-    boxes = np.maximum.reduceat(counts, np.arange(0, len(sets), LEAF))
-    joined, found = np.arange(len(sets)), []
-    for i in range(len(sets) - 1):
+    boxes = np.maximum.reduceat(counts, np.arange(0, len(ids), LEAF))
+    joined, found = np.arange(len(ids)), []
+    for i in range(len(ids) - 1):
         end = int(np.searchsorted(sizes, sizes[i] * 100 // percent, side="right"))
         need = (percent * (sizes[i] + sizes[i:end]) + 99 + percent) // (100 + percent)
         leaves = np.arange((i + 1) // LEAF, (end - 1) // LEAF + 1)
@@ -227,7 +247,7 @@ def _linked(ids: np.ndarray, parts: np.ndarray, sets: list[np.ndarray], percent:
         near = near[(joined[near] != joined[i]) & ((parts[near] != parts[i]) | (not across))]
         bound = np.minimum(counts[i], counts[near]).sum(axis=1)
         for j in near[bound >= need[near - i]]:
-            if joined[j] != joined[i] and _overlap(sets[i], sets[j]) >= need[j - i]:
+            if joined[j] != joined[i] and (sets is None or _overlap(sets[i], sets[j]) >= need[j - i]):
                 joined[joined == joined[j]] = joined[i]
                 found.append((int(ids[i]), int(ids[j])))
     return found
