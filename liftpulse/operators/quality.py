@@ -33,8 +33,8 @@ def csv_sensor_of_lift(sensors: DataFrame) -> DataFrame:
 
 # --- constraints ------------------------------------------------------------------
 
-def constraint_violations(events: DataFrame, lifts: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Stored rows with each rule they break: ``time, elevator_id, rule``.
+def _checked(events: DataFrame, lifts: DataFrame, sensors: DataFrame) -> DataFrame:
+    """``events`` with ``broken``, the names of the rules that each row breaks.
 
     A rule whose column is NULL passes, except ``required``.  Reference checks
     are left joins against the id columns of the dimension tables.
@@ -56,16 +56,20 @@ def constraint_violations(events: DataFrame, lifts: DataFrame, sensors: DataFram
         ("sensor_ref", F.col("sensor_id").isNotNull() & F.col("_sensor_ok").isNull()),
     ]
     broken = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
-    return (rows.select("time", "elevator_id", F.explode(broken).alias("rule")))
+    return rows.select(*events.columns, broken.alias("broken"))
+
+
+def constraint_violations(events: DataFrame, lifts: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Stored rows with each rule they break: ``time, elevator_id, rule``."""
+    return _checked(events, lifts, sensors).select("time", "elevator_id", F.explode("broken").alias("rule"))
 
 
 def split_valid(events: DataFrame, lifts: DataFrame, sensors: DataFrame
                 ) -> tuple[DataFrame, DataFrame]:
     """(valid rows, violations): valid rows break no rule."""
-    violations = constraint_violations(events, lifts, sensors)
-    bad_keys = violations.select("time", "elevator_id").distinct()
-    valid = events.join(bad_keys, ["time", "elevator_id"], "left_anti")
-    return valid, violations
+    checked = _checked(events, lifts, sensors)
+    return (checked.where(F.size("broken") == 0).drop("broken"),
+            checked.select("time", "elevator_id", F.explode("broken").alias("rule")))
 
 
 # --- dead letters -------------------------------------------------------------------
@@ -130,14 +134,13 @@ def backfill_sensor_ids(events: DataFrame, sensors: DataFrame) -> DataFrame:
                          if c == "sensor_id" else F.col(c) for c in events.columns])
 
 
-def fresh_ids(keys: Sequence[str], existing: DataFrame, id_col: str = "id") -> F.Column:
-    """Deterministic new ids above every stored id, spread by a hash of ``keys``.
+def fresh_ids(number: F.Column, existing: DataFrame, id_col: str = "id") -> F.Column:
+    """New ids above every stored id: the stored maximum plus ``number``.
 
-    The one scalar read is the stored maximum; new ids are that plus a 40-bit
-    hash, so a recomputed task gives the same ids.
+    ``number`` is positive and unique among the new rows, and so are the ids.
     """
     top = existing.agg(F.max(id_col).alias("m")).first()["m"] or 0
-    return F.lit(int(top) + 1) + F.pmod(F.xxhash64(*keys), F.lit(1 << 40))
+    return F.lit(int(top)) + number
 
 
 def register_sensors(lifts: DataFrame, sensors: DataFrame, now) -> DataFrame:
@@ -151,7 +154,7 @@ def register_sensors(lifts: DataFrame, sensors: DataFrame, now) -> DataFrame:
     meta = F.to_json(F.struct(F.concat(F.col("lift_name"), F.lit(".csv")).alias("filename"),
                               F.lit("semicolon-separated").alias("format")))
     new_rows = missing.select(
-        fresh_ids(["elevator_id", "name"], sensors).alias("id"),
+        fresh_ids(F.col("elevator_id"), sensors).alias("id"),
         "elevator_id", F.lit("csv_import").alias("type"), "name",
         F.lit(None).cast("string").alias("endpoint"), meta.alias("meta"),
         F.lit(True).alias("active"), ts(now).alias("registered_at"))
@@ -177,7 +180,7 @@ def repair_assets(lifts: DataFrame, seed: DataFrame) -> DataFrame:
     kept = lifts.where(~F.col("name").contains("?"))
     missing = seed.join(kept.select("name"), "name", "left_anti")
     fresh = missing.select(
-        fresh_ids(["name"], lifts).alias("id"),
+        fresh_ids(F.row_number().over(Window.orderBy("name")).cast("long"), lifts).alias("id"),
         "name", "location", F.col("max_floor").cast("int"), "meta")
     return kept.unionByName(fresh.select(*kept.columns))
 

@@ -64,11 +64,12 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     if time_col is not None:
         from liftpulse.session import materialize
         fresh = materialize(fresh)
-        span = fresh.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi")).first()
+        micros = F.unix_micros(time_col)  # whole numbers: Python's local zone repeats an hour each autumn
+        span = fresh.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
         if span["lo"] is None:
             return fresh
-        stored_keys = stored_keys.where(F.col(time_col).between(F.lit(span["lo"]),
-                                                                F.lit(span["hi"])))
+        stored_keys = stored_keys.where(F.col(time_col).between(
+            F.timestamp_micros(F.lit(span["lo"])), F.timestamp_micros(F.lit(span["hi"]))))
     return fresh.join(stored_keys, list(keys), "left_anti")
 
 

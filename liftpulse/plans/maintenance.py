@@ -73,9 +73,10 @@ def import_report(spark: SparkSession, root: str) -> DataFrame:
     lines = read_table(spark, root, "floor_csv_lines")
     lifts = read_table(spark, root, "lifts")
     parsed = floor_files.parse_lines(lines)
-    per_line = (parsed.groupBy("file_path", "lift_name")
-                .agg(F.count(F.lit(1)).alias("data_lines"),
-                     F.count_if(F.col("status") == "bad").alias("discarded")))
+    files = (lines.groupBy("file_path").agg(F.count_if(F.col("line_no") != 1).alias("data_lines"))
+             .withColumn("lift_name", floor_files.lift_name_of(F.col("file_path"))))
+    bad = parsed.groupBy("file_path").agg(F.count_if(F.col("status") == "bad").alias("discarded"))
+    per_line = files.join(bad, "file_path", "left").fillna(0, "discarded")
     cleaned = floor_files.clean_lines(parsed)
     cleaned = join_dimension(cleaned, _lift_dim(lifts).select("lift_name", "max_floor"),
                              "lift_name", "left")

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,7 +135,9 @@ def append_alert_log(spark: SparkSession, alerts: DataFrame, path: str) -> DataF
     """Append alert rows keyed by (lift, day); a rerun adds nothing. Returns the added rows."""
     try:
         existing = spark.read.parquet(path).select(*alerts.columns)
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         existing = alerts.limit(0)
     added = append_alerts(existing.limit(0), alerts).join(
         existing.select("elevator", "check_day"), ["elevator", "check_day"], "left_anti")

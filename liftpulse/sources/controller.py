@@ -91,9 +91,9 @@ TIME_SCHEMA = T.ArrayType(T.StructType([
 
 
 def iso_time(text) -> F.Column:
-    """An ISO-8601 text to a UTC timestamp; empty or unparseable gives NULL."""
+    """An ISO-8601 text to a UTC timestamp; one without a date or unparseable gives NULL."""
     t = F.trim(text)
-    return F.when(t == "", F.lit(None)).otherwise(F.try_to_timestamp(t))
+    return F.when(t.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.try_to_timestamp(t))
 
 
 def known_feed(payloads: DataFrame, lifts: DataFrame, feed: str) -> DataFrame:
@@ -104,11 +104,17 @@ def known_feed(payloads: DataFrame, lifts: DataFrame, feed: str) -> DataFrame:
 
 
 def _exploded(rows: DataFrame, schema: T.DataType) -> DataFrame:
-    """One row per list element, with its position in the body."""
+    """One row per list element, with its position in the body.
+
+    A list with a stray element doesn't parse as a whole; its objects are then
+    read one by one.
+    """
+    single = F.transform(F.from_json("body", "array<variant>"), lambda v: F.when(
+        F.schema_of_variant(v).startswith("OBJECT"), F.from_json(v.cast("string"), schema.elementType)))
     parsed = rows.select("elevator_id", "received_at",
-                         F.from_json("body", schema).alias("items"))
+                         F.coalesce(F.from_json("body", schema), single).alias("items"))
     return parsed.select("elevator_id", "received_at",
-                         F.posexplode("items").alias("pos", "item"))
+                         F.posexplode("items").alias("pos", "item")).where("item is not null")
 
 
 # --- overview -> availability snapshots --------------------------------------
@@ -116,7 +122,7 @@ def _exploded(rows: DataFrame, schema: T.DataType) -> DataFrame:
 def flatten_availability(payloads: DataFrame, lifts: DataFrame) -> DataFrame:
     """One availability snapshot per overview payload whose body is an object."""
     rows = known_feed(payloads, lifts, "overview")
-    rows = rows.where(F.ltrim("body").startswith("{"))
+    rows = rows.where(F.schema_of_variant(F.try_parse_json("body")).startswith("OBJECT"))
     o = F.from_json("body", OVERVIEW_SCHEMA)
     return rows.select(
         F.col("received_at").alias("time"), "elevator_id",

@@ -25,7 +25,7 @@ DEFAULT_FLOOR_PATH = "currentFloor"
 
 def poll_elements(polls: DataFrame, sources: DataFrame) -> DataFrame:
     """Every accepted element: ``source, received_at, pos, elevator_name, floor``."""
-    body = F.trim(F.col("body"))
+    body = F.btrim(F.col("body"), F.lit(" \t\r\n"))
     as_list = F.when(body.startswith("{"), F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
     cfg = sources.select("source", "name_path", "floor_path", "fixed_name")
     rows = join_dimension(polls.select("source", "received_at", as_list.alias("items")), cfg,
@@ -37,7 +37,9 @@ def poll_elements(polls: DataFrame, sources: DataFrame) -> DataFrame:
         F.posexplode(F.from_json("items", "array<variant>")).alias("pos", "v"))
     objects = items.where(F.schema_of_variant("v").startswith("OBJECT"))
     name = F.coalesce(F.col("fixed_name"), F.expr("try_variant_get(v, np, 'string')"))
-    floor = F.expr("try_variant_get(v, fp, 'bigint')")
+    is_flag = F.expr("try_variant_get(v, fp, 'variant')").isNotNull() & (
+        F.expr("schema_of_variant(try_variant_get(v, fp, 'variant'))") == "BOOLEAN")
+    floor = F.when(~is_flag, F.expr("try_variant_get(v, fp, 'bigint')"))
     out = objects.select("source", "received_at", "pos", name.alias("elevator_name"),
                          floor.alias("floor"))
     return out.where(F.col("elevator_name").isNotNull() & F.col("floor").isNotNull())

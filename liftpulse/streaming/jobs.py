@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +44,9 @@ def read_slices(spark: SparkSession, base: str, name: str, schema) -> DataFrame:
     path = f"{base}/{name}"
     try:
         df = spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     names = schema.fieldNames() if hasattr(schema, "fieldNames") else [
         f.strip().split(" ")[0] for f in schema.split(",")]
@@ -171,16 +175,18 @@ def controller_stream(spark: SparkSession, root: str, feed: str, base: str | Non
 # --- alerts ---------------------------------------------------------------------------------------
 
 STATE_OUTPUT = ("rule string, tick timestamp, state string, previous_state string, "
-                "breach_since timestamp")
-STATE_SCHEMA = "run_start long, last_tick long, last_state string"
+                "breach_since timestamp, run long")
+STATE_SCHEMA = "run long, run_start long, last_tick long, last_state string"
 
 
 def _rule_state_machine(holds: dict[str, int]):
     """The per-rule state function of :func:`alert_state_stream`.
 
-    State per rule: the start of the current breaching run, the last tick
-    seen and the last state.  Ticks arrive in order; each yields its state
-    and the previous one, so notifications are the rows where they differ.
+    State per rule: the evaluation run, the start of the current breaching
+    run, the last tick seen and the last state.  Each yields its state and the
+    previous one, so notifications are the rows where they differ.  A later
+    evaluation run starts the rule afresh, since late input may have changed
+    any tick.
     Silence on the telemetry feeds needs no timer here: every tick is
     evaluated from the grid, so a silent feed arrives as a breaching tick.
     """
@@ -188,26 +194,27 @@ def _rule_state_machine(holds: dict[str, int]):
 
     def step(key, batches, state):
         rule = key[0]
-        run_start, last_tick, last_state = (state.get if state.exists else (None, None, None))
+        run, run_start, last_tick, last_state = (state.get if state.exists else (None, None, None, None))
         out = []
-        for pdf in batches:
-            for r in pdf.sort_values("tick").itertuples(index=False):
-                t = int(pd.Timestamp(r.tick).value // 1000)
-                if last_tick is not None and t <= last_tick:
-                    continue
-                if r.breach:
-                    run_start = t if run_start is None else run_start
-                    lasted = (t - run_start) // 1_000_000
-                    cur = "firing" if lasted >= holds[rule] else "pending"
-                else:
-                    run_start, cur = None, "normal"
-                out.append((rule, r.tick, cur, last_state,
-                            None if run_start is None else pd.Timestamp(run_start * 1000)))
-                last_tick, last_state = t, cur
-        state.update((run_start, last_tick, last_state))
+        for r in pd.concat(list(batches)).sort_values(["run", "tick"]).itertuples(index=False):
+            t = int(pd.Timestamp(r.tick).value // 1000)
+            if run is None or r.run > run:
+                run, run_start, last_tick, last_state = int(r.run), None, None, None
+            elif r.run < run or (last_tick is not None and t <= last_tick):
+                continue
+            if r.breach:
+                run_start = t if run_start is None else run_start
+                lasted = (t - run_start) // 1_000_000
+                cur = "firing" if lasted >= holds[rule] else "pending"
+            else:
+                run_start, cur = None, "normal"
+            out.append((rule, r.tick, cur, last_state,
+                        None if run_start is None else pd.Timestamp(run_start * 1000), run))
+            last_tick, last_state = t, cur
+        state.update((run, run_start, last_tick, last_state))
         if out:
             yield pd.DataFrame(out, columns=["rule", "tick", "state", "previous_state",
-                                             "breach_since"])
+                                             "breach_since", "run"])
 
     return step
 
@@ -218,7 +225,7 @@ def _state_stream(spark: SparkSession, evaluations_path: str,
     holds = holds or {r: h for r, (h, _) in alerts.RULES.items()}
     hold_s = {r: int(h.total_seconds()) for r, h in holds.items()}
     ship_package(spark)
-    evals = (spark.readStream.schema("rule string, tick timestamp, value double, breach boolean")
+    evals = (spark.readStream.schema("rule string, tick timestamp, value double, breach boolean, run long")
              .option("maxFilesPerTrigger", 1).parquet(evaluations_path))
     return evals.groupBy("rule").applyInPandasWithState(
         _rule_state_machine(hold_s), STATE_OUTPUT,
@@ -229,14 +236,21 @@ def alert_state_stream(spark: SparkSession, evaluations_path: str, base: str,
                        holds: dict[str, dt.timedelta] | None = None) -> DataFrame:
     """Rule states from the evaluations available now, with state kept per rule.
 
-    ``evaluations_path`` receives files of ``rule, tick, value, breach`` in
-    tick order; an ``applyInPandasWithState`` operator keyed by rule keeps
+    ``evaluations_path`` receives one file of ``rule, tick, value, breach, run``
+    for each evaluation run; an ``applyInPandasWithState`` operator keyed by rule keeps
     each rule's breaching run across micro-batches (checkpointed, so a
     restart resumes it) and emits the state of every tick.
     """
     states = _state_stream(spark, evaluations_path, holds, "NoTimeout")
     run_to_end(states, base, lambda b: {"states": b})
-    return read_slices(spark, base, "states", STATE_OUTPUT)
+    return _newest_run(read_slices(spark, base, "states", STATE_OUTPUT))
+
+
+def _newest_run(states: DataFrame) -> DataFrame:
+    """The state of each tick as its latest evaluation gave it."""
+    value = F.struct("run", "state", "previous_state", "breach_since")
+    return (states.groupBy("rule", "tick").agg(F.max_by(value, "run").alias("s"))
+            .select("rule", "tick", "s.state", "s.previous_state", "s.breach_since"))
 
 
 def alert_stream(spark: SparkSession, root: str, base: str | None = None, start=RANGE_START,
@@ -247,7 +261,7 @@ def alert_stream(spark: SparkSession, root: str, base: str | None = None, start=
     counts; controller events and availability come from their feed streams.
     Every tick of the range is evaluated from the summed grid, including
     ticks where a feed was silent, so ``no_data`` fires on silence.  The
-    evaluations are fed day by day to the stateful rule stream
+    evaluations of each run are fed to the stateful rule stream
     (:func:`alert_state_stream`), whose output carries the state changes.
     """
     base = base or work_path(spark, "alert_stream", unique=True)
@@ -263,12 +277,8 @@ def alert_stream(spark: SparkSession, root: str, base: str | None = None, start=
     avail = controller_stream(spark, root, "overview", f"{base}/overview")
     _, er, av = alerts.grid_inputs(errors.limit(0), errors, avail, lo, end)
     evaluations = materialize(alerts.evaluate_grid(spark, ev, er, av, start, end, days=days))
-    day = start
-    while day <= end:
-        upto = min(day + dt.timedelta(days=1), end + dt.timedelta(seconds=1))
-        (evaluations.where((F.col("tick") >= F.lit(day)) & (F.col("tick") < F.lit(upto)))
-         .coalesce(1).write.mode("append").parquet(f"{base}/evaluations"))
-        day = upto
+    (evaluations.withColumn("run", F.lit(time.time_ns()))
+     .coalesce(1).write.mode("append").parquet(f"{base}/evaluations"))
     states = alert_state_stream(spark, f"{base}/evaluations", f"{base}/states")
     return states.select("rule", "tick", "state")
 
@@ -278,7 +288,7 @@ def alert_stream_notifications(spark: SparkSession, root: str, base: str | None
     """State changes of the streamed rules (the rows a notifier sends)."""
     base = base or work_path(spark, "alert_stream", unique=True)
     alert_stream(spark, root, base)
-    states = read_slices(spark, f"{base}/states", "states", STATE_OUTPUT)
+    states = _newest_run(read_slices(spark, f"{base}/states", "states", STATE_OUTPUT))
     return states.where(F.col("previous_state").isNull()
                         | (F.col("previous_state") != F.col("state")))
 
