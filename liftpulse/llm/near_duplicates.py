@@ -54,10 +54,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
             "doc_id long, n_shingles long, sum_a long, sum_b long, counts binary, blocks array<long>"),
         "shingle-blocks")
     key = ["n_shingles", "sum_a", "sum_b"]
-    sets = saved(prints.where("n_shingles > 0").groupBy(key).agg(
-        F.min("doc_id").alias("rep"), F.first("counts").alias("counts"), F.first("blocks").alias("blocks")), "shingle-sets")
-    near = _block_neighbours(sets)
-    points = sets.select(F.col("rep").alias("doc_id"), F.col("n_shingles").alias("n"), F.col("counts").alias("data"))
+    filled = prints.where("n_shingles > 0")
+    sets = saved(filled.groupBy(key).agg(F.min("doc_id").alias("rep")), "shingle-sets")
+    copies = saved(filled.select("doc_id", *key).join(sets, key).where("doc_id <> rep").select("doc_id").distinct(), "copies")
+    doubtful, others = split_by_ids(filled, copies)
+    unlike = others.unionByName(doubtful.join(copies, "doc_id", "left_anti"))
+    near = _block_neighbours(unlike)
+    points = unlike.select("doc_id", F.col("n_shingles").alias("n"), F.col("counts").alias("data"))
     bounded = _links(points.join(_areas(near), "doc_id"), F.lit(1), CELL_POINTS, percent, exact=False)
     members = saved(_areas(bounded), "areas")
     texts, _ = split_by_ids(texts_of(docs), members.select("doc_id"))
@@ -65,7 +68,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         lambda batches: _packed_sets(batches, words), "doc_id long, area long, n long, data binary"), "area-sets")
     links = saved(_links(packed, F.col("n"), CELL_SHINGLES, percent, exact=True), "verified-links")
     groups = connected_components(links)
-    named = (sets.drop("blocks", "counts").join(groups, F.col("rep") == F.col("node"), "left")
+    named = (sets.join(groups, F.col("rep") == F.col("node"), "left")
              .select(*key, F.coalesce("component", "rep").alias("component_id")))
     return (prints.drop("blocks", "counts").join(named, key, "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
@@ -143,7 +146,7 @@ def _block_neighbours(sets: DataFrame) -> DataFrame:
     A group of near copies spreads over as many keys as its members have
     blocks, and rows stream past one another, so no key is held in memory.
     """
-    dealt = (sets.select(F.explode("blocks").alias("block"), "rep")
+    dealt = (sets.select(F.explode("blocks").alias("block"), F.col("doc_id").alias("rep"))
              .repartition("block").sortWithinPartitions("block", "rep"))
     return dealt.mapInArrow(_stars, "a long, b long").distinct()
 

@@ -57,7 +57,9 @@ def assign_shards(docs: DataFrame, key: Column | None = None, shards: int = 8, r
     mix = F.pmod(F.xxhash64("doc_id", "row"), F.lit(1 << 40)) / float(1 << 40)
     now = saved(rows.join(linked, "key", "left").withColumn("rank", mix)
                 .withColumn("shard", F.floor(F.col("rank") * shards).cast("int"))
-                .select("doc_id", "size", "text_crc32", "row", "rank", "shard",
+                .withColumn("spread", F.when(F.col("members") * 4 > room, F.col("rank")).otherwise(
+                    F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / float(1 << 30)))  # large groups move in parts
+                .select("doc_id", "size", "text_crc32", "row", "rank", "shard", "spread",
                         F.when(F.col("members") > 1, F.col("key")).alias("key")), "shard-start")
     for turn in range(rounds):
         now = saved(_propagated(now, shards, room, turn), "shard-round")
@@ -68,9 +70,11 @@ def _propagated(now: DataFrame, shards: int, room: int, turn: int) -> DataFrame:
     """One round: whole groups of neighbours move where most of them are, within quotas."""
     votes = (now.where("key is not null").groupBy("key").agg(_per_shard(shards, F.lit(1)).alias("votes"))
              .withColumn("most", F.array_max("votes"))
-             .withColumn("wanted", F.array_position("votes", F.col("most")).cast("int") - 1))
-    asked = now.join(votes.select("key", "wanted", "votes"), "key", "left").withColumn(
-        "draw", F.pmod(F.xxhash64("key", F.lit(turn)), F.lit(1 << 30)) / float(1 << 30))
+             .withColumn("best", F.filter(F.sequence(F.lit(0), F.lit(shards - 1)),
+                                          lambda j: F.get("votes", j) == F.col("most")))
+             .withColumn("wanted", F.get("best", F.pmod(F.xxhash64("key", F.lit(turn)), F.size("best")).cast("int"))))
+    asked = now.join(votes.select("key", "wanted"), "key", "left").withColumn(
+        "draw", (F.col("spread") + 0.38 * turn) % 1)
     moves = F.col("wanted").isNotNull() & (F.col("wanted") != F.col("shard"))
     flow = {(r["shard"], r["wanted"]): r["n"] for r in
             asked.where("key is not null").groupBy("shard", "wanted").agg(F.count("*").alias("n")).collect()}
@@ -80,9 +84,8 @@ def _propagated(now: DataFrame, shards: int, room: int, turn: int) -> DataFrame:
         come = sum(n for (a, b), n in flow.items() if b == j and a != j)
         open_share.append(1.0 if not come else max(0.0, min(1.0, (room - stay) / come)))
     share = F.get(F.array(*map(F.lit, open_share)), F.col("wanted"))
-    alone = F.when(share < 1, F.col("rank")).otherwise(F.col("draw"))  # an overfull target takes a part of each group
-    return (asked.withColumn("shard", F.when(moves & (alone < share), F.col("wanted")).otherwise(F.col("shard")))
-            .drop("wanted", "votes", "draw"))
+    return (asked.withColumn("shard", F.when(moves & (F.col("draw") < share), F.col("wanted")).otherwise(F.col("shard")))
+            .drop("wanted", "draw"))
 
 
 def _evened(now: DataFrame, shards: int, total: int) -> DataFrame:
@@ -90,7 +93,7 @@ def _evened(now: DataFrame, shards: int, total: int) -> DataFrame:
     held = {r["shard"]: r["n"] for r in now.groupBy("shard").agg(F.count("*").alias("n")).collect()}
     goal = [total // shards + (j < total % shards) for j in range(shards)]
     free = [(j, goal[j] - held.get(j, 0)) for j in range(shards) if held.get(j, 0) < goal[j]]
-    first = F.when(F.col("key").isNull(), F.col("rank") / 2).otherwise(0.5 + F.col("rank") / 2)
+    first = F.when(F.col("key").isNull(), F.col("rank") / 2).otherwise(0.5 + F.col("spread") / 2)
     surplus = F.get(F.array(*(F.lit(max(0, held.get(j, 0) - goal[j])) for j in range(shards))), F.col("shard"))
     placed = _numbered(now.withColumn("rank", first), total, "shard").withColumn("over", F.col("place") < surplus)
     before = 0
