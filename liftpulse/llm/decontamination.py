@@ -28,6 +28,7 @@ RARE_TERMS = 12
 COSINE = 0.45
 COPIED, REWORDED = 0.8, 0.5
 TERM_BLOCK = 512
+ENTRY_BLOCK = 1024       # matrix entries multiplied at once, few enough to stay in a processor's cache
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -99,16 +100,28 @@ class _Matrix:
             self.weight /= np.sqrt(np.add.reduceat(self.weight**2, self.first))[self.row]
 
     def times(self, right: np.ndarray) -> np.ndarray:
-        if not len(self.first):
-            return np.zeros((0, right.shape[1]), np.float32)
-        return np.add.reduceat(self.weight[:, None] * right[self.term], self.first, axis=0)
+        return _weighted_sums(self.weight, right, self.term, self.first)
 
     def add_transposed(self, left: np.ndarray, out: np.ndarray) -> None:
         """Add this matrix, transposed, times ``left`` to ``out``."""
         order = np.argsort(self.term, kind="stable")
         terms, first = np.unique(self.term[order], return_index=True)
-        if len(terms):
-            out[terms] += np.add.reduceat(self.weight[order, None] * left[self.row[order]], first, axis=0)
+        out[terms] += _weighted_sums(self.weight[order], left, self.row[order], first)
+
+
+def _weighted_sums(weight: np.ndarray, rows: np.ndarray, pick: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of ``weight * rows[pick]`` over the runs that begin at ``first``."""
+    out = np.empty((len(first), rows.shape[1]), np.float32)
+    ends = np.append(first[1:], len(pick))
+    run = 0
+    while run < len(first):
+        last = max(run + 1, int(np.searchsorted(ends, first[run] + ENTRY_BLOCK, side="right")))
+        own = slice(first[run], ends[last - 1])
+        part = rows[pick[own]]
+        part *= weight[own, None]
+        np.add.reduceat(part, first[run:last] - first[run], axis=0, out=out[run:last])
+        run = last
+    return out
 
 
 def _passages(words: Words, terms: _Terms, rarity: np.ndarray) -> tuple[_Matrix, np.ndarray]:
