@@ -7,19 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Short lift labels of the door and maintenance panels: the first rule whose
-# substring occurs in the name wins; otherwise the name is kept.
-SHORT_LABEL_RULES: tuple[tuple[str, str], ...] = (
-    ("HN Ost", "HN Ost"),
-    ("HN West", "HN West"),
-    ("Teststand", "Teststand"),
-    ("links L-Bau", "L-Bau Li."),
-    ("rechts L-Bau", "L-Bau Re."),
-)
-
-
-def short_label(name: Column,
-                rules: Sequence[tuple[str, str]] = SHORT_LABEL_RULES) -> Column:
+
+def short_label(name: Column, rules: Sequence[tuple[str, str]]) -> Column:
+    """The label of the first ``(substring, label)`` rule that occurs in ``name``, else the name."""
     out = name
     for needle, label in reversed(rules):
         out = F.when(name.contains(needle), F.lit(label)).otherwise(out)

@@ -8,7 +8,7 @@ of one per event; partial (map-side) aggregation absorbs hot lifts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftpulse.functions import join_dimension, ratio_round
@@ -133,3 +133,24 @@ def api_events(events: DataFrame, lifts: DataFrame) -> DataFrame:
     return (join_dimension(polled, lift_names(lifts, with_location=True), "elevator_id")
             .select("time", "elevator_id", "elevator_name", "location", "floor",
                     "quality_flag"))
+
+
+def floor_transitions(events: DataFrame, lifts: DataFrame) -> DataFrame:
+    """Moves of each lift from one floor to another, between events next to each other in time.
+
+    Days are ordered by themselves and then linked by their first and last
+    floors, so no task has to sort the whole history of a busy lift.
+    """
+    rows = events.select("elevator_id", F.to_date("time").alias("day"), "time", "floor")
+    by_day = Window.partitionBy("elevator_id", "day").orderBy("time")
+    within = rows.withColumn("from_floor", F.lag("floor").over(by_day))
+    ends = rows.groupBy("elevator_id", "day").agg(F.min_by("floor", "time").alias("floor"),
+                                                  F.max_by("floor", "time").alias("last"))
+    overnight = ends.withColumn("from_floor", F.lag("last").over(
+        Window.partitionBy("elevator_id").orderBy("day")))
+    columns = ["elevator_id", "from_floor", F.col("floor").alias("to_floor")]
+    moves = (within.select(*columns).unionByName(overnight.select(*columns))
+             .where("from_floor <> to_floor")
+             .groupBy("elevator_id", "from_floor", "to_floor").agg(F.count(F.lit(1)).alias("moves")))
+    return name_lifts(moves, lifts).select("elevator_id", "elevator_name", "from_floor", "to_floor",
+                                           "moves")

@@ -57,6 +57,15 @@ def anomaly_alert_run(spark: SparkSession, root: str, now=NOW, days_back: int =
     return anomalies.anomaly_alerts(trip_anomalies(spark, root), now, days_back)
 
 
+def recent_alerts(spark: SparkSession, root: str, now=NOW, days_back: int = 30,
+                  n: int = 20) -> DataFrame:
+    """The ``n`` newest anomaly alerts of the last ``days_back`` days, the strongest of a day first."""
+    log = anomaly_alert_run(spark, root, now, days_back)
+    return (log.orderBy(F.col("triggered_at").desc(), F.col("check_day").desc(),
+                        F.abs("z_score").desc(), "elevator").limit(n)
+            .select("elevator", "check_day", "severity", "z_score", "message"))
+
+
 def fleet_daily_health(spark: SparkSession, root: str) -> DataFrame:
     """One row per lift and UTC day: trips, ERROR events, door reversals, availability.
 
@@ -272,7 +281,7 @@ SELECT t.elevator_name,
 FROM trips t JOIN dw USING (day) WHERE dw.precipitation IS NOT NULL
 GROUP BY 1, 2"""
 
-ANOMALY_ALERT_RUN_SQL = "WITH scored AS (" + TRIP_ANOMALIES_SQL + """)
+_ALERTS_SQL = "WITH scored AS (" + TRIP_ANOMALIES_SQL + """)
 SELECT TIMESTAMP '2026-04-30 12:00:00' AS triggered_at, elevator_name AS elevator,
        day AS check_day, CASE WHEN abs(z_score) >= 2.0 THEN 'KRITISCH' ELSE 'WARNUNG' END
          AS severity,
@@ -281,4 +290,9 @@ SELECT TIMESTAMP '2026-04-30 12:00:00' AS triggered_at, elevator_name AS elevato
        || ' | Fahrten: ' || trips || ' (erwartet: ' || printf('%.1f', expected_trips)
        || ') | Z-Score: ' || printf('%+.2f', z_score) || ' | Status: ' || anomaly_status
          AS message
-FROM scored WHERE day >= DATE '2026-04-29' AND anomaly_status <> 'Normal'"""
+FROM scored WHERE anomaly_status <> 'Normal'"""
+
+ANOMALY_ALERT_RUN_SQL = _ALERTS_SQL + " AND day >= DATE '2026-04-29'"
+
+RECENT_ALERTS_SQL = _ALERTS_SQL + """ AND day >= DATE '2026-03-31'
+ORDER BY check_day DESC, abs(z_score) DESC, elevator LIMIT 20"""

@@ -20,3 +20,7 @@ RANGE_END = dt.datetime(2026, 4, 30, 12, 0, 0, tzinfo=UTC)
 ROLLUP_STORED_BEFORE = dt.datetime(2026, 4, 20, 0, 0, 0, tzinfo=UTC)
 
 STATION_ID = "P0917"
+
+# Short chart labels: the first substring found in a lift's name decides.
+LIFT_LABELS = (("Atrium", "Atrium"), ("links Campus", "Campus Li."),
+               ("rechts Campus", "Campus Re."), ("Campus", "Campus"))

@@ -11,7 +11,7 @@ from liftpulse.catalog import read_table
 from liftpulse.functions import join_dimension, ts
 from liftpulse.operators import forecast as fc
 from liftpulse.operators import usage
-from liftpulse.operators.tables import upsert
+from liftpulse.operators.tables import first_per_key, upsert
 from liftpulse.plans import ingest
 from liftpulse.plans.defaults import NOW
 from liftpulse.session import checkpoint_root, materialize
@@ -195,16 +195,28 @@ def latest_forecast(spark: SparkSession, root: str, now=NOW, stored: DataFrame |
 
 
 def fc_latest(table: DataFrame) -> DataFrame:
-    from liftpulse.operators.tables import first_per_key
+    """The newest issue of every lift and day; missing and negative values count as 0."""
     newest = first_per_key(table, ["time", "elevator_name"],
                            [F.col("forecast_date").desc(), F.col("model")])
     zero = F.lit(0.0)
-    return newest.select("time", "elevator_name", "forecast_date",
+    return newest.select("time", "elevator_name", "model", "forecast_date",
                          F.greatest(zero, F.coalesce("yhat", zero)).alias("forecast_trips"),
                          F.greatest(zero, F.coalesce("yhat_lower", zero)).alias("ci_lower"),
                          F.greatest(zero, F.coalesce("yhat_upper", zero)).alias("ci_upper"))
 
 
+def first_forecasts(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The first ``n`` lift-days of the stored forecast history, each with its newest forecast."""
+    return fc_latest(read_table(spark, root, "forecasts")).orderBy("time", "elevator_name").limit(n)
+
+
+def forecast_accuracy(spark: SparkSession, root: str, now=NOW) -> DataFrame:
+    """How far stored forecasts of past days were from the trips that followed, per lift and model."""
+    trips = (usage.daily_trips(read_table(spark, root, "lift_events"), read_table(spark, root, "lifts"))
+             .groupBy("elevator_name", "day").agg(F.sum("trip_count").alias("actual")))
+    return fc.forecast_accuracy(read_table(spark, root, "forecasts"), trips, _today(now))
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) ------------------
 # The forecast window and history use now = 2026-04-30 12:00 UTC.
 
@@ -282,3 +294,30 @@ SELECT m.ds, c.temperature_avg, c.precipitation, true AS filled
 FROM missing m JOIN clim c
   ON c.day_of_year = CASE WHEN dayofyear(m.ds) IN (SELECT day_of_year FROM clim)
                           THEN dayofyear(m.ds) ELSE (SELECT min(day_of_year) FROM clim) END"""
+
+FIRST_FORECASTS_SQL = """
+WITH newest AS (
+  SELECT * FROM forecasts
+  QUALIFY row_number() OVER (PARTITION BY time, elevator_name ORDER BY forecast_date DESC, model) = 1)
+SELECT time AT TIME ZONE 'UTC' AS time, elevator_name, model, forecast_date,
+       greatest(0, coalesce(yhat, 0)) AS forecast_trips,
+       greatest(0, coalesce(yhat_lower, 0)) AS ci_lower,
+       greatest(0, coalesce(yhat_upper, 0)) AS ci_upper
+FROM newest ORDER BY time, elevator_name LIMIT 10"""
+
+FORECAST_ACCURACY_SQL = """
+WITH trips AS (
+  SELECT l.name AS elevator_name, CAST(e.time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS actual
+  FROM lift_events e JOIN lifts l ON l.id = e.elevator_id GROUP BY 1, 2),
+scored AS (
+  SELECT f.elevator_name, f.model, t.actual, greatest(f.yhat, 0) AS yhat,
+         CASE WHEN f.yhat_lower IS NOT NULL AND f.yhat_upper IS NOT NULL
+              THEN t.actual BETWEEN greatest(f.yhat_lower, 0) AND greatest(f.yhat_upper, 0) END AS inside
+  FROM forecasts f JOIN trips t
+    ON t.elevator_name = f.elevator_name AND t.day = CAST(f.time AT TIME ZONE 'UTC' AS DATE)
+  WHERE t.day < DATE '2026-04-30' AND f.yhat IS NOT NULL)
+SELECT elevator_name, model, count(*) AS scored, avg(abs(actual - yhat)) AS mae,
+       sqrt(avg((actual - yhat) ** 2)) AS rmse,
+       avg(abs(actual - yhat) / greatest(actual, 1) * 100) AS mape,
+       avg(CAST(inside AS INTEGER)) * 100 AS coverage
+FROM scored GROUP BY 1, 2"""

@@ -60,6 +60,11 @@ def rewrite_chunks(spark: SparkSession, stored: DataFrame, changed: DataFrame, p
     return sorted(touched)
 
 
+def read_rollup(spark: SparkSession, path: str) -> DataFrame:
+    """The buckets of a stored rollup."""
+    return read_chunked(spark, path).where("bucket is not null")
+
+
 def store_rollup(events: DataFrame, path: str, unit: str = "hour") -> None:
     """Write a rollup table laid out by time chunk of its bucket."""
     append(rollups.rollup(events, unit), path, time_col="bucket")
@@ -71,7 +76,9 @@ def refresh_stored_rollup(spark: SparkSession, path: str, events: DataFrame, now
     """Recompute the refresh window's buckets in a stored rollup; other chunks stay.
 
     Buckets of the window with no raw rows are removed from their chunk, as
-    a recomputation without rows yields no bucket.
+    a recomputation without rows yields no bucket.  An overwrite only touches
+    chunks that get rows, so a chunk without any bucket left gets one row with
+    a NULL bucket, which :func:`read_rollup` leaves out.
     """
     first, last = rollups.refresh_window(now, start_offset, end_offset, unit)
     if raw_since is not None:
@@ -92,6 +99,9 @@ def refresh_stored_rollup(spark: SparkSession, path: str, events: DataFrame, now
     base = (stored.join(window_chunks, CHUNK, "left_semi").where(~in_window)
             .drop(CHUNK))
     merged = materialize(tables.with_chunk(base.unionByName(fresh), "bucket"))
+    emptied = (window_chunks.join(stored.select(CHUNK).distinct(), CHUNK, "left_semi")
+               .join(merged.select(CHUNK).distinct(), CHUNK, "left_anti"))
+    merged = materialize(merged.unionByName(emptied, allowMissingColumns=True))
     touched = [r[CHUNK] for r in window_chunks.collect()]
     (merged.repartition(CHUNK).sortWithinPartitions("bucket")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftpulse.catalog import read_table
-from liftpulse.functions import ts
+from liftpulse.functions import short_label, ts
 from liftpulse.operators import rollups, usage
-from liftpulse.plans.defaults import NOW
+from liftpulse.plans.defaults import LIFT_LABELS, NOW
 
 
 def _events_and_lifts(spark: SparkSession, root: str):
@@ -99,6 +99,23 @@ def recent_events(spark: SparkSession, root: str, elevator_id: int = 1, now=NOW,
             .select("time", "floor", "source", "quality_flag"))
 
 
+def newest_hourly_buckets(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """The ``n`` newest buckets of the hourly rollup."""
+    return (hourly_rollup(spark, root).orderBy(F.col("bucket").desc(), "elevator_id").limit(n)
+            .select("bucket", "elevator_id", "avg_floor", "trip_count"))
+
+
+def floor_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Traffic matrix: how often each lift moved from one floor to another."""
+    return usage.floor_transitions(*_events_and_lifts(spark, root))
+
+
+def lift_labels(spark: SparkSession, root: str, rules=LIFT_LABELS) -> DataFrame:
+    """Every lift with the short label that charts show, in order of its name."""
+    return (read_table(spark, root, "lifts")
+            .select("id", "name", short_label(F.col("name"), rules).alias("label")).orderBy("name"))
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) ------------------
 # Times are compared as naive UTC timestamps (``time AT TIME ZONE 'UTC'``).
 
@@ -208,3 +225,27 @@ HOURLY_ROLLUP_RANGE_SQL = _ROLLUP_SQL.format(
     unit="hour",
     where="WHERE elevator_id = 1 AND time AT TIME ZONE 'UTC' >= TIMESTAMP '2026-04-01 00:00:00' "
           "AND time AT TIME ZONE 'UTC' < TIMESTAMP '2026-04-08 00:00:00'")
+
+NEWEST_HOURLY_BUCKETS_SQL = """
+SELECT date_trunc('hour', time AT TIME ZONE 'UTC') AS bucket, elevator_id,
+       avg(floor) AS avg_floor, count(*) AS trip_count
+FROM lift_events GROUP BY 1, 2 ORDER BY bucket DESC, elevator_id LIMIT 20
+"""
+
+FLOOR_TRANSITIONS_SQL = """
+WITH steps AS (
+  SELECT elevator_id, lag(floor) OVER (PARTITION BY elevator_id ORDER BY time) AS from_floor,
+         floor AS to_floor
+  FROM lift_events)
+SELECT s.elevator_id, l.name AS elevator_name, s.from_floor, s.to_floor, count(*) AS moves
+FROM steps s JOIN lifts l ON l.id = s.elevator_id
+WHERE s.from_floor <> s.to_floor GROUP BY 1, 2, 3, 4
+"""
+
+LIFT_LABELS_SQL = """
+SELECT id, name, CASE WHEN contains(name, 'Atrium') THEN 'Atrium'
+                      WHEN contains(name, 'links Campus') THEN 'Campus Li.'
+                      WHEN contains(name, 'rechts Campus') THEN 'Campus Re.'
+                      WHEN contains(name, 'Campus') THEN 'Campus' ELSE name END AS label
+FROM lifts
+"""

@@ -95,6 +95,16 @@ POLL_LOG = T.StructType([
     T.StructField("error_type", T.StringType()),
 ])
 
+FORECASTS = T.StructType([
+    T.StructField("time", T.TimestampType(), False),
+    T.StructField("elevator_name", T.StringType(), False),
+    T.StructField("model", T.StringType(), False),
+    T.StructField("forecast_date", T.DateType(), False),
+    T.StructField("yhat", T.DoubleType()),
+    T.StructField("yhat_lower", T.DoubleType()),
+    T.StructField("yhat_upper", T.DoubleType()),
+])
+
 TABLES: dict[str, T.StructType] = {
     "lifts": LIFTS,
     "lift_sensors": LIFT_SENSORS,
@@ -107,6 +117,7 @@ TABLES: dict[str, T.StructType] = {
     "climate_lines": CLIMATE_LINES,
     "floor_corrections": FLOOR_CORRECTIONS,
     "poll_log": POLL_LOG,
+    "forecasts": FORECASTS,
 }
 
 # Output tables written by the ingest jobs.

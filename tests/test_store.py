@@ -58,6 +58,22 @@ def test_rollup_refresh_rewrites_window_chunks(spark, sf_small):
     assert_same_rows(got, want, "stored refresh")
 
 
+def test_rollup_refresh_removes_buckets_without_rows(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "ev_hourly")
+    kept = dt.datetime(2026, 3, 2, 10, 15, tzinfo=UTC)
+    gone = dt.datetime(2026, 4, 30, 9, 30, tzinfo=UTC)
+    events = spark.createDataFrame([(kept, 1, 3), (gone, 1, 5)],
+                                   "time timestamp, elevator_id long, floor short")
+    store.store_rollup(events, path, "hour")
+    now = dt.datetime(2026, 4, 30, 12, tzinfo=UTC)
+    offsets = dt.timedelta(hours=3), dt.timedelta(hours=1)
+    for left in (events.where("floor = 3"), events.where("floor = 3"), events):
+        store.refresh_stored_rollup(spark, path, left, now, *offsets)
+        cols, got = spark_rows(store.read_rollup(spark, path).drop("chunk"))
+        _, want = spark_rows(rollups.rollup(left, "hour").select(*cols))
+        assert_same_rows(got, want, "refresh of a chunk that lost its rows")
+
+
 def test_retention_lists_expired_chunks(spark, sf_small):
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "lift_events")
     store.append(read_table(spark, sf_small, "lift_events"), path)
