@@ -5,6 +5,9 @@
 2. Each set is cut into more hash blocks than a linked partner can differ in.
    Linked sets therefore agree in at least one whole block (pigeonhole), and
    one shuffle on block hashes brings them together without listing pairs.
+   Below ``FINE_BLOCKS`` percent a block holds few shingles, and passages that
+   many texts quote would chain unlike texts together.  There a text first
+   has to share enough of its shingles with others to have a partner at all.
 3. Shingles are hashed into groups, and the group counts are indexed as points
    under bounding boxes.  The sum of coordinate minima bounds the overlap, of a
    point with a box and of two points.  Neighbourhoods fall apart into areas
@@ -34,6 +37,7 @@ GROUPS = 256
 CELL_POINTS = 1 << 13
 LEAF = 32
 BAND_RATIO = 1.4
+FINE_BLOCKS = 90
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -46,25 +50,32 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     Repeated rows keep a row each.  Rows without a ``doc_id`` are left out.
     An empty table gives an empty result.
     """
-    spark = with_workers(docs.sparkSession)
+    with_workers(docs.sparkSession)
+    texts = texts_of(docs).where("doc_id is not null")
     schemes = _schemes(percent)
-    prints = saved(
-        texts_of(docs).where("doc_id is not null").mapInArrow(
+
+    def printed(rows: DataFrame, schemes: list[tuple[int, int, int]], name: str) -> DataFrame:
+        return saved(rows.mapInArrow(
             lambda batches: _fingerprints(batches, words, percent, schemes),
-            "doc_id long, n_shingles long, sum_a long, sum_b long, counts binary, blocks array<long>"),
-        "shingle-blocks")
+            "doc_id long, n_shingles long, sum_a long, sum_b long, counts binary, blocks array<long>"), name)
+
+    quoting = percent < FINE_BLOCKS
+    prints = printed(texts, [] if quoting else schemes, "shingle-prints")
     key = ["n_shingles", "sum_a", "sum_b"]
     filled = prints.where("n_shingles > 0")
     sets = saved(filled.groupBy(key).agg(F.min("doc_id").alias("rep")), "shingle-sets")
     copies = saved(filled.select("doc_id", *key).join(sets, key).where("doc_id <> rep").select("doc_id").distinct(), "copies")
-    doubtful, others = split_by_ids(filled, copies)
-    unlike = others.unionByName(doubtful.join(copies, "doc_id", "left_anti"))
+    if quoting:
+        unlike = printed(_sharing(_without(texts, copies), _without(filled, copies), words, percent),
+                         schemes, "shingle-blocks").where("n_shingles > 0")
+    else:
+        unlike = _without(filled, copies)
     near = _block_neighbours(unlike)
     points = unlike.select("doc_id", F.col("n_shingles").alias("n"), F.col("counts").alias("data"))
     bounded = _links(points.join(_areas(near), "doc_id"), F.lit(1), CELL_POINTS, percent, exact=False)
     members = saved(_areas(bounded), "areas")
-    texts, _ = split_by_ids(texts_of(docs), members.select("doc_id"))
-    packed = saved(texts.join(members, "doc_id").mapInArrow(
+    compared, _ = split_by_ids(texts, members.select("doc_id"))
+    packed = saved(compared.join(members, "doc_id").mapInArrow(
         lambda batches: _packed_sets(batches, words), "doc_id long, area long, n long, data binary"), "area-sets")
     links = saved(_links(packed, F.col("n"), CELL_SHINGLES, percent, exact=True), "verified-links")
     groups = connected_components(links)
@@ -74,6 +85,40 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def _without(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    doubtful, others = split_by_ids(rows, ids)
+    return others.unionByName(doubtful.join(ids, "doc_id", "left_anti"))
+
+
+def _sharing(texts: DataFrame, prints: DataFrame, words: int, percent: int) -> DataFrame:
+    """``texts`` that share at least ``percent`` of their shingles with others.
+
+    A linked text has that share in common with its partner alone, so no link
+    is lost.  Shingles of one text only are counted after a partial
+    aggregation, which folds common ones before the shuffle.  An id with
+    several texts always stays.
+    """
+    own = (texts.mapInArrow(lambda batches: _shingle_rows(batches, words), "shingle long, doc_id long")
+           .groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+           .where("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("own")))
+    sizes = prints.groupBy("doc_id").agg(F.min("n_shingles").alias("n"),
+                                         (F.min("sum_a") != F.max("sum_a")).alias("several"))
+    sharing = saved(sizes.join(own, "doc_id", "left")
+                    .where(F.col("several") | (F.coalesce("own", F.lit(0)) * 100 <= F.col("n") * (100 - percent)))
+                    .select("doc_id"), "sharing-texts")
+    doubtful, _ = split_by_ids(texts, sharing)
+    return doubtful.join(sharing, "doc_id", "left_semi")
+
+
+def _shingle_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, last, found in word_slices(batch.column("text")):
+            sets = [shingles(found.of(i), words) for i in range(len(found))]
+            ids = batch.column("doc_id").slice(first, last - first).to_numpy(zero_copy_only=False)
+            yield pa.record_batch({"shingle": pa.array(np.concatenate(sets).view(np.int64)),
+                                   "doc_id": pa.array(np.repeat(ids, [len(s) for s in sets]))})
+
+
 def _schemes(percent: int) -> list[tuple[int, int, int]]:
     """Size bands ``(first size, blocks, spare blocks)`` with limits growing by half.
 
@@ -99,6 +144,8 @@ def _schemes(percent: int) -> list[tuple[int, int, int]]:
 
 def _blocks(own: np.ndarray, percent: int, schemes: list[tuple[int, int, int]]) -> np.ndarray:
     """Block hashes of a sorted shingle set, for its band and those of larger partners."""
+    if not len(own) or not schemes:
+        return own[:0]
     lows = [s[0] for s in schemes]
     first = bisect_right(lows, len(own)) - 1
     last = bisect_right(lows, len(own) * 100 // percent) - 1
@@ -128,7 +175,7 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], words: int, percent: int,
             sets = [shingles(found.of(i), words) for i in range(len(found))]
             sums = np.array([[mix(s).sum(dtype=U64), mix(s ^ U64(0xA5A5)).sum(dtype=U64)] for s in sets],
                             dtype=U64).view(np.int64)
-            blocks = [_blocks(s, percent, schemes) if len(s) else s for s in sets]
+            blocks = [_blocks(s, percent, schemes) for s in sets]
             ends = np.cumsum([0, *map(len, blocks)])
             yield pa.record_batch({
                 "doc_id": ids.slice(first, last - first),
