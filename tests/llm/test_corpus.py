@@ -52,6 +52,15 @@ def test_near_duplicates_equal_all_pairs(docs, size, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), group[i]) for i, s in rows.items()}
 
 
+def test_quoted_passages_alone_link_nothing(spark):
+    one, two, three = (_prose(seed, 60) for seed in (11, 12, 13))
+    quotes = " ".join(one.split()[:30] + three.split()[:30])
+    texts = [f"{one} {two}", f"{two} {three}", quotes, f"{one} {two} end", _prose(14, 80)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_duplicates.near_duplicate_groups(rows).collect()
+    assert {r.doc_id: r.component_id for r in got} == {0: 0, 1: 1, 2: 2, 3: 0, 4: 4}
+
+
 def test_repeated_passage_goes_from_the_later_text(docs):
     got = {r.doc_id: r for r in line_dedup.remove_repeated_passages(docs).collect()}
     assert got[10].removed_lines == 0 and got[11].text == "other\nlast" and got[0].text == ""
