@@ -1,7 +1,8 @@
 """Remove passages of whole lines that repeat earlier ones.
 
-A window is the shortest run of lines, from some line on, with at least
-``least_words`` words.  Winnowing keeps the smallest line hash of every window
+A window is the shortest run of lines, from some line on or up to some line,
+with at least ``least_words`` words; together the windows inside a repeated
+run cover all of its lines.  Winnowing keeps the smallest line hash of every window
 as its fingerprint, so two passages that share a window share a fingerprint.
 Only windows whose fingerprint occurs again are compared: they extend the match
 line by line in both directions, and all but the first occurrence in order of
@@ -79,7 +80,10 @@ def _slice_windows(words: Words, ids: np.ndarray, least_words: int) -> pa.Record
     close = np.searchsorted(end, begin + least_words, side="left")
     ok = np.flatnonzero(close < len(lines))
     ok = ok[owner[close[ok]] == owner[ok]]
-    close = close[ok]
+    # the last line from which a window that ends at each line is full, unless that line's own window ends there too
+    back = np.searchsorted(begin, end - least_words, side="right") - 1
+    closing = np.flatnonzero((back >= 0) & (owner[back] == owner) & (close[back] != np.arange(len(back))))
+    ok, close = np.append(ok, back[closing]), np.append(close[ok], closing)
     passage = _ranges(lines, ok, close + 1)
     bounds = np.stack([ok, close + 1], axis=1).ravel()
     mark = np.minimum.reduceat(np.append(lines, U64(2**64 - 1)), bounds)[::2] if len(ok) else lines[:0]

@@ -66,6 +66,14 @@ def test_repeated_passage_goes_from_the_later_text(docs):
     assert got[10].removed_lines == 0 and got[11].text == "other\nlast" and got[0].text == ""
 
 
+def test_short_closing_line_goes_with_a_repeated_passage(spark):
+    passage = f"{_prose(21, 60)}\n{_prose(22, 30)}\n\n{_prose(23, 9)}"
+    texts = [passage, passage, f"first\n{passage}\nlast", f"{_prose(21, 60)}\n{_prose(24, 30)}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_repeated_passages(rows).collect()}
+    assert got == {0: (passage, 0), 1: ("", 4), 2: ("first\nlast", 4), 3: (_prose(24, 30), 1)}
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     many = spark.range(200).withColumnRenamed("id", "doc_id").withColumn(
         "text", F.concat(F.lit("t"), (F.col("doc_id") % 60).cast("string")))
