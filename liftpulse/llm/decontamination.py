@@ -1,9 +1,9 @@
 """Find benchmark items in documents by latent semantic retrieval.
 
 Texts are cut into overlapping passages.  A randomised SVD of their TF-IDF
-matrix, summed over all documents by Spark, gives a latent space in which every
-passage is compared with every benchmark item.  Passages with a high cosine
-are checked word by word: the longest common subsequence with the item, and
+matrix, summed over all documents by Spark, and the benchmark's own directions
+span a latent space in which every passage is compared with every benchmark
+item.  Passages with a high cosine are checked word by word: the longest common subsequence with the item, and
 for reworded items whether the answer (the item's last words) is there too.
 """
 
@@ -20,9 +20,9 @@ from liftpulse.llm.store import texts_of, with_workers
 from liftpulse.llm.words import U64, Words, word_slices
 
 STEP = 48                # passages have two steps of words and start at every step
-ITEM_BLOCK = 512         # benchmark items handled in one run over the documents
+PIECE_BLOCK = 512        # pieces of benchmark items, a step of words at most, handled in one run over the documents
 LEAST_ITEM_WORDS = 8
-RANK = 256
+RANK = 128               # directions of the documents, besides one for each piece
 COMMON = 0.02            # terms in a larger share of the texts only count if an item lacks rarer ones
 RARE_TERMS = 12
 COSINE = 0.45
@@ -41,7 +41,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     with_workers(docs.sparkSession)
     texts = texts_of(docs)
     items = benchmark.where("text is not null").select("item_id", "text").distinct()
-    blocks = -(-items.count() // ITEM_BLOCK)
+    pieces = items.agg(F.sum(F.ceil(F.size(F.split("text", r"\s+")) / STEP))).first()[0] or 0
+    blocks = -(-pieces // PIECE_BLOCK)
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, overlap double")
     dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, blocks))))
     for block in range(blocks):
@@ -164,7 +165,7 @@ class _Search:
         own = _Matrix(np.repeat(np.arange(len(parts)), [len(f) for f in found]), np.concatenate(found), rarity)
         space = _latent_space(texts, terms, rarity, own)
         owners = np.array([parts[i][0] for i in own.names])
-        return cls(ids, words, owners, terms, rarity, space, own.times(space))
+        return cls(ids, words, owners, terms, rarity, space, _unit(own.times(space)))
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,7 +179,7 @@ class _Search:
 
     def _matches(self, words: Words) -> dict[tuple[int, int], float]:
         matrix, base = _passages(words, self.terms, self.rarity)
-        near = matrix.times(self.space) @ self.pieces.T
+        near = _unit(matrix.times(self.space)) @ self.pieces.T
         best: dict[tuple[int, int], float] = defaultdict(float)
         for row, piece in zip(*np.nonzero(near >= COSINE)):
             passage, item = matrix.names[row], int(self.owners[piece])
@@ -194,7 +195,11 @@ class _Search:
 
 
 def _latent_space(texts: DataFrame, terms: _Terms, rarity: np.ndarray, own: _Matrix) -> np.ndarray:
-    """Leading right singular vectors of all passages and the benchmark's own, by random projection."""
+    """Basis of the benchmark's own rows and, by random projection, the leading directions of all passages.
+
+    It holds the benchmark's rows whole, however many there are, so no cosine
+    with them is smaller in this space than between the full vectors.
+    """
     rank = min(RANK, len(rarity))
     start = np.random.default_rng(7).standard_normal((len(rarity), rank)).astype(np.float32)
 
@@ -219,11 +224,13 @@ def _latent_space(texts: DataFrame, terms: _Terms, rarity: np.ndarray, own: _Mat
     for block, data in zip(sums.column("block").to_pylist(), sums.column("data")):
         part = np.frombuffer(data.as_buffer(), np.float32).reshape(-1, rank)
         image[block:block + len(part)] = part
-    # the benchmark's own rows weigh as much as the corpus, so that the space holds their directions
-    bench = np.zeros_like(start)
-    own.add_transposed(own.times(start), bench)
-    scale = max(1.0, float(np.linalg.norm(image)) / max(1e-9, float(np.linalg.norm(bench))))
-    return np.linalg.qr(image + scale * bench)[0].astype(np.float32)
+    rows = np.zeros((len(rarity), len(own.names)), np.float32)
+    rows[own.term, own.row] = own.weight
+    return np.linalg.qr(np.hstack([rows, image]))[0].astype(np.float32)
+
+
+def _unit(x: np.ndarray) -> np.ndarray:
+    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:

@@ -164,6 +164,15 @@ def test_leaks_copied_and_reworded(spark):
     assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, bench).collect()} == {(1, 1), (2, 1)}
 
 
+def test_verbatim_copies_of_many_items_are_found(spark):
+    draw = random.Random(8)
+    items, around = ([" ".join(f"w{draw.randrange(4000)}" for _ in range(40)) for _ in range(640)] for _ in range(2))
+    docs = spark.createDataFrame([(i, f"{a} {t} {a}") for i, (t, a) in enumerate(zip(items, around))], "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(docs, bench).collect()
+    assert sorted((r.doc_id, r.item_id, r.overlap) for r in found) == [(i, i, 1.0) for i in range(640)]
+
+
 def test_pipeline_keeps_clean_documents(spark, sf_medium):
     placed = corpus_pipeline.run(spark, sf_medium)
     labels = queries.table(spark, sf_medium, "labels")
