@@ -5,6 +5,7 @@ matrix, summed over all documents by Spark, and the benchmark's own directions
 span a latent space in which every passage is compared with every benchmark
 item.  Passages with a high cosine are checked word by word: the longest common subsequence with the item, and
 for reworded items whether the answer (the item's last words) is there too.
+Items of a few words have no passage of their own and are looked up by hash.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from liftpulse.llm.store import texts_of, with_workers
-from liftpulse.llm.words import U64, Words, word_slices
+from liftpulse.llm.words import U64, Words, shingles, word_slices
 
 STEP = 48                # passages have two steps of words and start at every step
 PIECE_BLOCK = 512        # pieces of benchmark items, a step of words at most, handled in one run over the documents
@@ -35,8 +36,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, overlap)``: benchmark items found in each document.
 
     ``overlap`` is the share of the item's words that stand in the document in
-    the same order.  Items of fewer than 8 words say too little to prove a leak
-    and are skipped, as are NULL texts.  Repeated rows are reported once each.
+    the same order.  Items of fewer than 8 words only count where all of them
+    stand one after another.  Items without words are skipped, as are NULL
+    texts.  Repeated rows are reported once each.
     """
     with_workers(docs.sparkSession)
     texts = texts_of(docs)
@@ -47,9 +49,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, blocks))))
     for block in range(blocks):
         own = dealt.where(F.col("block") == block).select("item_id", "text").toArrow()
-        search = _Search.prepare(texts, own)
-        if search:
-            found = found.unionByName(texts.mapInArrow(search.run, found.schema))
+        for search in (_Search.prepare(texts, own), _Phrases.prepare(own)):
+            if search:
+                found = found.unionByName(texts.mapInArrow(search.run, found.schema))
     return found
 
 
@@ -135,8 +137,53 @@ def _passages(words: Words, terms: _Terms, rarity: np.ndarray) -> tuple[_Matrix,
     return _Matrix(np.append(step, step[earlier] - 1), np.append(term, term[earlier]), rarity), base
 
 
-class _Search:
-    """What every task needs to look for one block of benchmark items."""
+def _items(table: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Id and words of each benchmark item."""
+    for first, last, found in word_slices(table.column("text").combine_chunks()):
+        for i in range(last - first):
+            yield table.column("item_id")[first + i].as_py(), found.of(i)
+
+
+class _Finder:
+    """Reports what ``_matches`` finds: the overlap by text and benchmark item of a slice."""
+
+    def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows: list[tuple] = []
+            for first, _, words in word_slices(batch.column("text")):
+                for (text, item), overlap in self._matches(words).items():
+                    rows.append((batch.column("doc_id")[first + text].as_py(), self.ids[item], overlap))
+            docs, items, overlaps = zip(*rows) if rows else ((), (), ())
+            yield pa.record_batch({"doc_id": pa.array(docs, pa.int64()), "item_id": pa.array(items, pa.int64()),
+                                   "overlap": pa.array(overlaps, pa.float64())})
+
+
+class _Phrases(_Finder):
+    """Short benchmark items, by the hash of their word sequence."""
+
+    def __init__(self, ids: list[int], sizes: np.ndarray, hashes: np.ndarray):
+        self.ids, self.sizes, self.hashes = ids, sizes, hashes
+
+    @classmethod
+    def prepare(cls, items: pa.Table) -> _Phrases | None:
+        short = [(i, w) for i, w in _items(items) if 0 < len(w) < LEAST_ITEM_WORDS]
+        if not short:
+            return None
+        return cls([i for i, _ in short], np.array([len(w) for _, w in short]),
+                   np.concatenate([shingles(w, len(w)) for _, w in short]))
+
+    def _matches(self, words: Words) -> dict[tuple[int, int], float]:
+        found = {}
+        for size in np.unique(self.sizes):
+            own = np.flatnonzero(self.sizes == size)
+            for text in range(len(words)):
+                held = np.isin(self.hashes[own], shingles(words.of(text), int(size)))
+                found.update(((text, int(item)), 1.0) for item in own[held])
+        return found
+
+
+class _Search(_Finder):
+    """What every task needs to look for one block of longer benchmark items."""
 
     def __init__(self, ids, words, owners, terms, rarity, space, pieces):
         self.ids, self.words, self.owners = ids, words, owners
@@ -144,14 +191,10 @@ class _Search:
 
     @classmethod
     def prepare(cls, texts: DataFrame, items: pa.Table) -> _Search | None:
-        ids, words = [], []
-        for first, last, found in word_slices(items.column("text").combine_chunks()):
-            for i in range(last - first):
-                if len(found.of(i)) >= LEAST_ITEM_WORDS:
-                    ids.append(items.column("item_id")[first + i].as_py())
-                    words.append(found.of(i))
-        if not words:
+        long = [(i, w) for i, w in _items(items) if len(w) >= LEAST_ITEM_WORDS]
+        if not long:
             return None
+        ids, words = zip(*long)
         parts = [(i, p) for i, w in enumerate(words) for p in np.array_split(w, -(-len(w) // STEP))]
         terms = _Terms(np.concatenate(words))
         held, total = _frequencies(texts, terms)
@@ -167,16 +210,6 @@ class _Search:
         owners = np.array([parts[i][0] for i in own.names])
         return cls(ids, words, owners, terms, rarity, space, _unit(own.times(space)))
 
-    def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows: list[tuple] = []
-            for first, _, words in word_slices(batch.column("text")):
-                for (text, item), overlap in self._matches(words).items():
-                    rows.append((batch.column("doc_id")[first + text].as_py(), self.ids[item], overlap))
-            docs, items, overlaps = zip(*rows) if rows else ((), (), ())
-            yield pa.record_batch({"doc_id": pa.array(docs, pa.int64()), "item_id": pa.array(items, pa.int64()),
-                                   "overlap": pa.array(overlaps, pa.float64())})
-
     def _matches(self, words: Words) -> dict[tuple[int, int], float]:
         matrix, base = _passages(words, self.terms, self.rarity)
         near = _unit(matrix.times(self.space)) @ self.pieces.T

@@ -173,6 +173,16 @@ def test_verbatim_copies_of_many_items_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.overlap) for r in found) == [(i, i, 1.0) for i in range(640)]
 
 
+def test_short_items_count_as_whole_word_sequences(spark):
+    texts = ["So: who built the  FIRST lift in town", "who built the very first lift", "lift", "built the first", None]
+    items = ["Who built the first lift", "lift", " ", None, "who built the first lift in town", "first the"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(docs, bench).collect()
+    assert sorted((r.doc_id, r.item_id, r.overlap) for r in found) == [
+        (0, 0, 1.0), (0, 1, 1.0), (0, 4, 1.0), (1, 1, 1.0), (2, 1, 1.0)]
+
+
 def test_pipeline_keeps_clean_documents(spark, sf_medium):
     placed = corpus_pipeline.run(spark, sf_medium)
     labels = queries.table(spark, sf_medium, "labels")
