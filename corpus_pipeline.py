@@ -27,8 +27,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return _without(docs, near_duplicates.near_duplicate_groups(docs).where("doc_id <> component_id"))
+    """Keep the document with the smallest id of each group of near copies, and one of its equal rows."""
+    groups = saved(near_duplicates.near_duplicate_groups(docs), "near-duplicate-groups")
+    again = saved(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    doubtful, single = split_by_ids(_without(docs, groups.where("doc_id <> component_id")), again)
+    return single.unionByName(doubtful.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

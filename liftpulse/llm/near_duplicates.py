@@ -64,7 +64,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     key = ["n_shingles", "sum_a", "sum_b"]
     filled = prints.where("n_shingles > 0")
     sets = saved(filled.groupBy(key).agg(F.min("doc_id").alias("rep")), "shingle-sets")
-    copies = saved(filled.select("doc_id", *key).join(sets, key).where("doc_id <> rep").select("doc_id").distinct(), "copies")
+    # an id with several texts is only left out if another id holds them all
+    copies = saved(filled.select("doc_id", *key).join(sets, key).groupBy("doc_id")
+                   .agg(F.min("rep").alias("rep"), F.max("rep").alias("last"))
+                   .where("rep = last and doc_id <> rep").select("doc_id"), "copies")
     if quoting:
         unlike = printed(_sharing(_without(texts, copies), _without(filled, copies), words, percent),
                          schemes, "shingle-blocks").where("n_shingles > 0")

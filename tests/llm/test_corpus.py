@@ -61,6 +61,20 @@ def test_quoted_passages_alone_link_nothing(spark):
     assert {r.doc_id: r.component_id for r in got} == {0: 0, 1: 1, 2: 2, 3: 0, 4: 4}
 
 
+@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
+def test_every_text_of_a_repeated_id_is_linked(spark, size, percent):
+    one, two = _prose(31, 120), _prose(32, 120)
+    rows = [(1, one), (5, one), (5, two), (7, two + " end"), (8, _prose(33, 120))]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), size, percent)
+    assert sorted((r.doc_id, r.component_id) for r in got.collect()) == [(1, 1), (5, 1), (5, 1), (7, 1), (8, 8)]
+
+
+def test_one_of_equal_rows_stays(spark):
+    rows = [(1, _prose(34, 60)), (1, _prose(34, 60)), (1, _prose(35, 60)), (2, _prose(34, 60)), (3, _prose(36, 60))]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect())) == sorted({rows[0], rows[2], rows[4]})
+
+
 def test_repeated_passage_goes_from_the_later_text(docs):
     got = {r.doc_id: r for r in line_dedup.remove_repeated_passages(docs).collect()}
     assert got[10].removed_lines == 0 and got[11].text == "other\nlast" and got[0].text == ""
