@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from liftpulse.llm import (decontamination, language_model, line_dedup, mixing, near_duplicates, personal_data,
-                           quality, sharding, topk_index, web_archive)
+from liftpulse.llm import (conversation_trie, decontamination, hard_negatives, language_model, line_dedup, mixing,
+                           near_duplicates, page_text, personal_data, quality, sharding, topk_index, web_archive)
 from liftpulse.session import work_path
 
 # share of tokens that each language should have after mixing
@@ -105,3 +105,45 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.9 over 3-word shingles."""
     return near_duplicates.near_duplicate_groups(table(spark, root, "documents"), words=3, percent=90)
+
+
+def main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract_main_text(table(spark, root, "pages"))
+
+
+def shared_conversation_starts(spark: SparkSession, root: str) -> DataFrame:
+    """Prefix tree of all conversations, each begun with up to 5 turns of the first one of its hundred."""
+    conv = F.col("conv_id")
+    return conversation_trie.conversation_trie(table(spark, root, "conversations"), conv - conv % 100, fold("conv_id", 6))
+
+
+def hard_negative_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector; the label of every seventh row is moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, root, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+HARD_NEGATIVES_SQL = """
+WITH v AS (
+    SELECT vec_id, CASE WHEN vec_id % 7 = 0 THEN (label + 1) % 10 ELSE label END AS label,
+           list_transform(embedding, lambda x: floor(CAST(x AS DOUBLE) * 256)) AS x
+    FROM embeddings
+    WHERE label IS NOT NULL AND embedding IS NOT NULL
+      AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), scored AS (
+    SELECT a.vec_id AS anchor_id, c.vec_id, a.label = c.label AS same,
+           CAST(list_dot_product(a.x::DOUBLE[], c.x::DOUBLE[]) AS BIGINT) AS score
+    FROM v a JOIN v c ON a.vec_id <> c.vec_id WHERE a.vec_id % 50 = 0
+), positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score FROM scored WHERE same
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, positive_id, CAST(row_number() OVER (
+           PARTITION BY anchor_id, positive_id ORDER BY n.score DESC, n.vec_id) AS INTEGER) AS rank,
+       n.vec_id AS negative_id, positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.same AND 50 * positive_score <= 100 * n.score AND 100 * n.score <= 95 * positive_score
+QUALIFY rank <= 3
+"""
