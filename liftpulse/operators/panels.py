@@ -7,6 +7,8 @@ one scan per plotted series.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from liftpulse.functions import (
     local_midnight_utc,
     ts,
 )
+from liftpulse.operators.tables import chunk_name
 from liftpulse.operators.usage import lift_names
 
 ERROR_CLASSES = ("DOOR", "DRIVE", "SAFETY_CIRCUIT")
@@ -29,6 +32,21 @@ def in_range(df: DataFrame, start, end, col: str = "time") -> DataFrame:
     return df.where((F.col(col) >= ts(start)) & (F.col(col) <= ts(end)))
 
 
+def scope(table: DataFrame, start, end, lifts: DataFrame | None = None, doors: Sequence[str] | None = None) -> DataFrame:
+    """A stored table's rows in the range, of the chosen lifts and doors.
+
+    The range also names the time chunks to read, so the scan skips all
+    others.  ``lifts (elevator_id)`` filters rows before they are shuffled.
+    ``None`` chooses everything.
+    """
+    rows = in_range(table.where(F.col("chunk").between(chunk_name(ts(start)), chunk_name(ts(end)))), start, end)
+    if doors is not None:
+        rows = rows.where(F.col("door").isin(list(doors)))
+    if lifts is not None:
+        rows = join_dimension(rows, lifts.select("elevator_id").distinct(), "elevator_id", "left_semi")
+    return rows
+
+
 def with_names(df: DataFrame, lifts: DataFrame) -> DataFrame:
     return join_dimension(df, lift_names(lifts), "elevator_id")
 
@@ -262,3 +280,37 @@ def daily_motor_starts(counts: DataFrame, start, end) -> DataFrame:
 def daily_idle(times: DataFrame, start, end) -> DataFrame:
     return (in_range(times, start, end).groupBy(F.to_date("time").alias("day"))
             .agg(F.avg("idle_ms").alias("avg_idle_ms")))
+
+
+# --- maintenance report ---------------------------------------------------------------
+
+REPORT_SUMS = {"errors": "long", "reversals": "long", "cycles": "long", "motor_starts": "long",
+               "distance_mm": "double", "drive_ms": "long"}
+
+
+def maintenance_report(stored: dict[str, DataFrame], lifts: DataFrame, start, end,
+                       doors: Sequence[str] | None = None) -> DataFrame:
+    """One row of maintenance figures for each of ``lifts (elevator_id, elevator_name)``.
+
+    ``stored`` holds the controller tables by name.  Their rows are summed in
+    one aggregation; a lift without data has zeros and no availability.
+    ``doors`` only limits reversals and cycles.
+    """
+    chosen = {name: scope(table, start, end, lifts) for name, table in stored.items() if name != "door_stats"}
+    chosen["door_stats"] = scope(stored["door_stats"], start, end, lifts, doors)
+    figures = [
+        chosen["controller_events"].where(_is_error()).select("elevator_id", F.lit(1).alias("errors")),
+        chosen["door_stats"].select("elevator_id", F.col("reversing_count").alias("reversals"), F.col("cycles_count").alias("cycles")),
+        chosen["count_stats"].select("elevator_id", (F.col("motor_start_up") + F.col("motor_start_down")).alias("motor_starts"),
+                                     F.col("total_distance_mm").alias("distance_mm")),
+        chosen["time_stats"].select("elevator_id", "drive_ms"),
+        chosen["availability"].select("elevator_id", "availability_pct")]
+    rows = figures[0]
+    for more in figures[1:]:
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    sums = rows.groupBy("elevator_id").agg(*(F.sum(c).alias(c) for c in REPORT_SUMS),
+                                           F.round(F.avg("availability_pct"), 1).alias("availability"))
+    full = join_dimension(lifts, sums, "elevator_id", "left").withColumns(
+        {c: F.coalesce(F.col(c), F.lit(0)).cast(kind) for c, kind in REPORT_SUMS.items()})
+    return full.select("elevator_id", "elevator_name", "errors", "reversals", "cycles", "motor_starts",
+                       (F.col("distance_mm") / 1000).alias("distance_m"), "drive_ms", "availability")

@@ -81,6 +81,24 @@ def refresh_rollup(stored: DataFrame, events: DataFrame, now,
     return kept.select(*ROLLUP_COLUMNS).unionByName(fresh)
 
 
+def first_raw_bucket(events: DataFrame, unit: str) -> dt.datetime | None:
+    """Start of the bucket that holds the oldest raw row (None without rows)."""
+    oldest = events.agg(F.unix_micros(F.date_trunc(unit, F.min("time"))).alias("t")).first()["t"]
+    return None if oldest is None else EPOCH + dt.timedelta(microseconds=oldest)
+
+
+def backfill_rollup(stored: DataFrame, events: DataFrame, unit: str = "hour") -> DataFrame:
+    """The rollup after recomputing it over the whole raw history.
+
+    Buckets older than the first raw row can't be recomputed and stay; all
+    later ones are replaced.  Without raw rows nothing changes.
+    """
+    first = first_raw_bucket(events, unit)
+    if first is None:
+        return stored.select(*ROLLUP_COLUMNS)
+    return stored.where(F.col("bucket") < ts(first)).select(*ROLLUP_COLUMNS).unionByName(rollup(events, unit))
+
+
 def realtime_rollup(stored: DataFrame, events: DataFrame, unit: str = "hour") -> DataFrame:
     """Stored buckets plus the not-yet-stored tail aggregated on read.
 

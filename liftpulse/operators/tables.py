@@ -116,19 +116,26 @@ def chunk_start(time: Column, days: int = 7) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(time) / seconds) * seconds)
 
 
+def chunk_name(time: Column, days: int = 7) -> Column:
+    """The ``chunk`` partition that holds ``time``; names sort like their times."""
+    return F.date_format(chunk_start(time, days), "yyyy-MM-dd")
+
+
 def with_chunk(df: DataFrame, time_col: str = "time", days: int = 7) -> DataFrame:
-    return df.withColumn("chunk", F.date_format(chunk_start(F.col(time_col), days), "yyyy-MM-dd"))
+    return df.withColumn("chunk", chunk_name(F.col(time_col), days))
 
 
 def write_timeseries(df: DataFrame, path: str, time_col: str = "time", days: int = 7,
                      mode: str = "append", sort_cols: Sequence[str] = ()) -> None:
     """Write ``df`` laid out by time chunk, rows sorted for min/max skipping.
 
+    Adaptive execution deals the chunks out by size: a busy week is split over
+    several tasks and files, quiet ones share a task.
     With ``mode='overwrite'`` only the chunks present in ``df`` are replaced
     (dynamic partition overwrite); other chunks stay untouched.
     """
     out = with_chunk(df, time_col, days)
-    out = out.repartition("chunk").sortWithinPartitions(*(list(sort_cols) or [time_col]))
+    out = out.hint("rebalance", F.col("chunk")).sortWithinPartitions("chunk", *(list(sort_cols) or [time_col]))
     (out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy("chunk").parquet(path))
 

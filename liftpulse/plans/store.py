@@ -38,6 +38,11 @@ def append(df: DataFrame, path: str, time_col: str = "time", days: int = 7) -> N
     tables.write_timeseries(df, path, time_col=time_col, days=days, mode="append")
 
 
+def overwrite(df: DataFrame, path: str, time_col: str = "time", days: int = 7) -> None:
+    """Write a whole table; chunks at ``path`` that ``df`` has no rows for stay."""
+    tables.write_timeseries(df, path, time_col=time_col, days=days, mode="overwrite")
+
+
 def rewrite_chunks(spark: SparkSession, stored: DataFrame, changed: DataFrame, path: str,
                    keys: Sequence[str], time_col: str = "time", days: int = 7) -> list[str]:
     """Replace the rows of ``changed`` in the chunks that hold them.
@@ -85,28 +90,45 @@ def refresh_stored_rollup(spark: SparkSession, path: str, events: DataFrame, now
         first = max(first, utc(raw_since))
     if last <= first:
         return []
-    stored = read_chunked(spark, path)
     lo, hi = ts(first), ts(last)
     fresh = rollups.rollup(events.where((F.col("time") >= lo) & (F.col("time") < hi)), unit)
-    last_instant = hi - F.expr("INTERVAL 1 MICROSECOND")
-    instants = F.array_union(F.sequence(lo, last_instant, F.expr("INTERVAL 1 DAY")),
-                             F.array(last_instant))
-    window_chunks = tables.with_chunk(
-        spark.range(1).select(F.explode(instants).alias("bucket")), "bucket"
-    ).select(CHUNK).distinct()
-    in_window = (F.col("bucket") >= lo) & (F.col("bucket") < hi)
+    return _replace_buckets(spark, path, fresh, first, last)
+
+
+def backfill_stored_rollup(spark: SparkSession, path: str, events: DataFrame, unit: str = "hour") -> list[str]:
+    """Recompute a stored rollup over the whole raw history; older buckets stay.
+
+    The replaced range is open-ended and may begin inside a stored chunk.  A
+    second run changes nothing, and neither does one without raw rows.
+    """
+    first = rollups.first_raw_bucket(events, unit)
+    return [] if first is None else _replace_buckets(spark, path, rollups.rollup(events, unit), first)
+
+
+def _replace_buckets(spark: SparkSession, path: str, fresh: DataFrame, first: dt.datetime,
+                     last: dt.datetime | None = None) -> list[str]:
+    """Put ``fresh`` in place of the stored buckets from ``first`` up to ``last``, and return the chunks written.
+
+    Only chunks that overlap the range are read and written; the chunk names
+    prune the scan.
+    """
+    stored = read_chunked(spark, path)
+    replaced = F.col("bucket") >= ts(first)
+    overlaps = F.col(CHUNK) >= tables.chunk_name(ts(first))
+    if last is not None:
+        replaced &= F.col("bucket") < ts(last)
+        overlaps &= F.col(CHUNK) <= tables.chunk_name(ts(last - dt.timedelta(microseconds=1)))
+    stored = stored.where(overlaps)
     checkpoint_root(spark)
-    base = (stored.join(window_chunks, CHUNK, "left_semi").where(~in_window)
-            .drop(CHUNK))
-    merged = materialize(tables.with_chunk(base.unionByName(fresh), "bucket"))
-    emptied = (window_chunks.join(stored.select(CHUNK).distinct(), CHUNK, "left_semi")
+    merged = materialize(tables.with_chunk(
+        stored.where(~replaced).drop(CHUNK).unionByName(fresh.select(*rollups.ROLLUP_COLUMNS)), "bucket"))
+    emptied = (stored.select(F.col(CHUNK).cast("string")).distinct()
                .join(merged.select(CHUNK).distinct(), CHUNK, "left_anti"))
     merged = materialize(merged.unionByName(emptied, allowMissingColumns=True))
-    touched = [r[CHUNK] for r in window_chunks.collect()]
-    (merged.repartition(CHUNK).sortWithinPartitions("bucket")
+    (merged.hint("rebalance", F.col(CHUNK)).sortWithinPartitions(CHUNK, "bucket")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(CHUNK).parquet(path))
-    return sorted(touched)
+    return sorted(r[CHUNK] for r in merged.select(CHUNK).distinct().collect())
 
 
 def store_corrections(spark: SparkSession, events_path: str, log: DataFrame) -> list[str]:

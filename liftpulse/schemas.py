@@ -105,6 +105,15 @@ FORECASTS = T.StructType([
     T.StructField("yhat_upper", T.DoubleType()),
 ])
 
+ROLLUP = T.StructType([
+    T.StructField("bucket", T.TimestampType(), False),
+    T.StructField("elevator_id", T.LongType(), False),
+    T.StructField("avg_floor", T.DoubleType(), False),
+    T.StructField("min_floor", T.ShortType(), False),
+    T.StructField("max_floor", T.ShortType(), False),
+    T.StructField("trip_count", T.LongType(), False),
+])
+
 TABLES: dict[str, T.StructType] = {
     "lifts": LIFTS,
     "lift_sensors": LIFT_SENSORS,
@@ -118,6 +127,8 @@ TABLES: dict[str, T.StructType] = {
     "floor_corrections": FLOOR_CORRECTIONS,
     "poll_log": POLL_LOG,
     "forecasts": FORECASTS,
+    "ev_hourly": ROLLUP,
+    "ev_daily": ROLLUP,
 }
 
 # Output tables written by the ingest jobs.

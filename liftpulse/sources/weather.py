@@ -85,8 +85,8 @@ def weather_daily(payloads: DataFrame, station_id: str) -> DataFrame:
     return latest.select(*DAILY_COLUMNS)
 
 
-def weather_hourly(payloads: DataFrame, station_id: str) -> DataFrame:
-    """Station-hour rows from the hourly arrays; the latest poll wins."""
+def parse_hourly(payloads: DataFrame, station_id: str) -> DataFrame:
+    """Every hour of every poll's forecast arrays, with poll time and array position."""
     st = _station(payloads, station_id).where(F.col("st")["forecast1"]["start"].isNotNull())
     f = F.col("st")["forecast1"]
     rows = st.select(
@@ -95,12 +95,16 @@ def weather_hourly(payloads: DataFrame, station_id: str) -> DataFrame:
         F.coalesce(f["timeStep"], F.lit(DEFAULT_STEP_MS)).alias("step"),
         f["precipitationTotal"].alias("rain"),
         F.posexplode(f["temperature"]).alias("i", "temp"))
-    out = rows.select(
+    return rows.select(
         F.timestamp_millis(F.col("start") + F.col("i") * F.col("step")).alias("time"),
         F.lit(station_id).alias("station_id"),
         (F.col("temp") / 10).alias("temperature"),
         (F.get(F.col("rain"), F.col("i")) / 10).alias("precipitation"),
-        "received_at", "i")
-    latest = first_per_key(out, ["time", "station_id"],
-                           [F.col("received_at").desc(), F.col("i").desc()])
+        "received_at", F.col("i").alias("pos"))
+
+
+def weather_hourly(payloads: DataFrame, station_id: str) -> DataFrame:
+    """Station-hour rows from the hourly arrays; the latest poll wins."""
+    latest = first_per_key(parse_hourly(payloads, station_id), ["time", "station_id"],
+                           [F.col("received_at").desc(), F.col("pos").desc()])
     return latest.select(*HOURLY_COLUMNS)

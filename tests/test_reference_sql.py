@@ -15,7 +15,8 @@ import pytest
 from tests.compare import assert_same_rows, duck_connection, duck_rows, spark_rows
 
 PLAN_MODULES = ["liftpulse.plans." + m for m in
-                ("usage", "analytics", "maintenance", "dashboards", "ingest", "forecast")]
+                ("usage", "analytics", "maintenance", "dashboards", "ingest", "forecast",
+                 "stored_tables")]
 PLAN_MODULES.append("liftpulse.streaming.jobs")
 
 
