@@ -7,9 +7,10 @@ one scan per plotted series.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftpulse.functions import (
@@ -57,14 +58,19 @@ def _is_error():
 
 # --- errors ------------------------------------------------------------------------
 
+def _within(start, end) -> Column:
+    return F.col("time").between(ts(start), ts(end))
+
+
+def error_counts(now, start, end) -> list[Column]:
+    """ERROR rows in the last 24 h and in the range."""
+    return [F.count_if(_is_error() & _within(now - dt.timedelta(hours=24), now)).alias("errors_24h"),
+            F.count_if(_is_error() & _within(start, end)).alias("errors_range")]
+
+
 def error_count(errors: DataFrame, now, start, end) -> DataFrame:
     """ERROR rows in the last 24 h and in the range (one row, 0 when none)."""
-    import datetime as dt
-    lo24 = ts(now - dt.timedelta(hours=24))
-    t = F.col("time")
-    return errors.where(_is_error()).agg(
-        F.count_if((t >= lo24) & (t <= ts(now))).alias("errors_24h"),
-        F.count_if((t >= ts(start)) & (t <= ts(end))).alias("errors_range"))
+    return errors.agg(*error_counts(now, start, end))
 
 
 def top_error_category(errors: DataFrame, start, end) -> DataFrame:
@@ -75,9 +81,12 @@ def top_error_category(errors: DataFrame, start, end) -> DataFrame:
             .limit(1))
 
 
+def safety_circuits(start, end) -> Column:
+    return F.count_if((F.col("category") == "SAFETY_CIRCUIT") & _within(start, end)).alias("safety_events")
+
+
 def safety_circuit_count(errors: DataFrame, start, end) -> DataFrame:
-    return in_range(errors, start, end).agg(
-        F.count_if(F.col("category") == "SAFETY_CIRCUIT").alias("safety_events"))
+    return errors.agg(safety_circuits(start, end))
 
 
 def error_class(category=None) -> F.Column:
@@ -156,19 +165,23 @@ def against_weather(daily: DataFrame, weather: DataFrame, start, end,
 
 # --- doors ---------------------------------------------------------------------------------
 
+def door_totals(now, tz: str = BERLIN) -> list[Column]:
+    """Reversals and photocell activations since local midnight, 0 when none."""
+    today = F.col("time").between(local_midnight_utc(ts(now), tz), ts(now))
+    return [F.coalesce(F.sum(F.when(today, F.col(c))), F.lit(0)).cast("long").alias(name)
+            for c, name in (("reversing_count", "reversals"), ("photocell_activations", "photocell_activations"))]
+
+
 def door_totals_today(doors: DataFrame, now, tz: str = BERLIN) -> DataFrame:
-    midnight = local_midnight_utc(ts(now), tz)
-    rows = doors.where((F.col("time") >= midnight) & (F.col("time") <= ts(now)))
-    return rows.agg(
-        F.coalesce(F.sum("reversing_count"), F.lit(0)).cast("long").alias("reversals"),
-        F.coalesce(F.sum("photocell_activations"), F.lit(0)).cast("long")
-        .alias("photocell_activations"))
+    return doors.agg(*door_totals(now, tz))
+
+
+def door_means(start, end) -> list[Column]:
+    return [F.round(F.avg(F.when(_within(start, end), F.col(c))), 0).alias(c) for c in ("avg_opening_ms", "avg_closing_ms")]
 
 
 def door_avg_times(doors: DataFrame, start, end) -> DataFrame:
-    return in_range(doors, start, end).agg(
-        F.round(F.avg("avg_opening_ms"), 0).alias("avg_opening_ms"),
-        F.round(F.avg("avg_closing_ms"), 0).alias("avg_closing_ms"))
+    return doors.agg(*door_means(start, end))
 
 
 def door_time_series(doors: DataFrame, lifts: DataFrame, start, end) -> DataFrame:

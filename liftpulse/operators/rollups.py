@@ -38,6 +38,24 @@ def daily_rollup(events: DataFrame) -> DataFrame:
     return rollup(events, "day")
 
 
+def newest_buckets(events: DataFrame, n: int, unit: str = "hour") -> DataFrame:
+    """The ``n`` newest buckets; of one time, those of smaller lift ids come first.
+
+    Only the newest rows are rolled up, going back further while buckets are
+    lacking, so a long history isn't read for a few rows.
+    """
+    ends = events.agg(F.unix_micros(F.min("time")).alias("lo"), F.unix_micros(F.max("time")).alias("hi")).first()
+    if ends["lo"] is None:
+        return rollup(events, unit)
+    back = 1
+    while True:
+        since = EPOCH + ((dt.timedelta(microseconds=ends["hi"]) // UNITS[unit]) - back) * UNITS[unit]
+        newest = rollup(events.where(F.col("time") >= ts(since)), unit).orderBy(F.desc("bucket"), "elevator_id").limit(n)
+        if since <= EPOCH + dt.timedelta(microseconds=ends["lo"]) or newest.count() == n:
+            return newest
+        back *= 8
+
+
 def rollup_range(rollup_df: DataFrame, elevator_id: int, start, end) -> DataFrame:
     """One lift's buckets in the half-open range ``[start, end)``."""
     return rollup_df.where((F.col("elevator_id") == elevator_id)

@@ -14,6 +14,7 @@ chunk so that retention and corrections touch whole partitions only.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -73,6 +74,28 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     return fresh.join(stored_keys, list(keys), "left_anti")
 
 
+def insert_outcomes(target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                    value: str, time_col: str = "time") -> DataFrame:
+    """What a first-write-wins insert makes of each row of ``batch``.
+
+    Adds ``kept`` (the ``value`` of the row that the table holds under this key
+    afterwards), ``stored_before`` (the key was there already) and ``loaded``
+    (this very row was inserted).  Only the time span of ``batch`` is looked up
+    in ``target``.
+    """
+    ranked = Window.partitionBy(*keys).orderBy(*order)
+    tried = batch.withColumns({"_rank": F.row_number().over(ranked), "_first": F.first(value).over(ranked)})
+    micros = F.unix_micros(time_col)
+    span = batch.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
+    held = target.select(*keys, F.col(value).alias("_held"), F.lit(True).alias("_before"))
+    if span["lo"] is not None:
+        held = held.where(F.col(time_col).between(*(F.timestamp_micros(F.lit(span[end])) for end in ("lo", "hi"))))
+    before = F.coalesce("_before", F.lit(False))
+    return tried.join(held, list(keys), "left").select(
+        *batch.columns, F.when(before, F.col("_held")).otherwise(F.col("_first")).alias("kept"),
+        before.alias("stored_before"), (~before & (F.col("_rank") == 1)).alias("loaded"))
+
+
 def insert_into(target: DataFrame, batch: DataFrame, keys: Sequence[str],
                 order: Sequence[Column], nullable_keys: Sequence[str] = (),
                 time_col: str | None = None) -> DataFrame:
@@ -150,8 +173,8 @@ def apply_retention(df: DataFrame, now, keep, time_col: str = "time",
     """
     from liftpulse.functions import ts, utc
     cutoff = keep(utc(now)) if callable(keep) else utc(now) - keep
-    chunk_end = chunk_start(F.col(time_col), days) + F.expr(f"INTERVAL {days} DAYS")
-    return df.where(chunk_end > ts(cutoff))
+    epoch, chunk = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc), dt.timedelta(days=days)
+    return df.where(F.col(time_col) >= ts(epoch + (cutoff - epoch) // chunk * chunk))
 
 
 def expired_chunks(spark: SparkSession, chunks: DataFrame, now, keep, days: int = 7) -> DataFrame:

@@ -154,3 +154,23 @@ def floor_transitions(events: DataFrame, lifts: DataFrame) -> DataFrame:
              .groupBy("elevator_id", "from_floor", "to_floor").agg(F.count(F.lit(1)).alias("moves")))
     return name_lifts(moves, lifts).select("elevator_id", "elevator_name", "from_floor", "to_floor",
                                            "moves")
+
+
+def missing_days(events: DataFrame) -> DataFrame:
+    """Unbroken runs of UTC dates without events between two dates with events, per lift."""
+    days = events.select("elevator_id", F.to_date("time").alias("day")).distinct()
+    before = F.lag("day").over(Window.partitionBy("elevator_id").orderBy("day"))
+    gaps = days.select("elevator_id", F.date_add(before, 1).alias("gap_start"), F.date_sub("day", 1).alias("gap_end"))
+    return gaps.where("gap_start <= gap_end").withColumn(
+        "missing_days", (F.date_diff("gap_end", "gap_start") + 1).cast("long"))
+
+
+def rows_in_gaps(gaps: DataFrame, rows: DataFrame) -> DataFrame:
+    """``gaps`` with ``found``: how many of ``rows (elevator_id, time)`` fall into each.
+
+    Both sides meet on the day, so no row is compared with more than one gap.
+    """
+    per_day = rows.groupBy("elevator_id", F.to_date("time").alias("day")).agg(F.count("*").alias("n"))
+    each = gaps.select("*", F.explode(F.sequence("gap_start", "gap_end")).alias("day"))
+    return (each.join(per_day, ["elevator_id", "day"], "left").groupBy(*gaps.columns)
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("found")))

@@ -91,3 +91,17 @@ def trips_by_temp_band(daily: DataFrame, weather: DataFrame) -> DataFrame:
 def trips_by_rain_band(daily: DataFrame, weather: DataFrame) -> DataFrame:
     """Mean daily trips per lift in five rain bands."""
     return _trips_by_band(daily, weather, "precipitation", rain_band, "rain_band")
+
+
+def forecast_skill(forecasts: DataFrame, observed: DataFrame) -> DataFrame:
+    """Errors of daily weather forecasts against what was observed, by days ahead.
+
+    ``forecasts (time, received_at, temperature_avg, precipitation)`` holds
+    every revision; ``observed`` has one row for each day and the same measures.
+    """
+    seen = observed.select("time", F.col("temperature_avg").alias("seen_t"), F.col("precipitation").alias("seen_p"))
+    warmer, wetter = F.col("temperature_avg") - F.col("seen_t"), F.col("precipitation") - F.col("seen_p")
+    return (join_dimension(forecasts, seen, "time")
+            .groupBy(F.date_diff("time", "received_at").alias("lead_days"))
+            .agg(F.count("*").alias("forecasts"), F.avg(F.abs(warmer)).alias("temperature_mae"),
+                 F.avg(warmer).alias("temperature_bias"), F.avg(F.abs(wetter)).alias("precipitation_mae")))

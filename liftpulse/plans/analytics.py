@@ -12,6 +12,8 @@ from liftpulse.operators import alerts, anomalies, usage, weather_joins
 from liftpulse.plans import ingest
 from liftpulse.plans.defaults import NOW, RANGE_END, RANGE_START
 
+DAY = dt.timedelta(days=1)
+
 
 def _daily(spark: SparkSession, root: str) -> DataFrame:
     return usage.daily_trips(read_table(spark, root, "lift_events"),
@@ -120,20 +122,20 @@ def alert_trip_deviation(spark: SparkSession, root: str, now=NOW) -> DataFrame:
 
 def alert_error_rate(spark: SparkSession, root: str, now=NOW) -> DataFrame:
     """Fires when more than five ERROR events arrived in the last hour."""
-    return alerts.alert_error_rate(ingest.controller_event_ingest(spark, root), now)
+    return alerts.alert_error_rate(ingest.controller_event_ingest(spark, root, now - DAY), now)
 
 
 def alert_availability(spark: SparkSession, root: str, now=NOW) -> DataFrame:
     """Fires when mean availability over the last hour is below 95 percent."""
-    return alerts.alert_availability(ingest.availability_ingest(spark, root), now)
+    return alerts.alert_availability(ingest.availability_ingest(spark, root, now - DAY), now)
 
 
 def alert_evaluations(spark: SparkSession, root: str, start=RANGE_START,
                       end=RANGE_END) -> DataFrame:
     """Value and breach of the four rules at every 10-minute tick."""
     return alerts.replay_rules(spark, read_table(spark, root, "lift_events"),
-                               ingest.controller_event_ingest(spark, root),
-                               ingest.availability_ingest(spark, root), start, end)
+                               ingest.controller_event_ingest(spark, root, start - DAY),
+                               ingest.availability_ingest(spark, root, start - DAY), start, end)
 
 
 def alert_states(spark: SparkSession, root: str, start=RANGE_START, end=RANGE_END) -> DataFrame:

@@ -6,6 +6,8 @@ operator and evaluates the panel over the dashboard range.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,56 +27,56 @@ def _lifts(spark, root):
 def error_count(spark: SparkSession, root: str, now=NOW, start=RANGE_START,
                 end=RANGE_END) -> DataFrame:
     """ERROR events in the last 24 hours and in the dashboard range."""
-    return panels.error_count(ingest.controller_event_ingest(spark, root), now, start, end)
+    return panels.error_count(ingest.controller_event_ingest(spark, root, min(start, now - dt.timedelta(days=1))), now, start, end)
 
 
 def top_error_category(spark: SparkSession, root: str, start=RANGE_START,
                        end=RANGE_END) -> DataFrame:
     """The most frequent category among ERROR events in range."""
-    return panels.top_error_category(ingest.controller_event_ingest(spark, root), start, end)
+    return panels.top_error_category(ingest.controller_event_ingest(spark, root, start), start, end)
 
 
 def safety_circuit_count(spark: SparkSession, root: str, start=RANGE_START,
                          end=RANGE_END) -> DataFrame:
     """Controller events of category SAFETY_CIRCUIT in range."""
-    return panels.safety_circuit_count(ingest.controller_event_ingest(spark, root), start, end)
+    return panels.safety_circuit_count(ingest.controller_event_ingest(spark, root, start), start, end)
 
 
 def errors_per_hour(spark: SparkSession, root: str, start=RANGE_START,
                     end=RANGE_END) -> DataFrame:
     """Hourly counts of door, drive, safety-circuit and other events."""
-    return panels.errors_per_hour(ingest.controller_event_ingest(spark, root), start, end)
+    return panels.errors_per_hour(ingest.controller_event_ingest(spark, root, start), start, end)
 
 
 def errors_by_category(spark: SparkSession, root: str, start=RANGE_START,
                        end=RANGE_END) -> DataFrame:
     """Controller events per category (NULL is its own group)."""
-    return panels.errors_by_category(ingest.controller_event_ingest(spark, root), start, end)
+    return panels.errors_by_category(ingest.controller_event_ingest(spark, root, start), start, end)
 
 
 def error_log(spark: SparkSession, root: str, start=RANGE_START, end=RANGE_END,
               n: int = 200) -> DataFrame:
     """The newest controller events of the range with local log time."""
-    return panels.error_log(ingest.controller_event_ingest(spark, root), _lifts(spark, root),
+    return panels.error_log(ingest.controller_event_ingest(spark, root, start), _lifts(spark, root),
                             start, end, n)
 
 
 def errors_by_time_of_day(spark: SparkSession, root: str, start=RANGE_START,
                           end=RANGE_END) -> DataFrame:
     """Counts of the four error classes per local clock hour."""
-    return panels.errors_by_time_of_day(ingest.controller_event_ingest(spark, root), start, end)
+    return panels.errors_by_time_of_day(ingest.controller_event_ingest(spark, root, start), start, end)
 
 
 def errors_by_floor(spark: SparkSession, root: str, start=RANGE_START,
                     end=RANGE_END) -> DataFrame:
     """Counts of door, drive and other events per floor label."""
-    return panels.errors_by_floor(ingest.controller_event_ingest(spark, root), start, end)
+    return panels.errors_by_floor(ingest.controller_event_ingest(spark, root, start), start, end)
 
 
 def daily_errors_vs_weather(spark: SparkSession, root: str, start=RANGE_START,
                             end=RANGE_END) -> DataFrame:
     """ERROR events per UTC day next to the day's temperature and rain."""
-    daily = panels.daily_errors(ingest.controller_event_ingest(spark, root), start, end)
+    daily = panels.daily_errors(ingest.controller_event_ingest(spark, root, start), start, end)
     out = panels.against_weather(daily, ingest.daily_weather(spark, root), start, end)
     return out.select("day", "error_count", "temperature_avg", "precipitation")
 
@@ -98,40 +100,40 @@ def weather_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def door_totals_today(spark: SparkSession, root: str, now=NOW) -> DataFrame:
     """Door reversals and photocell activations since local midnight."""
-    return panels.door_totals_today(ingest.door_stats_ingest(spark, root), now)
+    return panels.door_totals_today(ingest.door_stats_ingest(spark, root, now - dt.timedelta(days=2)), now)
 
 
 def door_avg_times(spark: SparkSession, root: str, start=RANGE_START,
                    end=RANGE_END) -> DataFrame:
     """Fleet mean door opening and closing times."""
-    return panels.door_avg_times(ingest.door_stats_ingest(spark, root), start, end)
+    return panels.door_avg_times(ingest.door_stats_ingest(spark, root, start), start, end)
 
 
 def door_time_series(spark: SparkSession, root: str, start=RANGE_START,
                      end=RANGE_END) -> DataFrame:
     """Mean door opening and closing time per lift and period."""
-    return panels.door_time_series(ingest.door_stats_ingest(spark, root), _lifts(spark, root),
+    return panels.door_time_series(ingest.door_stats_ingest(spark, root, start), _lifts(spark, root),
                                    start, end)
 
 
 def door_activity_per_hour(spark: SparkSession, root: str, start=RANGE_START,
                            end=RANGE_END) -> DataFrame:
     """Summed reversals and cycles per lift and UTC hour."""
-    return panels.door_activity_per_hour(ingest.door_stats_ingest(spark, root),
+    return panels.door_activity_per_hour(ingest.door_stats_ingest(spark, root, start),
                                          _lifts(spark, root), start, end)
 
 
 def reversals_by_floor(spark: SparkSession, root: str, start=RANGE_START, end=RANGE_END,
                        names=None) -> DataFrame:
     """Door reversals per floor label and lift (long form of the pivot panel)."""
-    return panels.reversals_by_floor(ingest.door_stats_ingest(spark, root), _lifts(spark, root),
+    return panels.reversals_by_floor(ingest.door_stats_ingest(spark, root, start), _lifts(spark, root),
                                      start, end, names)
 
 
 def daily_doors_vs_weather(spark: SparkSession, root: str, start=RANGE_START,
                            end=RANGE_END) -> DataFrame:
     """Daily reversals and mean opening time next to temperature and rain."""
-    daily = panels.daily_doors(ingest.door_stats_ingest(spark, root), start, end)
+    daily = panels.daily_doors(ingest.door_stats_ingest(spark, root, start), start, end)
     out = panels.against_weather(daily, ingest.daily_weather(spark, root), start, end)
     return out.select("day", "reversals", "avg_opening_ms", "temperature_avg", "precipitation")
 
@@ -147,7 +149,7 @@ def reversals_by_temp_band(spark: SparkSession, root: str) -> DataFrame:
 def avg_availability(spark: SparkSession, root: str, start=RANGE_START,
                      end=RANGE_END) -> DataFrame:
     """Mean availability per lift over the range."""
-    return panels.avg_availability(ingest.availability_ingest(spark, root), _lifts(spark, root),
+    return panels.avg_availability(ingest.availability_ingest(spark, root, start), _lifts(spark, root),
                                    start, end)
 
 
@@ -159,34 +161,34 @@ def current_status(spark: SparkSession, root: str) -> DataFrame:
 def availability_series(spark: SparkSession, root: str, start=RANGE_START,
                         end=RANGE_END) -> DataFrame:
     """Availability per snapshot time and lift."""
-    return panels.series(ingest.availability_ingest(spark, root), _lifts(spark, root),
+    return panels.series(ingest.availability_ingest(spark, root, start), _lifts(spark, root),
                          start, end, "availability_pct")
 
 
 def motor_start_series(spark: SparkSession, root: str, start=RANGE_START,
                        end=RANGE_END) -> DataFrame:
     """Motor starts up and down per counter period and lift."""
-    return panels.series(ingest.count_stats_ingest(spark, root), _lifts(spark, root),
+    return panels.series(ingest.count_stats_ingest(spark, root, start), _lifts(spark, root),
                          start, end, "motor_start_up", "motor_start_down")
 
 
 def call_series(spark: SparkSession, root: str, start=RANGE_START, end=RANGE_END) -> DataFrame:
     """Car and landing calls per counter period and lift."""
-    return panels.series(ingest.count_stats_ingest(spark, root), _lifts(spark, root),
+    return panels.series(ingest.count_stats_ingest(spark, root, start), _lifts(spark, root),
                          start, end, "car_calls", "landing_calls")
 
 
 def time_split_series(spark: SparkSession, root: str, start=RANGE_START,
                       end=RANGE_END) -> DataFrame:
     """Drive, idle and loading ms per duration period and lift."""
-    return panels.series(ingest.time_stats_ingest(spark, root), _lifts(spark, root),
+    return panels.series(ingest.time_stats_ingest(spark, root, start), _lifts(spark, root),
                          start, end, "drive_ms", "idle_ms", "loading_ms")
 
 
 def distance_series(spark: SparkSession, root: str, start=RANGE_START,
                     end=RANGE_END) -> DataFrame:
     """Metres driven per counter period and lift (per period, not cumulative)."""
-    return panels.distance_series(ingest.count_stats_ingest(spark, root), _lifts(spark, root),
+    return panels.distance_series(ingest.count_stats_ingest(spark, root, start), _lifts(spark, root),
                                   start, end)
 
 
@@ -200,7 +202,7 @@ def distance_totals(spark: SparkSession, root: str, start=RANGE_START,
 def daily_motor_starts_vs_weather(spark: SparkSession, root: str, start=RANGE_START,
                                   end=RANGE_END) -> DataFrame:
     """Daily motor starts next to daily mean temperature."""
-    daily = panels.daily_motor_starts(ingest.count_stats_ingest(spark, root), start, end)
+    daily = panels.daily_motor_starts(ingest.count_stats_ingest(spark, root, start), start, end)
     out = panels.against_weather(daily, ingest.daily_weather(spark, root), start, end,
                                  ("temperature_avg",))
     return out.select("day", "motor_starts", "temperature_avg")
@@ -209,7 +211,7 @@ def daily_motor_starts_vs_weather(spark: SparkSession, root: str, start=RANGE_ST
 def daily_idle_vs_weather(spark: SparkSession, root: str, start=RANGE_START,
                           end=RANGE_END) -> DataFrame:
     """Daily mean idle ms next to daily rain."""
-    daily = panels.daily_idle(ingest.time_stats_ingest(spark, root), start, end)
+    daily = panels.daily_idle(ingest.time_stats_ingest(spark, root, start), start, end)
     out = panels.against_weather(daily, ingest.daily_weather(spark, root), start, end,
                                  ("precipitation",))
     return out.select("day", "avg_idle_ms", "precipitation")
@@ -235,13 +237,12 @@ AVAILABILITY_STEPS = (90, 98)
 def dashboard_kpi_bands(spark: SparkSession, root: str, now=NOW, start=RANGE_START,
                         end=RANGE_END) -> DataFrame:
     """Each headline value with its colour band from the threshold steps."""
-    errors = ingest.controller_event_ingest(spark, root)
-    doors = ingest.door_stats_ingest(spark, root)
+    since = min(start, now - dt.timedelta(days=2))
+    errors = ingest.controller_event_ingest(spark, root, since)
+    doors = ingest.door_stats_ingest(spark, root, since)
     renamed = {"reversals": "reversals_today", "photocell_activations": "photocell_today"}
-    parts = [panels.error_count(errors, now, start, end),
-             panels.safety_circuit_count(errors, start, end),
-             panels.door_totals_today(doors, now),
-             panels.door_avg_times(doors, start, end)]
+    parts = [errors.agg(*panels.error_counts(now, start, end), panels.safety_circuits(start, end)),
+             doors.agg(*panels.door_totals(now), *panels.door_means(start, end))]
     long = None
     for part in parts:
         pairs = ", ".join(f"'{renamed.get(c, c)}', CAST({c} AS DOUBLE)" for c in part.columns)

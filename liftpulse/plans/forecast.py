@@ -187,11 +187,9 @@ def forecast_summary(spark: SparkSession, root: str, now=NOW) -> DataFrame:
     return per.join(metrics, "elevator_name", "left")
 
 
-def latest_forecast(spark: SparkSession, root: str, now=NOW, stored: DataFrame | None = None
-                    ) -> DataFrame:
-    """Newest issued forecast per lift and day, clamped at zero."""
-    table = stored if stored is not None else forecast_fleet(spark, root, now)
-    return fc_latest(table)
+def latest_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Newest issued forecast per lift and day from the stored history, clamped at zero."""
+    return fc_latest(read_table(spark, root, "forecasts"))
 
 
 def fc_latest(table: DataFrame) -> DataFrame:
@@ -295,7 +293,7 @@ FROM missing m JOIN clim c
   ON c.day_of_year = CASE WHEN dayofyear(m.ds) IN (SELECT day_of_year FROM clim)
                           THEN dayofyear(m.ds) ELSE (SELECT min(day_of_year) FROM clim) END"""
 
-FIRST_FORECASTS_SQL = """
+LATEST_FORECAST_SQL = """
 WITH newest AS (
   SELECT * FROM forecasts
   QUALIFY row_number() OVER (PARTITION BY time, elevator_name ORDER BY forecast_date DESC, model) = 1)
@@ -303,7 +301,9 @@ SELECT time AT TIME ZONE 'UTC' AS time, elevator_name, model, forecast_date,
        greatest(0, coalesce(yhat, 0)) AS forecast_trips,
        greatest(0, coalesce(yhat_lower, 0)) AS ci_lower,
        greatest(0, coalesce(yhat_upper, 0)) AS ci_upper
-FROM newest ORDER BY time, elevator_name LIMIT 10"""
+FROM newest"""
+
+FIRST_FORECASTS_SQL = LATEST_FORECAST_SQL + " ORDER BY time, elevator_name LIMIT 10"
 
 FORECAST_ACCURACY_SQL = """
 WITH trips AS (

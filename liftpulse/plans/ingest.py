@@ -1,45 +1,63 @@
 """Batch ingest jobs: landed payloads and archives to the stored tables.
 
 Each job returns the table it would store.  The same operators run inside the
-streaming jobs of :mod:`liftpulse.streaming`, one micro-batch at a time.
+streaming jobs of :mod:`liftpulse.streaming`, one micro-batch at a time.  With
+``since``, only records from then on are sure to be complete.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from liftpulse.catalog import read_table
+from liftpulse.functions import ts
+from liftpulse.operators import weather_joins
 from liftpulse.plans.defaults import STATION_ID
 from liftpulse.sources import climate, controller, weather
 
 
-def _payloads(spark: SparkSession, root: str):
-    return read_table(spark, root, "controller_payloads"), read_table(spark, root, "lifts")
+# how far a controller's clock may run ahead of the poller's
+CLOCK_AHEAD = dt.timedelta(days=1)
+
+
+def _payloads(spark: SparkSession, root: str, since: dt.datetime | None):
+    """Payloads that can hold records from ``since`` on, and the lifts.
+
+    A record is polled after it happened, so older polls hold none of them and
+    the scan can skip their rows.  Late records come with newer polls.
+    """
+    payloads = read_table(spark, root, "controller_payloads")
+    if since is not None:
+        payloads = payloads.where(F.col("received_at") >= ts(since - CLOCK_AHEAD))
+    return payloads, read_table(spark, root, "lifts")
 
 
-def availability_ingest(spark: SparkSession, root: str) -> DataFrame:
+def availability_ingest(spark: SparkSession, root: str, since: dt.datetime | None = None) -> DataFrame:
     """Overview payloads to availability snapshots (append-only, repeats kept)."""
-    return controller.flatten_availability(*_payloads(spark, root))
+    return controller.flatten_availability(*_payloads(spark, root, since))
 
 
-def controller_event_ingest(spark: SparkSession, root: str) -> DataFrame:
+def controller_event_ingest(spark: SparkSession, root: str, since: dt.datetime | None = None) -> DataFrame:
     """Event payloads to the error/event table, repeats of overlapping polls dropped."""
-    return controller.flatten_errors(*_payloads(spark, root))
+    return controller.flatten_errors(*_payloads(spark, root, since))
 
 
-def door_stats_ingest(spark: SparkSession, root: str) -> DataFrame:
+def door_stats_ingest(spark: SparkSession, root: str, since: dt.datetime | None = None) -> DataFrame:
     """Door-period payloads to one row per period, lift and door."""
-    return controller.flatten_doors(*_payloads(spark, root))
+    return controller.flatten_doors(*_payloads(spark, root, since))
 
 
-def count_stats_ingest(spark: SparkSession, root: str) -> DataFrame:
+def count_stats_ingest(spark: SparkSession, root: str, since: dt.datetime | None = None) -> DataFrame:
     """Hourly counter payloads to one row per lift and period."""
-    return controller.flatten_count_stats(*_payloads(spark, root))
+    return controller.flatten_count_stats(*_payloads(spark, root, since))
 
 
-def time_stats_ingest(spark: SparkSession, root: str) -> DataFrame:
+def time_stats_ingest(spark: SparkSession, root: str, since: dt.datetime | None = None) -> DataFrame:
     """Hourly duration payloads to one row per lift and period."""
-    return controller.flatten_time_stats(*_payloads(spark, root))
+    return controller.flatten_time_stats(*_payloads(spark, root, since))
 
 
 def weather_daily_ingest(spark: SparkSession, root: str, station_id: str = STATION_ID) -> DataFrame:
@@ -65,6 +83,12 @@ def daily_weather(spark: SparkSession, root: str, station_id: str = STATION_ID)
     return climate_archive_import(spark, root, station_id)
 
 
+def weather_forecast_skill(spark: SparkSession, root: str, station_id: str = STATION_ID) -> DataFrame:
+    """How good the forecast service's daily weather was, by days ahead; every revision counts."""
+    forecasts = weather.parse_daily(read_table(spark, root, "weather_payloads"), station_id).where("time is not null")
+    return weather_joins.forecast_skill(forecasts, climate.observed_days(read_table(spark, root, "climate_lines"), station_id))
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) ------------------
 # Each ``*_CTE`` defines the stored table of one controller feed as a named
 # subquery, so the dashboard panels can build on it.
@@ -317,3 +341,11 @@ daily_weather AS (
 WEATHER_DAILY_INGEST_SQL = f"WITH {WEATHER_DAILY_CTE} SELECT * FROM weather_daily"
 WEATHER_HOURLY_INGEST_SQL = f"WITH {WEATHER_HOURLY_CTE} SELECT * FROM weather_hourly"
 CLIMATE_ARCHIVE_IMPORT_SQL = f"WITH {DAILY_WEATHER_CTE} SELECT * FROM daily_weather"
+
+WEATHER_FORECAST_SKILL_SQL = f"WITH {DAILY_WEATHER_CTE}" + """
+SELECT CAST(f.time AS DATE) - CAST(f.received_at AT TIME ZONE 'UTC' AS DATE) AS lead_days, count(*) AS forecasts,
+       avg(abs(f.temperature_avg - o.temperature_avg)) AS temperature_mae,
+       avg(f.temperature_avg - o.temperature_avg) AS temperature_bias,
+       avg(abs(f.precipitation - o.precipitation)) AS precipitation_mae
+FROM wd_e f JOIN cl_best o ON o.time = f.time GROUP BY 1
+"""

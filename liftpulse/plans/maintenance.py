@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from liftpulse.catalog import read_table
 from liftpulse.functions import join_dimension, ts
-from liftpulse.operators import quality, tables
+from liftpulse.operators import quality, tables, usage
 from liftpulse.plans.defaults import NOW
 from liftpulse.sources import floor_files, floor_polls
 
@@ -100,6 +100,28 @@ def import_report(spark: SparkSession, root: str) -> DataFrame:
         "first_time", "last_time")
 
 
+def _offered_lines(spark: SparkSession, root: str) -> DataFrame:
+    return csv_candidates(*(read_table(spark, root, t) for t in ("floor_csv_lines", "lifts", "lift_sensors"))
+                          ).where(~F.col("quarantine"))
+
+
+def import_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Landed lines that the import drops although they report another floor than the row kept."""
+    tried = tables.insert_outcomes(read_table(spark, root, "lift_events"), _offered_lines(spark, root), EVENT_KEYS,
+                                   [F.col("file_path"), F.col("line_no")], "floor")
+    return tried.where(F.col("floor") != F.col("kept")).select(
+        "file_path", "line_no", "time", "elevator_id", F.col("floor").alias("line_floor"),
+        F.col("kept").alias("kept_floor"), "stored_before")
+
+
+def history_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Days missing from each lift's floor history, with the landed lines that could fill them."""
+    lifts = usage.lift_names(read_table(spark, root, "lifts"))
+    gaps = join_dimension(usage.missing_days(read_table(spark, root, "lift_events")), lifts, "elevator_id")
+    return usage.rows_in_gaps(gaps, _offered_lines(spark, root).select("elevator_id", "time")).select(
+        "elevator_id", "elevator_name", "gap_start", "gap_end", "missing_days", F.col("found").alias("csv_lines"))
+
+
 # --- live floor polls --------------------------------------------------------------------
 
 def map_polls(polls: DataFrame, sources: DataFrame, lifts: DataFrame
@@ -464,3 +486,29 @@ accepted AS (
 DEAD_LETTER_BACKLOG_SQL = "WITH " + POLL_ELEMENTS_CTE + """
 SELECT count(*) AS open_entries FROM accepted
 WHERE elevator_name NOT IN (SELECT name FROM lifts)"""
+
+_OFFERED = "WITH " + _CSV_LINES + """,
+offered AS (
+  SELECT k.file_path, k.line_no, k.time, l.id AS elevator_id, CAST(k.floor_value AS SMALLINT) AS floor
+  FROM kept k JOIN lifts l ON l.name = k.lift_name WHERE k.floor_value <= 100)"""
+
+IMPORT_CONFLICTS_SQL = _OFFERED + """
+SELECT o.file_path, o.line_no, o.time, o.elevator_id, o.floor AS line_floor,
+       coalesce(e.floor, w.floor) AS kept_floor, e.floor IS NOT NULL AS stored_before
+FROM offered o
+JOIN (SELECT time, elevator_id, arg_min(floor, (file_path, line_no)) AS floor FROM offered GROUP BY 1, 2) w
+  USING (time, elevator_id)
+LEFT JOIN lift_events e ON e.time AT TIME ZONE 'UTC' = o.time AND e.elevator_id = o.elevator_id
+WHERE o.floor <> coalesce(e.floor, w.floor)
+"""
+
+HISTORY_GAPS_SQL = _OFFERED + """,
+days AS (SELECT DISTINCT elevator_id, CAST(time AT TIME ZONE 'UTC' AS DATE) AS day FROM lift_events),
+gaps AS (
+  SELECT elevator_id, day AS gap_end, lag(day) OVER (PARTITION BY elevator_id ORDER BY day) AS gap_start FROM days)
+SELECT g.elevator_id, l.name AS elevator_name, g.gap_start + 1 AS gap_start, g.gap_end - 1 AS gap_end,
+       g.gap_end - g.gap_start - 1 AS missing_days,
+       (SELECT count(*) FROM offered o WHERE o.elevator_id = g.elevator_id
+          AND CAST(o.time AS DATE) > g.gap_start AND CAST(o.time AS DATE) < g.gap_end) AS csv_lines
+FROM gaps g JOIN lifts l ON l.id = g.elevator_id WHERE g.gap_end - g.gap_start > 1
+"""

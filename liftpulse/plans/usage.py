@@ -101,8 +101,8 @@ def recent_events(spark: SparkSession, root: str, elevator_id: int = 1, now=NOW,
 
 def newest_hourly_buckets(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The ``n`` newest buckets of the hourly rollup."""
-    return (hourly_rollup(spark, root).orderBy(F.col("bucket").desc(), "elevator_id").limit(n)
-            .select("bucket", "elevator_id", "avg_floor", "trip_count"))
+    return rollups.newest_buckets(read_table(spark, root, "lift_events"), n).select(
+        "bucket", "elevator_id", "avg_floor", "trip_count")
 
 
 def floor_transitions(spark: SparkSession, root: str) -> DataFrame:

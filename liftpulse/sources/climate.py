@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftpulse.functions import join_dimension
-from liftpulse.operators.tables import upsert
+from liftpulse.operators.tables import first_per_key, upsert
 from liftpulse.sources.weather import DAILY_COLUMNS
 
 PRODUCT_PREFIX = "produkt_klima_tag"
@@ -87,6 +87,12 @@ def climate_daily(lines: DataFrame, station_id: str) -> DataFrame:
     return rows
 
 
+def observed_days(lines: DataFrame, station_id: str) -> DataFrame:
+    """One row for each day that an archive holds, the same that :func:`import_climate` writes."""
+    return first_per_key(climate_daily(lines, station_id), ["time", "station_id"],
+                         [F.col("archive_rank").desc(), F.col("archive").desc()])
+
+
 def import_climate(daily: DataFrame, lines: DataFrame, station_id: str) -> DataFrame:
     """The daily weather table after upserting the archives over ``daily``.
 

@@ -141,19 +141,51 @@ def ingest_floor_polls(spark: SparkSession, root: str, base: str, max_files: int
     _run(read_stream(spark, root, "floor_polls", max_files), base, "floor_polls", write)
 
 
-def ingest_controller(spark: SparkSession, root: str, base: str, max_files: int | None = None) -> None:
-    """Stream the controller payloads into the five controller tables."""
+def ingest_controller(spark: SparkSession, root: str, base: str, max_files: int | None = None,
+                      feeds: Sequence[str] = tuple(CONTROLLER_FEEDS)) -> None:
+    """Stream the controller payloads of ``feeds`` into their tables."""
     lifts = read_table(spark, root, "lifts")
     named = F.create_map(*(F.lit(x) for kind, feed in CONTROLLER_FEEDS.items() for x in (kind, feed.name)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _count_landed(batch, F.array(F.try_element_at(named, F.col("feed"))), base, "controller_payloads", batch_id)
-        for feed in CONTROLLER_FEEDS.values():
+        for feed in (CONTROLLER_FEEDS[kind] for kind in feeds):
             insert_batch(feed.parse(batch, lifts), base, feed, batch_id)
 
     _run(read_stream(spark, root, "controller_payloads", max_files), base, "controller_payloads", write)
 
 
+def _controller_table(spark: SparkSession, root: str, kind: str, base: str | None) -> DataFrame:
+    base = base or work_path(spark, f"stored_{kind}", unique=True)
+    ingest_controller(spark, root, base, feeds=[kind])
+    return read_stored(spark, root, base, CONTROLLER_FEEDS[kind]).drop("chunk")
+
+
+def availability_ingest(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Overview payloads as a stream into availability snapshots; repeats are kept."""
+    return _controller_table(spark, root, "overview", base)
+
+
+def controller_event_ingest(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Event payloads as a stream into the error/event table, each event once."""
+    return _controller_table(spark, root, "events", base)
+
+
+def door_stats_ingest(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Door payloads as a stream into one row per period, lift and door."""
+    return _controller_table(spark, root, "doors", base)
+
+
+def count_stats_ingest(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Counter payloads as a stream into one row per period and lift."""
+    return _controller_table(spark, root, "counts", base)
+
+
+def time_stats_ingest(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Duration payloads as a stream into one row per period and lift."""
+    return _controller_table(spark, root, "times", base)
+
+
 def ingest_weather(spark: SparkSession, root: str, base: str, max_files: int | None = None) -> None:
     """Stream the forecast service's responses into the daily and hourly weather tables."""
     lifts = read_table(spark, root, "lifts")

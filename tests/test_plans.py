@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from liftpulse.plans import ingest, usage
+from liftpulse.plans import dashboards, ingest, usage
 
 
 def _plan(df) -> str:
@@ -38,3 +38,20 @@ def test_controller_events_parse_once_and_dedup_map_side(spark, sf_small):
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert formatted.count("controller_payloads.parquet") == 1
     assert "WindowGroupLimit" in formatted
+
+
+def test_dashboard_range_reaches_the_payload_scan(spark, sf_small):
+    for panel in (dashboards.errors_per_hour, dashboards.door_avg_times, dashboards.call_series):
+        formatted = panel(spark, sf_small)._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        assert "GreaterThanOrEqual(received_at,2026-04-22" in formatted
+
+
+def test_newest_buckets_go_back_while_rows_are_lacking(spark):
+    from liftpulse.operators import rollups
+    rows = spark.range(6).selectExpr("timestamp_seconds(1777000000 - id * id * 40000) AS time", "1L AS elevator_id",
+                                     "cast(id AS smallint) AS floor")
+    newest = rollups.rollup(rows).orderBy("bucket", ascending=False)
+    for n in (1, 4, 9):
+        assert rollups.newest_buckets(rows, n).collect() == newest.limit(n).collect()
+    assert rollups.newest_buckets(rows.limit(0), 3).count() == 0
