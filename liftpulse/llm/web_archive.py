@@ -31,10 +31,12 @@ def payload_chunks(pages: DataFrame) -> DataFrame:
     A NULL payload counts as empty.  Text that looks like a record's first
     line is cut in two, so that it never stands whole in an archive.
     """
-    pieces = F.split(F.coalesce("html", F.lit("")), r"(?<=WARC)(?=/1\.1)", -1)
-    sized = F.flatten(F.transform(pieces, lambda p: F.transform(
+    html = F.coalesce("html", F.lit(""))
+    pieces = F.split(html, r"(?<=WARC)(?=/1\.1)", -1)
+    cut = F.flatten(F.transform(pieces, lambda p: F.transform(
         F.sequence(F.lit(0), F.greatest(F.lit(0), F.floor((F.length(p) - 1) / CHUNK_CHARS)).cast("int")),
         lambda i: p.substr(i * CHUNK_CHARS + 1, F.lit(CHUNK_CHARS)))))
+    sized = F.when((F.octet_length(html) > CHUNK_CHARS) | F.contains(html, F.lit("WARC/1.1")), cut).otherwise(F.array(html))
     return (pages.where("page_id is not null").select("page_id", "url", sized.alias("all"))
             .select("page_id", "url", F.size("all").alias("chunks"), F.posexplode("all").alias("chunk", "data")))
 
@@ -142,14 +144,36 @@ def archive_summary(spark: SparkSession, path: str) -> DataFrame:
     Sizes and digests are measured on the stored payloads; a revisit shows
     those of the record that it refers to.
     """
-    records = read_archives(spark, path)
-    alone = records.where("chunk = 0 and last and kind = 'response'").withColumn("chunks", F.lit(1))
-    parted = (records.where("kind <> 'revisit' and not (chunk = 0 and last)")
-              .withColumn("chunks", F.when(F.col("last"), F.col("chunk") + 1).otherwise(F.lit(-1)))
-              .repartition("page_id").sortWithinPartitions("page_id", "chunk"))
-    stored = saved(chunk_digests(alone).unionByName(chunk_digests(parted)), "stored-digests")
-    again = records.where("kind = 'revisit'").select(F.col("page_id").alias("visit"), F.col("refers_to").alias("page_id"))
+    with_workers(spark)
+    measured = saved(read_archives(spark, path).mapInArrow(
+        _measured, "page_id long, refers_to long, chunk int, chunks int, payload_bytes long, payload_digest string, data binary"),
+        "stored-records")
+    whole = measured.where("data is null")
+    parted = measured.where("data is not null").repartition("page_id").sortWithinPartitions("page_id", "chunk")
+    stored = (whole.where("refers_to is null").select("page_id", "payload_bytes", "payload_digest")
+              .unionByName(chunk_digests(parted)))
+    again = whole.where("refers_to is not null").select(F.col("page_id").alias("visit"), F.col("refers_to").alias("page_id"))
     return (stored.select("*", F.lit("response").alias("record_type"), F.lit(None).cast("long").alias("refers_to"))
             .unionByName(stored.join(again, "page_id").select(
                 F.col("visit").alias("page_id"), "payload_bytes", "payload_digest",
                 F.lit("revisit").alias("record_type"), F.col("page_id").alias("refers_to"))))
+
+
+def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size and digest of payloads that one record holds whole; parts of longer ones pass with their data."""
+    for batch in batches:
+        rows = []
+        for page, kind, first, chunk, last, data in zip(*(batch.column(c) for c in (
+                "page_id", "kind", "refers_to", "chunk", "last", "data"))):
+            page, chunk, last = page.as_py(), chunk.as_py(), last.as_py()
+            if kind.as_py() == "revisit":
+                rows.append((page, first.as_py(), 0, 1, None, None, None))
+            elif chunk == 0 and last:
+                data = data.as_buffer()
+                rows.append((page, None, 0, 1, data.size, hashlib.sha1(data).hexdigest(), None))
+            else:
+                rows.append((page, None, chunk, chunk + 1 if last else -1, None, None, data.as_py()))
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.string(), pa.binary())
+        columns = zip(*rows) if rows else ((),) * len(kinds)
+        yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=[
+            "page_id", "refers_to", "chunk", "chunks", "payload_bytes", "payload_digest", "data"])
