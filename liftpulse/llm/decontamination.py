@@ -18,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from liftpulse.llm.store import texts_of, with_workers
-from liftpulse.llm.words import U64, Words, shingles, word_slices
+from liftpulse.llm.words import U64, Words, mix, powers, word_slices
 
 STEP = 48                # passages have two steps of words and start at every step
 PIECE_BLOCK = 512        # pieces of benchmark items, a step of words at most, handled in one run over the documents
 LEAST_ITEM_WORDS = 8
+PHRASE_WORDS = 20        # items up to this length are also looked up word for word: long passages dilute them
 RANK = 128               # directions of the documents, besides one for each piece
 COMMON = 0.02            # terms in a larger share of the texts only count if an item lacks rarer ones
 RARE_TERMS = 12
@@ -158,6 +159,19 @@ class _Finder:
                                    "overlap": pa.array(overlaps, pa.float64())})
 
 
+class _Runs:
+    """Hashes of every run of so many consecutive words."""
+
+    def __init__(self, words: np.ndarray):
+        up, self.down = powers(max(21, len(words).bit_length()))
+        self.sums = np.append(U64(0), np.cumsum(mix(words) * up[:len(words)]))
+
+    def of(self, size: int) -> np.ndarray:
+        if size >= len(self.sums):
+            return self.sums[:0]
+        return mix((self.sums[size:] - self.sums[:-size]) * self.down[:len(self.sums) - size])
+
+
 class _Phrases(_Finder):
     """Short benchmark items, by the hash of their word sequence."""
 
@@ -167,18 +181,25 @@ class _Phrases(_Finder):
     @classmethod
     def prepare(cls, items: pa.Table) -> _Phrases | None:
         short = [(i, w) for i, w in _items(items) if 0 < len(w) < LEAST_ITEM_WORDS]
-        if not short:
-            return None
-        return cls([i for i, _ in short], np.array([len(w) for _, w in short]),
-                   np.concatenate([shingles(w, len(w)) for _, w in short]))
+        return cls.of(*zip(*short)) if short else None
+
+    @classmethod
+    def of(cls, ids: list[int], words: list[np.ndarray]) -> _Phrases:
+        sizes = np.array([len(w) if len(w) <= PHRASE_WORDS else 0 for w in words])
+        return cls(ids, sizes, np.array([_Runs(w).of(len(w))[0] for w in words], dtype=U64))
 
     def _matches(self, words: Words) -> dict[tuple[int, int], float]:
-        found = {}
-        for size in np.unique(self.sizes):
+        found, runs = {}, _Runs(words.hashes)
+        for size in np.unique(self.sizes[self.sizes > 0]):
             own = np.flatnonzero(self.sizes == size)
-            for text in range(len(words)):
-                held = np.isin(self.hashes[own], shingles(words.of(text), int(size)))
-                found.update(((text, int(item)), 1.0) for item in own[held])
+            own = own[np.argsort(self.hashes[own])]
+            hashes, here = self.hashes[own], runs.of(int(size))
+            first = np.searchsorted(hashes, here)
+            at = np.flatnonzero(hashes[np.minimum(first, len(own) - 1)] == here)
+            text = np.searchsorted(words.offsets, at, side="right") - 1
+            for start, i in zip(at.tolist(), text.tolist()):
+                if start + size <= words.offsets[i + 1]:
+                    found.update(((i, int(item)), 1.0) for item in own[hashes == here[start]])
         return found
 
 
@@ -188,6 +209,7 @@ class _Search(_Finder):
     def __init__(self, ids, words, owners, terms, rarity, space, pieces):
         self.ids, self.words, self.owners = ids, words, owners
         self.terms, self.rarity, self.space, self.pieces = terms, rarity, space, pieces
+        self.phrases = _Phrases.of(ids, words)
 
     @classmethod
     def prepare(cls, texts: DataFrame, items: pa.Table) -> _Search | None:
@@ -213,7 +235,7 @@ class _Search(_Finder):
     def _matches(self, words: Words) -> dict[tuple[int, int], float]:
         matrix, base = _passages(words, self.terms, self.rarity)
         near = _unit(matrix.times(self.space)) @ self.pieces.T
-        best: dict[tuple[int, int], float] = defaultdict(float)
+        best = defaultdict(float, self.phrases._matches(words))
         for row, piece in zip(*np.nonzero(near >= COSINE)):
             passage, item = matrix.names[row], int(self.owners[piece])
             text = int(np.searchsorted(base, passage, side="right")) - 1

@@ -28,7 +28,8 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFram
     """``(doc_id, text, n_lines, removed_lines)``, one row per row of ``docs``.
 
     Lines are compared by their words, so spacing and ASCII case don't count.
-    A passage repeated within one text goes as well.  Passages of fewer than
+    A passage repeated within one text goes as well, from the end of its first
+    occurrence on.  Passages of fewer than
     ``least_words`` words stay.  NULL texts become empty ones; of repeated rows
     with one ``doc_id`` each loses what that id repeats from before.
     """
@@ -40,9 +41,9 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFram
     marks = (windows.select("mark", "doc_id", "anchor").distinct().groupBy("mark")
              .agg(F.count("*").alias("n")).where("n > 1").select("mark"))
     again = windows.join(marks, "mark", "left_semi")
-    starts = again.groupBy("passage").agg(F.min(F.struct("doc_id", "first")).alias("origin"), F.count("*").alias("n"))
+    starts = again.groupBy("passage").agg(F.min(F.struct("doc_id", "first", "last")).alias("origin"), F.count("*").alias("n"))
     later = (again.join(starts.where("n > 1"), "passage")
-             .where(F.struct("doc_id", "first") != F.col("origin")).select("doc_id", "first", "last").distinct())
+             .where((F.col("doc_id") != F.col("origin.doc_id")) | (F.col("first") > F.col("origin.last"))).select("doc_id", "first", "last").distinct())
     order = W.partitionBy("doc_id").orderBy("first", "last")
     reach = F.max("last").over(order.rowsBetween(W.unboundedPreceding, -1))
     runs = (later.withColumn("new", F.coalesce(F.col("first") > reach + 1, F.lit(True)).cast("int"))

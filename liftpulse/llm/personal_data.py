@@ -16,7 +16,7 @@ from liftpulse.llm.store import texts_of
 # kind: pattern, a cheap pattern every text with a match contains, base score
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-CARD = r"[0-9](?:[\x20-]?+[0-9])++"
+CARD = r"[0-9](?:[\x20-]?+[0-9]){11,}+"  # fewer digits are no card
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -31,6 +31,8 @@ CONTEXT = {
     "iban": "iban|bank|account|konto|compte|cuenta",
 }
 CONTEXT_CHARS = 40
+BLOCK = 256
+PLACED = "array<struct<start:int,end:int,match:string,near:string>>"
 
 
 def _luhn(digits: Column) -> Column:
@@ -67,21 +69,34 @@ def _confirmed(kind: str, match: Column) -> Column:
 def _spans(text: Column, kind: str, pattern: str) -> Column:
     """Confirmed spans of one kind, in order, with a score that nearby words raise."""
     matches = F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(1))
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
-    steps = F.arrays_zip(F.transform(matches, lambda m: m).alias("match"), F.slice(gaps, 1, F.size(matches)).alias("gap"))
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int,match:string>>").alias("found"))
-    placed = F.aggregate(steps, start, lambda a, s: F.struct(
-        (a["end"] + s["gap"] + F.length(s["match"])).alias("end"),
-        F.concat(a["found"], F.array(F.struct(
-            (a["end"] + s["gap"]).alias("start"),
-            (a["end"] + s["gap"] + F.length(s["match"])).alias("end"),
-            s["match"].alias("match")))).alias("found")))["found"]
+    between = F.split(text, pattern, -1)
+    steps = F.arrays_zip(F.transform(matches, lambda m: m).alias("match"), F.slice(between, 1, F.size(matches)).alias("before"),
+                         F.slice(between, 2, F.size(matches)).alias("after"))
+
+    def placed_from(end: Column, some: Column) -> Column:
+        """Where the last of ``some`` matches ends, and all of them with their places."""
+        start = F.struct(end.alias("end"), F.array().cast(PLACED).alias("found"))
+        return F.aggregate(some, start, lambda a, s: F.struct(
+            (a["end"] + F.length(s["before"]) + F.length(s["match"])).alias("end"),
+            F.concat(a["found"], F.array(F.struct(
+                (a["end"] + F.length(s["before"])).alias("start"),
+                (a["end"] + F.length(s["before"]) + F.length(s["match"])).alias("end"), s["match"].alias("match"),
+                F.concat(F.substring(s["before"], -CONTEXT_CHARS, CONTEXT_CHARS), F.lit(" "),
+                         F.substring(s["after"], 1, CONTEXT_CHARS)).alias("near")))).alias("found")))
+
+    def in_blocks(all_steps: Column) -> Column:
+        """Places of all matches, one block after the other: a list that grows is copied for each step."""
+        blocks = F.transform(F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(all_steps) - 1), F.lit(BLOCK)),
+                             lambda first: F.slice(all_steps, first + 1, F.lit(BLOCK)))
+        start = F.struct(F.lit(0).alias("end"), F.array().cast(f"array<{PLACED}>").alias("found"))
+        return F.flatten(F.aggregate(blocks, start, lambda a, some: F.get(F.transform(
+            F.array(placed_from(a["end"], some)), lambda now: F.struct(
+                now["end"].alias("end"), F.concat(a["found"], F.array(now["found"])).alias("found"))), F.lit(0)))["found"])
+
+    placed = F.get(F.transform(F.array(steps), in_blocks), F.lit(0))
 
     def scored(s: Column) -> Column:
-        first = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-        around = F.concat(text.substr(first + 1, s["start"] - first), F.lit(" "),
-                          text.substr(s["end"] + 1, F.lit(CONTEXT_CHARS)))
-        bonus = F.when(F.lower(around).rlike(CONTEXT[kind]), 0.1).otherwise(0.0)
+        bonus = F.when(F.lower(s["near"]).rlike(CONTEXT[kind]), 0.1).otherwise(0.0)
         return F.struct(s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
                         s["end"].alias("end"), F.round(F.lit(BASE_SCORES[kind]) + bonus, 2).alias("score"))
 

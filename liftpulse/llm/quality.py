@@ -1,10 +1,11 @@
 """Quality scores by nearest-neighbour voting in a latent-semantic space.
 
-A text's terms are 4-grams of character classes (a sign stands for itself)
-and words that repeat the one before.  Their TF-IDF vectors are projected on
-the leading singular directions of a bounded labelled sample; every document
-is then compared with all vectors of that sample, in blocks, and its nearest
-ones vote with their similarity.
+A text's terms are its words, and for its form 4-grams of character classes (a
+sign stands for itself) and words that repeat the one before.  Their TF-IDF
+vectors are projected on the leading singular directions of a bounded labelled
+sample, found by a randomised decomposition whose products run in the tasks.
+Every document is then compared with all vectors of that sample, in blocks,
+and its nearest ones vote with their similarity.
 """
 
 from __future__ import annotations
@@ -15,10 +16,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from liftpulse.llm.store import texts_of, with_workers
+from liftpulse.llm.store import saved, texts_of, with_workers
 from liftpulse.llm.words import U64, Words, mix, word_slices
 
-TERMS = 2048
+FORMS = 2048
+WORDS = 2048
+TERMS = FORMS + WORDS
+WORD_WEIGHT = 0.5
+SLICE_ROWS = 1024
+SAMPLE_PARTS = 8
 SAMPLE_ROWS = 4000
 RANK = 48
 NEIGHBOURS = 25
@@ -36,31 +42,41 @@ def _character_classes() -> np.ndarray:
 CLASSES = _character_classes()
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    """Parts of a batch with few rows and few bytes, so that their term counts stay small."""
+    for start in range(0, batch.num_rows, SLICE_ROWS):
+        part = batch.slice(start, SLICE_ROWS)
+        for first, last, words in word_slices(part.column("text")):
+            yield part.slice(first, last - first), words
+
+
 def _term_counts(words: Words) -> np.ndarray:
+    """Counts of forms, then of hashed words, one row for each text."""
     texts = len(words)
-    counts = np.zeros(texts * TERMS, dtype=np.int64)
+    forms = np.zeros(texts * FORMS, dtype=np.int64)
     code = CLASSES[words.data]
     owner = np.repeat(np.arange(texts), np.diff(words.byte_offsets))
     if len(code) > 3:
         grams = mix((code[:-3] << U64(24)) | (code[1:-2] << U64(16)) | (code[2:-1] << U64(8)) | code[3:])
         whole = owner[:-3] == owner[3:]
-        terms = (grams % U64(TERMS - 1)).astype(np.int64) + owner[:-3] * TERMS
-        counts = np.bincount(terms[whole], minlength=texts * TERMS)
-    counts = counts.reshape(texts, TERMS)
+        terms = (grams % U64(FORMS - 1)).astype(np.int64) + owner[:-3] * FORMS
+        forms = np.bincount(terms[whole], minlength=texts * FORMS)
+    forms = forms.reshape(texts, FORMS)
     again = np.flatnonzero(words.hashes[1:] == words.hashes[:-1]) + 1
-    counts[:, -1] = np.diff(np.searchsorted(again, words.offsets)) * 8
-    return counts
+    forms[:, -1] = np.diff(np.searchsorted(again, words.offsets)) * 8
+    named = (words.hashes % U64(WORDS)).astype(np.int64) + np.repeat(np.arange(texts), np.diff(words.offsets)) * WORDS
+    return np.hstack([forms, np.bincount(named, minlength=texts * WORDS).reshape(texts, WORDS)])
 
 
 def _weighted(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     x = np.log1p(counts).astype(np.float32) * rarity
-    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
+    return np.hstack([_unit(x[:, :FORMS]), WORD_WEIGHT * _unit(x[:, FORMS:])])
 
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = np.zeros(TERMS, dtype=np.int64)
     for batch in batches:
-        for _, _, words in word_slices(batch.column("text")):
+        for _, words in _slices(batch):
             held += (_term_counts(words) > 0).sum(axis=0)
     yield pa.record_batch({"term": pa.array(np.arange(TERMS)), "texts": pa.array(held)})
 
@@ -86,33 +102,67 @@ def score_quality(docs: DataFrame, labels: DataFrame, learns: Column, sample_row
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, words in word_slices(batch.column("text")):
+            for part, words in _slices(batch):
                 x = _weighted(_term_counts(words), rarity).astype(np.float16)
-                yield pa.record_batch({"label": batch.column("label").slice(first, last - first),
-                                       "vector": pa.array([v.tobytes() for v in x], pa.binary())})
-
-    sample = (texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).select("text", "label")
-              .mapInArrow(vectors, "label int, vector binary").toArrow())
-    voters, share, space = np.zeros((0, RANK), np.float32), 0.5, np.zeros((TERMS, RANK), np.float32)
-    votes = sample.column("label").to_numpy().astype(np.float32)
-    if len(votes):
-        x = np.stack([np.frombuffer(v.as_buffer(), np.float16) for v in sample.column("vector")]).astype(np.float32)
-        _, directions = np.linalg.eigh(x.T @ x)
-        space = directions[:, -RANK:].astype(np.float32)
-        voters, share = _unit(x @ space), float(votes.mean())
+                yield pa.record_batch({"label": part.column("label"), "vector": pa.array([v.tobytes() for v in x], pa.binary())})
+
+    sample = saved(texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).select("text", "label")
+                   .mapInArrow(vectors, "label int, vector binary"), "labelled-vectors").coalesce(SAMPLE_PARTS)
+    space = _leading_directions(sample)
+    votes, voters = _projected(sample, space)
+    share = float(votes.mean()) if len(votes) else 0.5
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, words in word_slices(batch.column("text")):
+            for part, words in _slices(batch):
                 counts = _term_counts(words)
                 score = _vote(_unit(_weighted(counts, rarity) @ space), voters, votes, share)
                 score[counts.sum(axis=1) == 0] = share
-                yield pa.record_batch({"doc_id": batch.column("doc_id").slice(first, last - first),
-                                       "score": pa.array(score.astype(np.float64))})
+                yield pa.record_batch({"doc_id": part.column("doc_id"), "score": pa.array(score.astype(np.float64))})
 
     return texts.mapInArrow(run, "doc_id long, score double")
 
 
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    vectors = b"".join(v.as_buffer() for v in batch.column("vector"))
+    return np.frombuffer(vectors, np.float16).reshape(batch.num_rows, TERMS).astype(np.float32)
+
+
+def _leading_directions(sample: DataFrame, passes: int = 3) -> np.ndarray:
+    """The sample's ``RANK`` leading singular directions.
+
+    Each pass multiplies a thin random matrix with the sample's covariance;
+    every task sends one product of that thin shape.
+    """
+    thin = np.random.default_rng(7).standard_normal((TERMS, RANK + 16)).astype(np.float32)
+    for _ in range(passes):
+        def product(batches: Iterator[pa.RecordBatch], thin: np.ndarray = thin) -> Iterator[pa.RecordBatch]:
+            total = np.zeros_like(thin)
+            for batch in batches:
+                x = _matrix(batch)
+                total += x.T @ (x @ thin)
+            yield pa.record_batch({"part": pa.array([total.tobytes()], pa.binary())})
+
+        total = np.zeros_like(thin)
+        for part in sample.mapInArrow(product, "part binary").toLocalIterator():
+            total += np.frombuffer(part[0], np.float32).reshape(thin.shape)
+        thin = np.linalg.svd(total, full_matrices=False)[0]
+    return np.ascontiguousarray(thin[:, :RANK])
+
+
+def _projected(sample: DataFrame, space: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Labels and unit vectors of the sample in ``space``."""
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"label": batch.column("label"), "vector": pa.array(
+                [v.tobytes() for v in _unit(_matrix(batch) @ space)], pa.binary())})
+
+    rows = sample.mapInArrow(project, "label int, vector binary").toArrow()
+    vectors = b"".join(v.as_buffer() for v in rows.column("vector"))
+    return (rows.column("label").to_numpy().astype(np.float32),
+            np.frombuffer(vectors, np.float32).reshape(rows.num_rows, space.shape[1]))
+
+
 def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 

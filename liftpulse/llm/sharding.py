@@ -55,7 +55,7 @@ def assign_shards(docs: DataFrame, key: Column | None = None, shards: int = 8, r
     room = -(-total // shards)
     linked = rows.where("key is not null").groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     mix = F.pmod(F.xxhash64("doc_id", "row"), F.lit(1 << 40)) / float(1 << 40)
-    now = saved(rows.join(linked, "key", "left").withColumn("rank", mix)
+    now = saved(_beside(rows, linked).withColumn("rank", mix)
                 .withColumn("shard", F.floor(F.col("rank") * shards).cast("int"))
                 .withColumn("spread", F.when(F.col("members") * 4 > room, F.col("rank")).otherwise(
                     F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / float(1 << 30)))  # large groups move in parts
@@ -66,6 +66,35 @@ def assign_shards(docs: DataFrame, key: Column | None = None, shards: int = 8, r
     return _evened(now, shards, total)
 
 
+def _beside(rows: DataFrame, keyed: DataFrame) -> DataFrame:
+    """``rows`` with the columns that ``keyed`` has for their key.
+
+    Rows without a key stay out of the join, which would send all of them to one task.
+    """
+    return rows.where("key is not null").join(keyed, "key", "left").unionByName(
+        rows.where("key is null"), allowMissingColumns=True)
+
+
+def shard_rows(docs: DataFrame, shards: int = 8) -> DataFrame:
+    """``docs`` with all its columns, each row with its ``shard`` and ``slot``.
+
+    Rows with one id and text are interchangeable, so their places are dealt
+    out to them by number.  Columns named ``shard`` or ``slot`` are replaced.
+    """
+    placed = assign_shards(docs, shards=shards).withColumnRenamed("text_crc32", "_crc")
+    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    same = W.partitionBy("doc_id", "_crc").orderBy("_size")
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_copy", F.row_number().over(same))
+
+    left = numbered(docs.drop("shard", "slot").withColumns({"_crc": crc, "_size": F.coalesce(F.octet_length("text"), F.lit(-1))}))
+    right = numbered(placed.withColumn("_size", F.col("size"))).select(
+        F.col("doc_id").alias("_id"), F.col("_crc").alias("_sum"), F.col("_copy").alias("_number"), "shard", "slot")
+    return left.join(right, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_crc") == F.col("_sum")) & (
+        F.col("_copy") == F.col("_number"))).drop("_id", "_sum", "_number", "_crc", "_size", "_copy")
+
+
 def _propagated(now: DataFrame, shards: int, room: int, turn: int) -> DataFrame:
     """One round: whole groups of neighbours move where most of them are, within quotas."""
     votes = (now.where("key is not null").groupBy("key").agg(_per_shard(shards, F.lit(1)).alias("votes"))
@@ -73,7 +102,7 @@ def _propagated(now: DataFrame, shards: int, room: int, turn: int) -> DataFrame:
              .withColumn("best", F.filter(F.sequence(F.lit(0), F.lit(shards - 1)),
                                           lambda j: F.get("votes", j) == F.col("most")))
              .withColumn("wanted", F.get("best", F.pmod(F.xxhash64("key", F.lit(turn)), F.size("best")).cast("int"))))
-    asked = now.join(votes.select("key", "wanted"), "key", "left").withColumn(
+    asked = _beside(now, votes.select("key", "wanted")).withColumn(
         "draw", (F.col("spread") + 0.38 * turn) % 1)
     moves = F.col("wanted").isNotNull() & (F.col("wanted") != F.col("shard"))
     flow = {(r["shard"], r["wanted"]): r["n"] for r in

@@ -6,6 +6,7 @@ All texts, numbers and addresses here are made up for the tests.
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -88,6 +89,23 @@ def test_short_closing_line_goes_with_a_repeated_passage(spark):
     assert got == {0: (passage, 0), 1: ("", 4), 2: ("first\nlast", 4), 3: (_prose(24, 30), 1)}
 
 
+def test_overlapping_repeats_keep_their_first_occurrence(spark):
+    line = "one two three four five"
+    rows = spark.createDataFrame([(0, "\n".join([line] * 20)), (1, "\n".join([line] * 12))], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(rows).collect()}
+    assert got == {0: "\n".join([line] * 10), 1: ""}
+
+
+def test_rows_keep_their_columns_in_shards(spark):
+    rows = [(i % 30, f"text {i % 20}" if i % 7 else None, i, "x") for i in range(90)] + [(None, "lost", 0, "y")] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, size int, slot string")
+    got = sharding.shard_rows(docs, shards=4)
+    assert got.columns == ["doc_id", "text", "size", "shard", "slot"]
+    got = got.collect()
+    assert sorted((r[:3] for r in got), key=repr) == sorted((r[:3] for r in rows), key=repr)
+    assert sorted((r.shard, r.slot) for r in got) == [(s, k) for s in range(4) for k in range(23)]
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     many = spark.range(200).withColumnRenamed("id", "doc_id").withColumn(
         "text", F.concat(F.lit("t"), (F.col("doc_id") % 60).cast("string")))
@@ -103,11 +121,25 @@ def test_rates_meet_targets(spark, sf_medium):
     docs = queries.table(spark, sf_medium, "documents")
     rows = queries.language_mixture(spark, sf_medium).join(docs.select("doc_id", "lang"), "doc_id").toPandas()
     tokens = (rows.tokens * rows.rate).groupby(rows.lang).sum()
-    assert rows.rate.min() >= 1 and set(rows.copies) <= {1, 2, 3}
+    assert 0 <= rows.rate.min() < 1 and rows.rate.max() <= mixing.MOST_RATE
+    assert abs((rows.tokens * rows.rate).sum() / rows.tokens.sum() - 1) < 0.01
     for lang, share in queries.LANGUAGE_TARGETS.items():
         assert abs(tokens[lang] / tokens.sum() - share) < 0.03
 
 
+def test_rates_of_few_texts_stay_bounded(spark):
+    rows = [(i, "el ascensor sube" if i < 2 else "the lift goes up", "x") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, rate string")
+    labelled = spark.createDataFrame([(i, "es" if i < 2 else "en") for i in range(60)], "doc_id long, domain string")
+    got = mixing.mix_to_targets(docs, labelled, {"en": 0.5, "es": 0.5}).toPandas().set_index("doc_id")
+    assert got.copies[[0, 1]].tolist() == [4, 4] and len(got) == 2000
+    kept = mixing.mix_to_targets(docs, labelled, {"en": 0.5, "es": 0.5}, least_rate=1.0).toPandas()
+    assert kept.copies.min() == 1 and kept.copies.max() == 4
+    assert mixing.mix_to_targets(docs.limit(0), labelled, {"en": 1.0}).count() == 0
+    unlabelled = mixing.mix_to_targets(docs, labelled.limit(0), {"en": 0.5, "es": 0.5}).toPandas()
+    assert (unlabelled.copies == 1).all()
+
+
 def test_top_k_matches_sql(spark, sf_medium, odd_root):
     for root in (sf_medium, odd_root):
         columns, got = spark_rows(queries.nearest_vectors(spark, root))
@@ -132,12 +164,33 @@ def test_personal_data_spans(spark):
     assert got[6].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_time_of_personal_data_is_linear_in_the_text(spark):
+    long = "12; " * 100_000 + "4111 1111 1111 1111 " + "a@b.de " * 3_000
+    start = time.monotonic()
+    rows = spark.createDataFrame([(1, long)], "doc_id long, text string")
+    got = personal_data.personal_data_digest(personal_data.find_personal_data(rows)).first()
+    spans = [(m.start(), m.end()) for m in re.finditer("a@b.de", long)]
+    assert (got.n_card, got.n_email) == (1, 3_000) and time.monotonic() - start < 30
+    assert got.spans.endswith(",".join(f"email:{a}:{b}" for a, b in spans))
+
+
 def test_quality_on_held_out_labels(spark, sf_medium):
     labels = queries.table(spark, sf_medium, "labels")
     rows = queries.quality_scores(spark, sf_medium).where("held_out").join(labels, "doc_id").toPandas()
     assert (rows.predicted == rows.quality).mean() > 0.95
 
 
+def test_quality_hears_words_of_equal_form(spark):
+    draw = random.Random(4)
+    good, bad = ["lift", "door", "hall", "ride", "stop"], ["spam", "junk", "fake", "lies", "scam"]
+    texts = [" ".join(draw.choice(bad if i % 2 else good) for _ in range(40)) for i in range(300)] + ["", None, "x " * 90_000]
+    docs = spark.createDataFrame([(i, t, 0.5) for i, t in enumerate(texts)], "doc_id long, text string, score double")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(200)] + [(0, None), (999, 1)], "doc_id long, label int")
+    scores = {r.doc_id: r.score for r in quality.score_quality(docs, labels, F.lit(True)).collect()}
+    assert all((scores[i] > 0.5) == (i % 2 == 0) for i in range(200, 300)) and scores[300] == scores[301] == 0.5
+    assert {r.score for r in quality.score_quality(docs, labels.limit(0), F.lit(True)).collect()} == {0.5}
+
+
 def test_archives_round_trip(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(web_archive, "CHUNK_CHARS", 400)
     mark = "\r\n\r\nWARC/1.1\r\nWARC-Type: x\r\n\r\n"
@@ -187,6 +240,16 @@ def test_verbatim_copies_of_many_items_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.overlap) for r in found) == [(i, i, 1.0) for i in range(640)]
 
 
+def test_short_verbatim_items_in_long_texts_are_found(spark):
+    draw = random.Random(9)
+    items = [" ".join(f"w{draw.randrange(900)}" for _ in range(draw.randrange(8, 13))) for _ in range(1000)]
+    texts = [" ".join([_prose(i, 60), item, _prose(i + 1000, 60)]) for i, item in enumerate(items)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, bench).collect()}
+    assert {(i, i) for i in range(1000)} <= found and len(found) < 1050
+
+
 def test_short_items_count_as_whole_word_sequences(spark):
     texts = ["So: who built the  FIRST lift in town", "who built the very first lift", "lift", "built the first", None]
     items = ["Who built the first lift", "lift", " ", None, "who built the first lift in town", "first the"]
@@ -203,3 +266,6 @@ def test_pipeline_keeps_clean_documents(spark, sf_medium):
     kept = {r.doc_id for r in placed.select("doc_id").distinct().collect()}
     bad = {r.doc_id for r in labels.where("quality = 0").collect()}
     assert len(kept & bad) <= 0.05 * len(bad) and len(kept) > 700
+    documents = queries.table(spark, sf_medium, "documents")
+    assert placed.columns == [*documents.columns, "shard", "slot"]
+    assert placed.select(*documents.columns).exceptAll(documents.crossJoin(spark.range(4)).drop("id")).isEmpty()
