@@ -40,9 +40,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat documents of thin languages until token shares meet their targets; none is dropped."""
+    """Repeat documents of thin languages, 4 times at most, to bring token shares to their targets; none is dropped."""
     labelled = languages_of_labelled(docs, table(spark, root, "labels"))
-    copies = (mixing.mix_to_targets(docs, labelled, LANGUAGE_TARGETS).where("copies > 1")
+    copies = (mixing.mix_to_targets(docs, labelled, LANGUAGE_TARGETS, least_rate=1.0).where("copies > 1")
               .groupBy("doc_id").agg(F.max("copies").alias("_copies")))
     copies = saved(copies, "copies")
     doubtful, single = split_by_ids(docs, copies)
@@ -51,8 +51,8 @@ def mix_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Place every row in one of 8 even shards, copies of a text together."""
-    return sharding.assign_shards(docs, shards=SHARDS)
+    """Every row with its place in one of 8 even shards, copies of a text together."""
+    return sharding.shard_rows(docs, shards=SHARDS)
 
 
 STAGES = [
@@ -65,6 +65,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
+    """The prepared corpus: the columns of ``documents``, ``shard`` and ``slot``.
+
+    NULL and empty texts pass like others unless a stage finds them wanting; an
+    empty table gives an empty corpus.
+    """
     docs = table(spark, root, "documents")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, root), f"corpus-{name}")
