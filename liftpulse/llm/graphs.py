@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from liftpulse.session import materialize
+from liftpulse.llm.store import saved
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
@@ -13,12 +13,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     The component is the smallest node reachable.  Every round hangs each
     node's larger neighbours, then its smaller ones, on the smallest node near
     it; the edge table never grows and turns into one star for each component
-    after a few rounds.  Each round is cut off with a checkpoint in the shared
-    folder.  NULL ends and self-loops are ignored; no edges give no rows.
+    after a few rounds.  Each round's edges are a table in the shared folder,
+    in as few files as their size needs, so a small graph takes few tasks.
+    NULL ends and self-loops are ignored; no edges give no rows.
     """
     now = _distinct(edges.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
                     .where("a is not null and b is not null and a <> b"))
-    now = materialize(now)
+    now = saved(now, "edges")
     seen = _fingerprint(now)
     for _ in range(max_rounds):
         both = now.unionByName(now.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
@@ -29,9 +30,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
         large = _distinct(large)
         least = large.groupBy("hi").agg(F.min("lo").alias("m"))
         small = large.join(least, "hi")
-        now = materialize(_distinct(
+        now = saved(_distinct(
             small.select("hi", F.col("m").alias("lo"))
-            .unionByName(small.where("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo")))))
+            .unionByName(small.where("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo")))), "edges")
         mark = _fingerprint(now)
         if mark == seen:
             return (now.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
