@@ -164,6 +164,35 @@ def test_personal_data_spans(spark):
     assert got[6].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+PLAIN_KINDS = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
+    "card": r"[0-9](?:[ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
+
+
+def _holds(kind, match):
+    digits = [int(c) for c in match if c.isdigit()]
+    if kind == "ip":
+        return all(int(part) <= 255 for part in match.split("."))
+    if kind == "card":
+        doubled = [d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits))]
+        return 12 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+    return kind == "email" or 9 <= len(digits) <= 15
+
+
+def test_personal_data_equals_plain_patterns(spark):
+    draw = random.Random(5)
+    signs = ["a", "Z", "@", "@", ".", ".", "-", "_", " ", "+", "(", "é", "\U0001f600", "\n", "7", "25", "0", "256", "1.2.3.4",
+             "4111 1111 1111 1111", "411111111111111", "+1 (248) 555-6359", "a@b.de"]
+    texts = ["".join(draw.choices(signs, k=draw.randint(0, 24))) for _ in range(4_000)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in personal_data.personal_data_digest(personal_data.find_personal_data(frame)).collect()}
+    for i, text in enumerate(texts):
+        spans = sorted((m.start(), k, name, m.end()) for k, (name, pattern) in enumerate(PLAIN_KINDS.items())
+                       for m in re.finditer(pattern, text) if _holds(name, m[0]))
+        listed = ",".join(f"{name}:{start}:{end}" for start, _, name, end in spans)
+        assert got[i].base_sha256 == hashlib.sha256(listed.encode()).hexdigest(), (text, listed, got[i].spans)
+
+
 def test_time_of_personal_data_is_linear_in_the_text(spark):
     long = "12; " * 100_000 + "4111 1111 1111 1111 " + "a@b.de " * 3_000
     start = time.monotonic()
