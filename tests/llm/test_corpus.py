@@ -4,9 +4,11 @@ All texts, numbers and addresses here are made up for the tests.
 """
 
 import hashlib
+import math
 import random
 import re
 import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -233,6 +235,51 @@ def test_archives_round_trip(spark, tmp_path, monkeypatch):
         assert (got[i].record_type, got[i].refers_to) == (("revisit", 5) if i == 4 else ("response", None))
 
 
+def _discounts(counts):
+    """Modified Kneser-Ney discounts for counts of 1, 2 and more; fixed ones if a count of counts is missing."""
+    n = [sum(c == i for c in counts) for i in range(5)]
+    if not all(n[1:]):
+        return lambda c: (0.0, 0.5, 0.75, 0.9)[min(c, 3)]
+    y = n[1] / (n[1] + 2 * n[2])
+    found = [0.0] + [min(max(i - (i + 1) * y * n[i + 1] / n[i], 0.0), i - 0.01) for i in (1, 2, 3)]
+    return lambda c: found[min(c, 3)]
+
+
+def test_language_model_equals_plain_counts(spark):
+    draw = random.Random(8)
+    texts = [" ".join(draw.choices(WORDS, weights=range(1, len(WORDS) + 1), k=draw.randint(0, 12))) for _ in range(300)]
+    asked = [None, "", " \t", "Unseen words", *texts[:20], *(t.upper() + " new" for t in texts[20:30])]
+
+    def tokens(text):
+        return [w for w in re.split(r"[\x20\x09-\x0D]+", (text or "").lower()) if w] + ["</s>"]
+
+    pairs = Counter(pair for t in texts for pair in zip(["<s>"] + tokens(t), tokens(t)))
+    count, seen, follows = Counter(w for t in texts for w in tokens(t)), Counter(w for _, w in pairs), Counter()
+    for (before, _), n in pairs.items():
+        follows[before] += n
+    of_pair, of_word = _discounts(pairs.values()), _discounts(seen.values())
+    free = Counter()
+    for (before, _), n in pairs.items():
+        free[before] += of_pair(n) / follows[before]
+    spare = sum(map(of_word, seen.values())) / len(pairs)
+
+    def chance(before, word):
+        low = (seen[word] - of_word(seen[word])) / len(pairs) + spare / (len(count) + 1)
+        own = (pairs[before, word] - of_pair(pairs[before, word])) / follows[before] if follows[before] else 0.0
+        return own + (free[before] if follows[before] else 1.0) * low
+
+    assert sum(chance("<s>", w) for w in [*count, "unseen"]) == pytest.approx(1)
+    model = language_model.train(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    rows = language_model.score(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model).collect()
+    assert len(rows) == len(asked)
+    for row in rows:
+        own = tokens(asked[row.doc_id])
+        assert (row.n_tokens, row.n_known) == (len(own), sum(w in count for w in own))
+        assert row.base_score == pytest.approx(sum(
+            math.log10((count[w] + 1) / (count.total() + len(count) + 1)) for w in own))
+        assert row.score == pytest.approx(sum(math.log10(chance(b, w)) for b, w in zip(["<s>"] + own, own)))
+
+
 def test_language_model_is_a_distribution_and_beats_unigrams(spark):
     texts = [(i, _prose(i, 80).replace("kan", "kan lort")) for i in range(60)]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
