@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from liftpulse import schemas
 from liftpulse.operators import alerts, anomalies, forecast, panels, tables, usage, weather_joins
-from liftpulse.operators.quantile_trees import QuantileBooster, pinball
+from liftpulse.operators.quantile_trees import QuantileBooster, fit_boosters, pinball
 
 UTC = dt.timezone.utc
 
@@ -236,6 +238,52 @@ def test_lag_features_count_rows(spark):
     assert [r.rolling_7_std for r in rows] == [1.0, 1.0, 1.0, 1.0]
 
 
+def _made_up_series(seed: int, days: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features and trips made up for the test."""
+    rng = np.random.default_rng(seed)
+    X = np.column_stack([np.arange(days) % 7, rng.integers(0, 20, days), rng.normal(size=days)])
+    return X, X[:, 0] * 3 + X[:, 1] + rng.integers(0, 5, days)
+
+
+def test_models_fitted_together_equal_models_fitted_alone():
+    series = [_made_up_series(seed, days) for seed, days in enumerate((90, 9, 60, 2, 90))]
+    for q in (0.1, 0.5, 0.9):
+        for (X, y), model in zip(series, fit_boosters(series, q)):
+            alone = QuantileBooster(q).fit(X, y)
+            assert model.init == alone.init and len(model.trees) == 300
+            assert all(np.array_equal(a, b) for a, b in zip(model.trees, alone.trees))
+            assert np.array_equal(QuantileBooster.from_bytes(model.to_bytes()).predict(X), model.predict(X))
+
+
+def test_first_split_has_the_greatest_gain():
+    X, y = _made_up_series(3, 80)
+    q, l1, l2, least = 0.9, 0.1, 0.5, 3
+    params = {"n_estimators": 1, "num_leaves": 2, "subsample": 1.1, "colsample_bytree": 1.0}
+    tree = fit_boosters([(X, y)], q, params)[0].trees[0]
+    slope = np.where(y > np.quantile(y, q), -q, 1 - q)
+
+    def gain(feature, threshold):
+        sides = [slope[X[:, feature] <= threshold], slope[X[:, feature] > threshold]]
+        if min(map(len, sides)) < least:
+            return -np.inf
+        return sum(max(abs(side.sum()) - l1, 0) ** 2 / (len(side) + l2) for side in sides)
+
+    assert gain(int(tree[0, 0]), tree[0, 1]) == pytest.approx(
+        max(gain(j, v) for j in range(X.shape[1]) for v in X[:, j]))
+
+
+def test_lifts_stay_whole_across_frames_and_fail_alone():
+    rows = pd.DataFrame({"elevator_name": list("AAABBCCCCD"), "y": range(10)})
+    frames = [rows[:2], rows[2:2], rows[2:4], rows[4:9], rows[9:]]
+    batches = list(forecast._lift_batches(frames, 2))
+    assert [[list(lift["y"]) for lift in batch] for batch in batches] == [
+        [[0, 1, 2], [3, 4]], [[5, 6, 7, 8], [9]]]
+    good, broken = _made_up_series(1, 30), (np.zeros((5, 3)), np.zeros(0))
+    fitted = forecast._fit_each([good, broken, good], 0.5, {"n_estimators": 3})
+    assert isinstance(fitted[1], Exception)
+    assert np.array_equal(fitted[0].predict(good[0]), fitted[2].predict(good[0]))
+
+
 def test_holdout_scores(spark):
     actual = spark.createDataFrame([("A", dt.date(2026, 1, d), float(y)) for d, y in
                                     [(1, 10), (2, 0), (3, 20)]],
@@ -248,7 +296,6 @@ def test_holdout_scores(spark):
 
 
 def test_booster_beats_constant_and_round_trips():
-    import numpy as np
     rng = np.random.default_rng(1)
     X = rng.normal(size=(200, 5))
     y = 20 + 10 * (X[:, 0] > 0) + rng.normal(0, 1, 200)
