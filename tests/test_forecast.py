@@ -105,3 +105,13 @@ def test_forecast_is_deterministic(spark, sf_small, run):
     b = again.sort_values(key).reset_index(drop=True)
     assert (a[["yhat", "yhat_lower", "yhat_upper"]].round(9)
             == b[["yhat", "yhat_lower", "yhat_upper"]].round(9)).all(axis=None)
+
+
+def test_importance_needs_the_median_model_only(spark, sf_small):
+    rows = pf.forecast_feature_importance(spark, sf_small).toPandas()
+    all_models = fc.feature_importance(pf.quantile_model_fit(spark, sf_small)).toPandas()
+    key = ["elevator_name", "rank"]
+    assert len(rows) > 0 and (rows.groupby("elevator_name").size() == 3).all()
+    assert rows.sort_values(key).reset_index(drop=True).equals(all_models.sort_values(key).reset_index(drop=True))
+    only = pf.quantile_model_fit(spark, sf_small, quantiles=(0.5,)).select("quantile").distinct().collect()
+    assert [r["quantile"] for r in only] == [0.5]
