@@ -115,3 +115,14 @@ def test_importance_needs_the_median_model_only(spark, sf_small):
     assert rows.sort_values(key).reset_index(drop=True).equals(all_models.sort_values(key).reset_index(drop=True))
     only = pf.quantile_model_fit(spark, sf_small, quantiles=(0.5,)).select("quantile").distinct().collect()
     assert [r["quantile"] for r in only] == [0.5]
+
+
+def test_summary_agrees_with_the_run(spark, sf_small, run):
+    rows, _, metrics, _ = run
+    summary = pf.forecast_summary(spark, sf_small).toPandas().set_index("elevator_name")
+    assert set(summary.index) == set(rows["elevator_name"]) and (summary["days_written"] == 14).all()
+    for name, grp in rows.groupby("elevator_name"):
+        assert summary.loc[name, "min_yhat"] == pytest.approx(grp["yhat"].min())
+        assert summary.loc[name, "max_yhat"] == pytest.approx(grp["yhat"].max())
+    for row in metrics.itertuples():
+        assert summary.loc[row.elevator_name, "mae"] == row.mae
