@@ -255,6 +255,16 @@ def test_models_fitted_together_equal_models_fitted_alone():
             assert np.array_equal(QuantileBooster.from_bytes(model.to_bytes()).predict(X), model.predict(X))
 
 
+def test_models_of_several_quantiles_grow_together():
+    rng = np.random.default_rng(8)
+    series = [(rng.integers(0, 12, (n, 4)).astype(float), rng.poisson(9, n).astype(float)) for n in (40, 25, 60)]
+    quantiles = [0.1, 0.9, 0.5]
+    for (X, y), q, model in zip(series, quantiles, fit_boosters(series, quantiles)):
+        alone = fit_boosters([(X, y)], q)[0]
+        assert (model.alpha, model.init) == (q, alone.init)
+        assert all(np.array_equal(a, b) for a, b in zip(model.trees, alone.trees, strict=True))
+
+
 def test_first_split_has_the_greatest_gain():
     X, y = _made_up_series(3, 80)
     q, l1, l2, least = 0.9, 0.1, 0.5, 3
