@@ -126,3 +126,11 @@ def test_summary_agrees_with_the_run(spark, sf_small, run):
         assert summary.loc[name, "max_yhat"] == pytest.approx(grp["yhat"].max())
     for row in metrics.itertuples():
         assert summary.loc[row.elevator_name, "mae"] == row.mae
+
+
+def test_status_needs_no_forecasts(spark, sf_small, run, monkeypatch):
+    monkeypatch.setattr(fc, "forecast", None)
+    monkeypatch.setattr(fc, "fill_future_weather", None)
+    status = pf.forecast_status(spark, sf_small).toPandas()
+    key = "elevator_name"
+    assert status.sort_values(key).reset_index(drop=True).equals(run[1].sort_values(key).reset_index(drop=True))
