@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from liftpulse import schemas
 from liftpulse.operators import alerts, anomalies, forecast, panels, tables, usage, weather_joins
-from liftpulse.operators.quantile_trees import QuantileBooster, fit_boosters, pinball
+from liftpulse.operators.quantile_trees import QuantileBooster, fit_boosters, pinball, row_predictor
 
 UTC = dt.timezone.utc
 
@@ -265,6 +265,15 @@ def test_models_of_several_quantiles_grow_together():
         assert all(np.array_equal(a, b) for a, b in zip(model.trees, alone.trees, strict=True))
 
 
+def test_one_row_is_predicted_by_all_boosters():
+    rng = np.random.default_rng(9)
+    X, y = rng.normal(size=(50, 3)), rng.poisson(20, 50).astype(float)
+    boosters = [*fit_boosters([(X, y)] * 3, [0.1, 0.5, 0.9], {"n_estimators": 20}),
+                *fit_boosters([(X, y)], 0.5, {"n_estimators": 0})]
+    predict = row_predictor(boosters)
+    assert np.allclose([predict(row) for row in X], np.stack([b.predict(X) for b in boosters], 1))
+
+
 def test_first_split_has_the_greatest_gain():
     X, y = _made_up_series(3, 80)
     q, l1, l2, least = 0.9, 0.1, 0.5, 3
